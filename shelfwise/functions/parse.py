@@ -1,53 +1,68 @@
-"""Lenient parsing of text fields: bad text becomes null instead of failing the job."""
+"""Lenient parsing of text fields: bad text becomes null instead of failing the job.
+
+As in ``text``, each helper has a ``*_sql`` form over SQL expression text and a
+``Column`` form.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import _col, strip_ws
+from shelfwise.functions.text import strip_sql
 
-# ISO 8601 date and time: T or a space between them, optional seconds fraction,
-# optional zone (Z, +03:00, +0300 or +03).  Group 1 is the local time, group 2
-# the zone.
-_ISO_TS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(Z|[+-]\d{2}(?::?\d{2})?)?$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+# ISO 8601 date and time: T or a space between them, optional seconds and
+# fraction, optional zone (Z, +03:00, +0300 or +03).  Group 1 is the local
+# time, group 2 the zone.  Written once with SQL-literal escaping.
+_ISO_TS = ("'^(\\\\d{4}-\\\\d{2}-\\\\d{2}[T ]\\\\d{2}:\\\\d{2}(?::\\\\d{2}(?:\\\\.\\\\d{1,9})?)?)"
+           "(Z|[+-]\\\\d{2}(?::?\\\\d{2})?)?$'")
+_ISO_DATE = "'^\\\\d{4}-\\\\d{2}-\\\\d{2}$'"
 
 
-def parse_iso_timestamp(c: Column | str) -> Column:
+def iso_timestamp_sql(e: str) -> str:
     """ISO 8601 text to ``timestamp_ntz`` in UTC; anything else (and null) gives null.
 
     A zone offset is applied and then dropped, so ``10:00+03:00`` becomes
-    ``07:00``.  The conversion does not depend on the session time zone.
+    ``07:00``.  The result does not depend on the session time zone.
     """
-    s = _col(c)
-    ok = s.rlike(_ISO_TS)
-    local = F.regexp_extract(s, _ISO_TS, 1)
-    zone = F.regexp_extract(s, _ISO_TS, 2)
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    digits = F.regexp_replace(zone, r"[^0-9]", "")
-    hours = F.when(F.length(digits) >= 2, F.substring(digits, 1, 2).cast("int")).otherwise(F.lit(0))
-    minutes = F.when(F.length(digits) >= 4, F.substring(digits, 3, 2).cast("int")).otherwise(F.lit(0))
-    offset_min = sign * (hours * 60 + minutes)
-    ts = local.try_cast("timestamp_ntz")
-    shifted = ts - F.make_dt_interval(F.lit(0), F.lit(0), offset_min, F.lit(0))
-    return F.when(ok, shifted)
-
-
-def parse_iso_date(c: Column | str) -> Column:
+    zone = f"regexp_extract({e}, {_ISO_TS}, 2)"
+    digits = f"regexp_replace({zone}, '[^0-9]', '')"
+    offset = (f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+              f"(coalesce(try_cast(substring({digits}, 1, 2) AS INT), 0) * 60 + "
+              f"coalesce(try_cast(substring({digits}, 3, 2) AS INT), 0))")
+    local = f"try_cast(regexp_extract({e}, {_ISO_TS}, 1) AS TIMESTAMP_NTZ)"
+    return (f"CASE WHEN {e} RLIKE {_ISO_TS} THEN "
+            f"{local} - make_dt_interval(0, 0, {offset}, 0) END")
+
+
+def iso_date_sql(e: str) -> str:
     """``YYYY-MM-DD`` text to a date; other formats and impossible dates give null."""
-    s = _col(c)
-    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
+    return f"CASE WHEN {e} RLIKE {_ISO_DATE} THEN try_cast({e} AS DATE) END"
 
 
-def parse_decimal(c: Column | str, precision: int = 38, scale: int = 10) -> Column:
+def decimal_sql(e: str, precision: int = 38, scale: int = 10) -> str:
     """Number text (exponent form allowed) to an exact decimal; NaN, infinity and
     other text give null.  ``"12,90"`` and ``"1 299.00"`` are not numbers."""
-    return _col(c).try_cast(f"decimal({precision},{scale})")
+    return f"try_cast({e} AS DECIMAL({precision},{scale}))"
 
 
-def parse_flag(c: Column | str) -> Column:
+def flag_sql(e: str) -> str:
     """Catalog ``is_active``: false for false, "false" or "0" in any case and
     padding; true for everything else, null and absent included."""
-    v = F.lower(strip_ws(_col(c)))
-    return ~F.coalesce(v.isin("false", "0"), F.lit(False))
+    return f"NOT coalesce(lower({strip_sql(e)}) IN ('false', '0'), false)"
+
+
+def parse_iso_timestamp(name: str) -> Column:
+    return F.expr(iso_timestamp_sql(name))
+
+
+def parse_iso_date(name: str) -> Column:
+    return F.expr(iso_date_sql(name))
+
+
+def parse_decimal(name: str, precision: int = 38, scale: int = 10) -> Column:
+    return F.expr(decimal_sql(name, precision, scale))
+
+
+def parse_flag(name: str) -> Column:
+    return F.expr(flag_sql(name))

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.parse import parse_decimal, parse_flag, parse_iso_date, parse_iso_timestamp
-from shelfwise.functions.text import null_tokens, strip_ws, title_case
+from shelfwise.functions.parse import decimal_sql, flag_sql, iso_date_sql, iso_timestamp_sql
+from shelfwise.functions.text import lit_sql, null_tokens_sql, strip_sql, title_sql
 from shelfwise.sources.sales_files import SALES_FIELDS
 
 # Removal reasons, in the order the rules apply.
@@ -74,28 +74,22 @@ class CleanResult:
         return self.tagged.agg(*self.count_columns(), *extra)
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The reason of the first failing check (checks are 'passes' conditions)."""
-    out = F.lit(None).cast("string")
-    for passes, reason in reversed(checks):
-        out = F.when(~F.coalesce(passes, F.lit(False)), F.lit(reason)).otherwise(out)
-    return out
+def _reason_sql(checks: list[tuple[str, str]]) -> str:
+    """SQL for the reason of the first failing check (checks are 'passes' conditions)."""
+    arms = " ".join(f"WHEN NOT coalesce({passes}, false) THEN {lit_sql(reason)}" for passes, reason in checks)
+    return f"CASE {arms} END"
 
 
-def _latest_rank(eligible: Column, keys: list[Column], order: list[Column], row_cols: list[str]) -> Column:
-    """Position of a row among the eligible rows of its key, newest first.
+def _rank_sql(eligible: str, keys: list[str], order: list[str], row_cols: list[str]) -> str:
+    """SQL for the position of a row among the eligible rows of its key, newest first.
 
     Ineligible rows are grouped by a hash of their content instead of a shared
-    key, so they spread over tasks; their rank is not used.
+    (null) key, so they spread over tasks; their rank is not used.
     """
-    spread = F.xxhash64(*[F.col(c) for c in row_cols])
-    part = [eligible] + [F.when(eligible, k).otherwise(F.lit(None)) for k in keys] \
-        + [F.when(eligible, F.lit(0)).otherwise(spread)]
-    return F.row_number().over(Window.partitionBy(*part).orderBy(*order))
-
-
-def _raw(c: str) -> Column:
-    return F.col(f"raw_{c}")
+    spread = f"xxhash64({', '.join(row_cols)})"
+    part = [eligible] + [f"CASE WHEN {eligible} THEN {k} END" for k in keys] \
+        + [f"CASE WHEN {eligible} THEN 0 ELSE {spread} END"]
+    return f"row_number() OVER (PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)})"
 
 
 def _require(df: DataFrame, column: str, feed: str) -> None:
@@ -103,6 +97,15 @@ def _require(df: DataFrame, column: str, feed: str) -> None:
         raise ValueError(f"{feed} batch has no {column} column; cleaning needs it to keep the latest rows")
 
 
+def _with_defaults(df: DataFrame, columns: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """Add absent columns as nulls (of the given SQL types, string by default)."""
+    types = types or {}
+    absent = [c for c in columns if c not in df.columns]
+    if not absent:
+        return df
+    return df.selectExpr("*", *[f"CAST(NULL AS {types.get(c, 'STRING')}) AS {c}" for c in absent])
+
+
 def clean_sales(lines: DataFrame) -> CleanResult:
     """Clean raw sales lines (text, as ``sales_lines`` gives them) into staging rows.
 
@@ -118,52 +121,48 @@ def clean_sales(lines: DataFrame) -> CleanResult:
     delivered.  A newer invalid row still removes an older valid one.
     """
     _require(lines, "updated_at", "sales")
-    raw = [c for c in SALES_FIELDS]
+    lines = _with_defaults(lines, list(SALES_FIELDS))
     extra = [c for c in ("file_name", "landed_at") if c in lines.columns]
-    df = lines.select(*[F.col(c).alias(f"raw_{c}") for c in raw], *extra)
-    r = _raw
-    ts = parse_iso_timestamp(r("updated_at"))
-    has_required = (r("sale_id").isNotNull() & r("sale_date").isNotNull()
-                    & r("store_id").isNotNull() & r("product_id").isNotNull())
-    eligible = has_required & ts.isNotNull()
-    df = df.withColumns({
-        "updated_at": ts,
-        "sale_id": strip_ws(r("sale_id")),
-        "store_id": strip_ws(r("store_id")),
-        "product_id": strip_ws(r("product_id")),
-        "_eligible": eligible,
-    })
-    order = [F.col("updated_at").desc()] + [r(c).desc() for c in raw if c != "sale_id"] \
-        + [F.col(c).desc() for c in extra]
-    df = df.withColumn("_rank", _latest_rank(F.col("_eligible"), [F.col("sale_id")], order,
-                                             [f"raw_{c}" for c in raw] + extra))
-    qty = parse_decimal(r("quantity"), 20, 10)
-    price = parse_decimal(r("unit_price"), 20, 10)
-    sale_date = parse_iso_date(r("sale_date"))
-    reason = _first_failure([
-        (has_required, MISSING_REQUIRED),
-        (F.col("updated_at").isNotNull(), BAD_UPDATED_AT),
-        (F.col("_rank") == 1, SUPERSEDED),
-        (sale_date.isNotNull(), BAD_SALE_DATE),
-        ((qty > 0) & (price > 0), BAD_QUANTITY_OR_PRICE),
-    ])
-    quantity = qty.try_cast("int")
-    discount = F.least(F.greatest(F.coalesce(parse_decimal(r("discount"), 20, 10), F.lit(0)), F.lit(0)),
-                       F.lit(1)).cast("decimal(11,10)")
-    given = parse_decimal(r("total_amount"))
-    computed = F.bround(quantity.cast("decimal(10,0)") * price * (F.lit(1) - discount), 2)
-    total = F.when(given > 0, F.bround(given, 2)).otherwise(computed)
-    payment = F.upper(strip_ws(r("payment_method")))
-    tagged = df.withColumns({
-        "reason": reason,
-        "sale_date": sale_date,
-        "customer_id": r("customer_id"),
-        "quantity": quantity,
-        "unit_price": price.try_cast("decimal(12,2)"),
-        "discount": discount.try_cast("decimal(5,2)"),
-        "total_amount": total.try_cast("decimal(12,2)"),
-        "payment_method": F.when(payment.isin(PAYMENT_METHODS), payment).otherwise(F.lit("OTHER")),
-    }).drop("_rank", "_eligible")
+    raw = [f"raw_{c}" for c in SALES_FIELDS]
+    required = " AND ".join(f"raw_{c} IS NOT NULL" for c in ("sale_id", "sale_date", "store_id", "product_id"))
+    df = lines.selectExpr(*[f"`{c}` AS raw_{c}" for c in SALES_FIELDS], *extra).selectExpr(
+        "*",
+        f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
+        f"{strip_sql('raw_sale_id')} AS sale_id",
+        f"{strip_sql('raw_store_id')} AS store_id",
+        f"{strip_sql('raw_product_id')} AS product_id",
+        f"({required}) AS _has_required",
+    )
+    order = ["updated_at DESC"] + [f"{c} DESC" for c in raw if c != "raw_sale_id"] + [f"{c} DESC" for c in extra]
+    eligible = "(_has_required AND updated_at IS NOT NULL)"
+    qty = decimal_sql("raw_quantity", 20, 10)
+    price = decimal_sql("raw_unit_price", 20, 10)
+    disc = f"CAST(least(greatest(coalesce({decimal_sql('raw_discount', 20, 10)}, 0), 0), 1) AS DECIMAL(11,10))"
+    given = decimal_sql("raw_total_amount")
+    computed = f"bround(CAST(try_cast({qty} AS INT) AS DECIMAL(10,0)) * {price} * (1 - {disc}), 2)"
+    payment = f"upper({strip_sql('raw_payment_method')})"
+    methods = ", ".join(lit_sql(m) for m in PAYMENT_METHODS)
+    df = df.selectExpr("*", f"{_rank_sql(eligible, ['sale_id'], order, raw + extra)} AS _rank")
+    tagged = df.selectExpr(
+        *raw, *extra, "sale_id",
+        f"{iso_date_sql('raw_sale_date')} AS sale_date",
+        "store_id", "product_id",
+        "raw_customer_id AS customer_id",
+        f"try_cast({qty} AS INT) AS quantity",
+        f"try_cast({price} AS DECIMAL(12,2)) AS unit_price",
+        f"try_cast({disc} AS DECIMAL(5,2)) AS discount",
+        f"try_cast(CASE WHEN {given} > 0 THEN bround({given}, 2) ELSE {computed} END AS DECIMAL(12,2)) "
+        "AS total_amount",
+        f"CASE WHEN {payment} IN ({methods}) THEN {payment} ELSE 'OTHER' END AS payment_method",
+        "updated_at",
+        _reason_sql([
+            ("_has_required", MISSING_REQUIRED),
+            ("updated_at IS NOT NULL", BAD_UPDATED_AT),
+            ("_rank = 1", SUPERSEDED),
+            (f"{iso_date_sql('raw_sale_date')} IS NOT NULL", BAD_SALE_DATE),
+            (f"{qty} > 0 AND {price} > 0", BAD_QUANTITY_OR_PRICE),
+        ]) + " AS reason",
+    )
     return CleanResult(tagged, tuple(SALES_COLUMNS))
 
 
@@ -178,44 +177,38 @@ def clean_products(records: DataFrame) -> CleanResult:
     defaults to Uncategorized), brand stripped (default Generic), and
     ``is_active`` is false only for false, "false" or "0".
     """
-    df = records
-    for c in ("product_id", "product_name", "category", "brand", "cost_price", "retail_price",
-              "is_active", "updated_at"):
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string"))
-    for c in ("received_at", "doc_id", "position"):
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None))
-    df = df.select(*[F.col(c).alias(f"raw_{c}") for c in PRODUCT_COLUMNS],
-                   "received_at", "doc_id", "position",
-                   *[c for c in ("file_name",) if c in df.columns])
-    r = _raw
-    ts = parse_iso_timestamp(r("updated_at"))
-    has_required = r("product_id").isNotNull() & r("product_name").isNotNull()
-    df = df.withColumns({"updated_at": ts, "product_id": strip_ws(r("product_id")),
-                         "_eligible": has_required & ts.isNotNull()})
-    order = [F.col("updated_at").desc(), F.col("received_at").desc_nulls_last(),
-             F.col("doc_id").desc_nulls_last(), F.col("position").desc_nulls_last()]
-    df = df.withColumn("_rank", _latest_rank(F.col("_eligible"), [F.col("product_id")], order,
-                                             [f"raw_{c}" for c in PRODUCT_COLUMNS]
-                                             + ["received_at", "doc_id", "position"]))
-    cost = F.coalesce(parse_decimal(r("cost_price")), F.lit(0))
-    retail = parse_decimal(r("retail_price"))
-    reason = _first_failure([
-        (has_required, MISSING_REQUIRED),
-        (F.col("updated_at").isNotNull(), BAD_UPDATED_AT),
-        (F.col("_rank") == 1, SUPERSEDED),
-        ((retail > 0) & (cost >= 0), BAD_PRICE),
-    ])
-    tagged = df.withColumns({
-        "reason": reason,
-        "product_name": title_case(strip_ws(r("product_name"))),
-        "category": F.coalesce(title_case(strip_ws(r("category"))), F.lit("Uncategorized")),
-        "brand": F.coalesce(strip_ws(r("brand")), F.lit("Generic")),
-        "cost_price": cost.try_cast("decimal(12,2)"),
-        "retail_price": retail.try_cast("decimal(12,2)"),
-        "is_active": parse_flag(r("is_active")),
-    }).drop("_rank", "_eligible")
+    df = _with_defaults(records, PRODUCT_COLUMNS + ["received_at", "doc_id", "position"],
+                        {"received_at": "TIMESTAMP_NTZ", "doc_id": "BIGINT", "position": "INT"})
+    extra = ["received_at", "doc_id", "position"] + [c for c in ("file_name",) if c in df.columns]
+    raw = [f"raw_{c}" for c in PRODUCT_COLUMNS]
+    df = df.selectExpr(*[f"`{c}` AS raw_{c}" for c in PRODUCT_COLUMNS], *extra).selectExpr(
+        "*",
+        f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
+        f"{strip_sql('raw_product_id')} AS product_id",
+        "(raw_product_id IS NOT NULL AND raw_product_name IS NOT NULL) AS _has_required",
+    )
+    eligible = "(_has_required AND updated_at IS NOT NULL)"
+    order = ["updated_at DESC", "received_at DESC NULLS LAST", "doc_id DESC NULLS LAST",
+             "position DESC NULLS LAST"]
+    df = df.selectExpr("*", f"{_rank_sql(eligible, ['product_id'], order, raw + extra[:3])} AS _rank")
+    cost = f"coalesce({decimal_sql('raw_cost_price')}, 0)"
+    retail = decimal_sql("raw_retail_price")
+    tagged = df.selectExpr(
+        *raw, *extra, "product_id",
+        f"{title_sql(strip_sql('raw_product_name'))} AS product_name",
+        f"coalesce({title_sql(strip_sql('raw_category'))}, 'Uncategorized') AS category",
+        f"coalesce({strip_sql('raw_brand')}, 'Generic') AS brand",
+        f"try_cast({cost} AS DECIMAL(12,2)) AS cost_price",
+        f"try_cast({retail} AS DECIMAL(12,2)) AS retail_price",
+        f"{flag_sql('raw_is_active')} AS is_active",
+        "updated_at",
+        _reason_sql([
+            ("_has_required", MISSING_REQUIRED),
+            ("updated_at IS NOT NULL", BAD_UPDATED_AT),
+            ("_rank = 1", SUPERSEDED),
+            (f"{retail} > 0 AND {cost} >= 0", BAD_PRICE),
+        ]) + " AS reason",
+    )
     return CleanResult(tagged, tuple(PRODUCT_COLUMNS))
 
 
@@ -230,32 +223,30 @@ def clean_customers(rows: DataFrame) -> CleanResult:
     tier are title-cased with defaults Unknown and Standard; a missing
     ``created_at`` falls back to ``updated_at``.
     """
-    raw_cols = ["id", "first_name", "last_name", "email", "phone", "city", "loyalty_tier",
-                "created_at", "updated_at"]
-    df = rows.select(*[F.col(c).alias(f"raw_{c}") for c in raw_cols])
-    r = _raw
-    has_required = (r("id").isNotNull() & r("first_name").isNotNull() & r("last_name").isNotNull()
-                    & r("updated_at").isNotNull())
-    df = df.withColumns({"id": strip_ws(r("id")), "updated_at": r("updated_at").cast("timestamp_ntz"),
-                         "_eligible": has_required})
-    order = [F.col("updated_at").desc()] + [r(c).desc() for c in raw_cols if c not in ("updated_at",)]
-    df = df.withColumn("_rank", _latest_rank(F.col("_eligible"), [F.col("id")], order,
-                                             [f"raw_{c}" for c in raw_cols]))
-    reason = _first_failure([(has_required, MISSING_REQUIRED), (F.col("_rank") == 1, SUPERSEDED)])
-    first = title_case(strip_ws(r("first_name")))
-    last = title_case(strip_ws(r("last_name")))
-    email = F.lower(strip_ws(r("email")))
-    tagged = df.withColumns({
-        "reason": reason,
-        "first_name": first,
-        "last_name": last,
-        "full_name": F.concat(first, F.lit(" "), last),
-        "email": F.when(email.contains("@") & email.contains("."), email),
-        "phone": null_tokens(strip_ws(r("phone")), EMPTY_PHONE_TOKENS),
-        "city": F.coalesce(title_case(strip_ws(r("city"))), F.lit("Unknown")),
-        "loyalty_tier": F.coalesce(title_case(strip_ws(r("loyalty_tier"))), F.lit("Standard")),
-        "created_at": F.coalesce(r("created_at").cast("timestamp_ntz"), F.col("updated_at")),
-    }).drop("_rank", "_eligible")
+    cols = ["id", "first_name", "last_name", "email", "phone", "city", "loyalty_tier",
+            "created_at", "updated_at"]
+    raw = [f"raw_{c}" for c in cols]
+    required = " AND ".join(f"raw_{c} IS NOT NULL" for c in ("id", "first_name", "last_name", "updated_at"))
+    df = rows.selectExpr(*[f"`{c}` AS raw_{c}" for c in cols]).selectExpr(
+        "*", f"{strip_sql('raw_id')} AS id", "CAST(raw_updated_at AS TIMESTAMP_NTZ) AS updated_at",
+        f"({required}) AS _has_required")
+    order = ["updated_at DESC"] + [f"{c} DESC" for c in raw if c != "raw_updated_at"]
+    df = df.selectExpr("*", f"{_rank_sql('_has_required', ['id'], order, raw)} AS _rank")
+    first = title_sql(strip_sql("raw_first_name"))
+    last = title_sql(strip_sql("raw_last_name"))
+    email = f"lower({strip_sql('raw_email')})"
+    phone = null_tokens_sql(strip_sql("raw_phone"), EMPTY_PHONE_TOKENS)
+    tagged = df.selectExpr(
+        *raw, "id", f"{first} AS first_name", f"{last} AS last_name",
+        f"concat({first}, ' ', {last}) AS full_name",
+        f"CASE WHEN contains({email}, '@') AND contains({email}, '.') THEN {email} END AS email",
+        f"{phone} AS phone",
+        f"coalesce({title_sql(strip_sql('raw_city'))}, 'Unknown') AS city",
+        f"coalesce({title_sql(strip_sql('raw_loyalty_tier'))}, 'Standard') AS loyalty_tier",
+        "coalesce(CAST(raw_created_at AS TIMESTAMP_NTZ), updated_at) AS created_at",
+        "updated_at",
+        _reason_sql([("_has_required", MISSING_REQUIRED), ("_rank = 1", SUPERSEDED)]) + " AS reason",
+    )
     return CleanResult(tagged, tuple(CUSTOMER_COLUMNS))
 
 
@@ -270,39 +261,34 @@ def clean_inventory(items: DataFrame) -> CleanResult:
     least 0, and both truncate toward zero.  The restock date is an ISO date or
     null.
     """
-    item_cols = ["store_id", "product_id", "quantity_on_hand", "reorder_level",
-                 "last_restock_date", "updated_at"]
-    df = items.select("page_id", "fetched_at", "position",
-                      *[F.col(c).alias(f"raw_{c}") for c in item_cols])
-    r = _raw
-    ts = parse_iso_timestamp(r("updated_at"))
-    has_required = r("store_id").isNotNull() & r("product_id").isNotNull()
-    df = df.withColumns({
-        "fetch_date": F.to_date("fetched_at"),
-        "updated_at": ts,
-        "store_id": strip_ws(r("store_id")),
-        "product_id": strip_ws(r("product_id")),
-        "_eligible": has_required & ts.isNotNull(),
-    })
-    order = [F.col("updated_at").desc()] \
-        + [r(c).desc() for c in ("quantity_on_hand", "reorder_level", "last_restock_date",
-                                 "updated_at", "store_id", "product_id")] \
-        + [F.col("page_id").desc(), F.col("position").desc()]
-    df = df.withColumn("_rank", _latest_rank(
-        F.col("_eligible"), [F.col("fetch_date"), F.col("store_id"), F.col("product_id")], order,
-        ["page_id", "position"] + [f"raw_{c}" for c in item_cols]))
-    qty = parse_decimal(r("quantity_on_hand"))
-    reorder = F.coalesce(parse_decimal(r("reorder_level")), F.lit(10))
-    reason = _first_failure([
-        (has_required, MISSING_REQUIRED),
-        (F.col("updated_at").isNotNull(), BAD_UPDATED_AT),
-        (F.col("_rank") == 1, SUPERSEDED),
-        ((qty >= 0) & (reorder >= 0), BAD_QUANTITY),
-    ])
-    tagged = df.withColumns({
-        "reason": reason,
-        "quantity_on_hand": qty.try_cast("int"),
-        "reorder_level": reorder.try_cast("int"),
-        "last_restock_date": parse_iso_date(r("last_restock_date")),
-    }).drop("_rank", "_eligible")
+    cols = ["store_id", "product_id", "quantity_on_hand", "reorder_level", "last_restock_date", "updated_at"]
+    raw = [f"raw_{c}" for c in cols]
+    df = items.selectExpr("page_id", "fetched_at", "position", *[f"`{c}` AS raw_{c}" for c in cols]).selectExpr(
+        "*",
+        "to_date(fetched_at) AS fetch_date",
+        f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
+        f"{strip_sql('raw_store_id')} AS store_id",
+        f"{strip_sql('raw_product_id')} AS product_id",
+        "(raw_store_id IS NOT NULL AND raw_product_id IS NOT NULL) AS _has_required",
+    )
+    order = ["updated_at DESC"] + [f"raw_{c} DESC" for c in ("quantity_on_hand", "reorder_level",
+                                                          "last_restock_date", "updated_at", "store_id",
+                                                          "product_id")] + ["page_id DESC", "position DESC"]
+    eligible = "(_has_required AND updated_at IS NOT NULL)"
+    df = df.selectExpr("*", f"{_rank_sql(eligible, ['fetch_date', 'store_id', 'product_id'], order, ['page_id', 'position'] + raw)} AS _rank")
+    qty = decimal_sql("raw_quantity_on_hand")
+    reorder = f"coalesce({decimal_sql('raw_reorder_level')}, 10)"
+    tagged = df.selectExpr(
+        "page_id", "fetched_at", "position", *raw, "fetch_date", "store_id", "product_id",
+        f"try_cast({qty} AS INT) AS quantity_on_hand",
+        f"try_cast({reorder} AS INT) AS reorder_level",
+        f"{iso_date_sql('raw_last_restock_date')} AS last_restock_date",
+        "updated_at",
+        _reason_sql([
+            ("_has_required", MISSING_REQUIRED),
+            ("updated_at IS NOT NULL", BAD_UPDATED_AT),
+            ("_rank = 1", SUPERSEDED),
+            (f"{qty} >= 0 AND {reorder} >= 0", BAD_QUANTITY),
+        ]) + " AS reason",
+    )
     return CleanResult(tagged, tuple(INVENTORY_COLUMNS))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.text import CSV_NULL_TOKENS, null_tokens
+from shelfwise.functions.text import CSV_NULL_TOKENS, null_tokens_sql
 
 # The eleven fields of a till export line, in export order.
 SALES_FIELDS = ("sale_id", "sale_date", "store_id", "product_id", "customer_id", "quantity",
@@ -19,22 +19,27 @@ RAW_SALES_SCHEMA = T.StructType(
 )
 
 
-def sales_lines(raw: DataFrame, keep_landing: bool = True) -> DataFrame:
+def sales_lines(raw: DataFrame, keep_landing: bool = True, required: tuple[str, ...] = ()) -> DataFrame:
     """Raw sales lines as text, each field selected by name.
 
     Absent optional fields come back null, so column order and missing columns
     do not matter.  Whole-field null tokens (empty, NA, N/A, n/a, NULL, null,
     None, NaN, nan) become null; every other value is kept byte for byte.
     ``file_name`` is kept, and ``landed_at`` too unless ``keep_landing`` is off.
+    Fields named in ``required`` must be present in ``raw``; loads ask for
+    ``updated_at`` so that a batch without it fails before anything is written.
     """
     present = set(raw.columns)
-    cols = [null_tokens(F.col(c).cast("string"), CSV_NULL_TOKENS).alias(c) if c in present
-            else F.lit(None).cast("string").alias(c) for c in SALES_FIELDS]
-    cols.append(F.col("file_name") if "file_name" in present else F.lit(None).cast("string").alias("file_name"))
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise ValueError(f"sales batch has no {', '.join(missing)} column")
+    cols = [f"{null_tokens_sql(f'CAST(`{c}` AS STRING)', CSV_NULL_TOKENS)} AS {c}" if c in present
+            else f"CAST(NULL AS STRING) AS {c}" for c in SALES_FIELDS]
+    cols.append("file_name" if "file_name" in present else "CAST(NULL AS STRING) AS file_name")
     if keep_landing:
-        cols.append(F.col("landed_at").cast("timestamp_ntz") if "landed_at" in present
-                    else F.lit(None).cast("timestamp_ntz").alias("landed_at"))
-    return raw.select(*cols)
+        cols.append("CAST(landed_at AS TIMESTAMP_NTZ) AS landed_at" if "landed_at" in present
+                    else "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at")
+    return raw.selectExpr(*cols)
 
 
 def scan_sales_files(raw: DataFrame) -> DataFrame:
