@@ -180,3 +180,85 @@ def mart_inventory_balance(spark: SparkSession, source_dir: str,
     f = feeds(spark, source_dir)
     s = star.build_star(f)
     return M.inventory_balance(s.snapshots, s.sales, s.stores, s.products, as_of)
+
+
+# --- warehouse runs -----------------------------------------------------------
+
+def _fresh_warehouse(spark: SparkSession, label: str):
+    from shelfwise.plans.warehouse import Warehouse
+    from shelfwise.session import scratch_path
+    return Warehouse.create(spark, scratch_path(spark, label))
+
+
+def _full_run(spark: SparkSession, source_dir: str):
+    from shelfwise.plans.pipeline import LoadRun
+    run = LoadRun(feeds(spark, source_dir), _fresh_warehouse(spark, "full-load"), "FULL")
+    result = run.run()
+    return run, result
+
+
+def full_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A FULL run into an empty warehouse; one row per feed with its counts and mark."""
+    return _full_run(spark, source_dir)[1]
+
+
+def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An INCREMENTAL run from the stored feed checkpoints; one row per feed."""
+    from shelfwise.plans.pipeline import LoadRun
+    f = feeds(spark, source_dir)
+    marks = checkpoint_values(f.feed_checkpoints)
+    return LoadRun(f, _fresh_warehouse(spark, "incremental-load"), "INCREMENTAL", marks=marks).run()
+
+
+def load_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each staging table holds after a FULL run."""
+    from shelfwise.plans.pipeline import STAGING
+    run, _ = _full_run(spark, source_dir)
+    rows = [(name.split("/")[-1], run.wh.read(name).count() if run.wh.exists(name) else 0)
+            for name in STAGING.values()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written to each of the six marts by a refresh after a FULL run."""
+    from shelfwise.plans.pipeline import refresh_marts
+    run, _ = _full_run(spark, source_dir)
+    counts = refresh_marts(run.wh, as_of=M.DEFAULT_AS_OF)
+    return spark.createDataFrame(list(counts.items()), "mart_name string, rows bigint")
+
+
+def read_mart_job(spark: SparkSession, source_dir: str, mart: str = "dm_daily_sales",
+                  limit: int = 100) -> DataFrame:
+    """The first rows of a mart after a FULL run, in the mart's order."""
+    from shelfwise.plans.pipeline import read_mart
+    run, _ = _full_run(spark, source_dir)
+    return read_mart(run.wh, mart, limit)
+
+
+def run_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The run-log row a FULL run leaves behind."""
+    from shelfwise.plans.pipeline import current_runs
+    run, _ = _full_run(spark, source_dir)
+    return current_runs(run.wh).select(
+        "run_type", "status", "rows_extracted", "rows_loaded", "error_message", "feed_counts",
+        "mart_rows", "started_at", "finished_at", "duration_seconds")
+
+
+def checkpoint_advance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each feed's high-water mark after an INCREMENTAL run."""
+    return incremental_load(spark, source_dir).selectExpr("feed AS source_name",
+                                                          "checkpoint_after AS last_extracted_at")
+
+
+def reset_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clear every stored mark and return the marks the next run will use."""
+    from shelfwise.plans.pipeline import STATE
+    from shelfwise.sources.checkpoints import STATE_SCHEMA, cleared_checkpoints
+    f = feeds(spark, source_dir)
+    wh = _fresh_warehouse(spark, "checkpoints")
+    wh.replace(STATE, f.feed_checkpoints.select(*STATE_SCHEMA.names))
+    cleared = cleared_checkpoints(wh.read(STATE)).select(
+        "source_name", "last_extracted_at", F.lit(None).cast("string").alias("last_extracted_id"),
+        F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+    wh.replace(STATE, cleared)
+    return wh.read(STATE).select("source_name", "last_extracted_at")
