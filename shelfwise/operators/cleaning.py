@@ -106,7 +106,7 @@ def _with_defaults(df: DataFrame, columns: list[str], types: dict[str, str] | No
     return df.selectExpr("*", *[f"CAST(NULL AS {types.get(c, 'STRING')}) AS {c}" for c in absent])
 
 
-def clean_sales(lines: DataFrame) -> CleanResult:
+def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     """Clean raw sales lines (text, as ``sales_lines`` gives them) into staging rows.
 
     Rules, in order: ``sale_id``, ``sale_date``, ``store_id``, ``product_id``
@@ -118,11 +118,14 @@ def clean_sales(lines: DataFrame) -> CleanResult:
     rounded half-even to cents and any other total is recomputed as
     ``quantity × unit_price × (1 − discount)``, and the payment method is
     upper-cased into CARD, CASH, QR, ONLINE or OTHER.  ``customer_id`` is kept as
-    delivered.  A newer invalid row still removes an older valid one.
+    delivered.  A newer invalid row still removes an older valid one.  With
+    ``per`` (for example ``("file_name",)``) each value of those columns is a
+    batch of its own: the latest row is kept per batch and ``sale_id``.
     """
     _require(lines, "updated_at", "sales")
     lines = _with_defaults(lines, list(SALES_FIELDS))
     extra = [c for c in ("file_name", "landed_at") if c in lines.columns]
+    extra += [c for c in per if c not in extra]
     raw = [f"raw_{c}" for c in SALES_FIELDS]
     required = " AND ".join(f"raw_{c} IS NOT NULL" for c in ("sale_id", "sale_date", "store_id", "product_id"))
     df = lines.selectExpr(*[f"`{c}` AS raw_{c}" for c in SALES_FIELDS], *extra).selectExpr(
@@ -142,7 +145,7 @@ def clean_sales(lines: DataFrame) -> CleanResult:
     computed = f"bround(CAST(try_cast({qty} AS INT) AS DECIMAL(10,0)) * {price} * (1 - {disc}), 2)"
     payment = f"upper({strip_sql('raw_payment_method')})"
     methods = ", ".join(lit_sql(m) for m in PAYMENT_METHODS)
-    df = df.selectExpr("*", f"{_rank_sql(eligible, ['sale_id'], order, raw + extra)} AS _rank")
+    df = df.selectExpr("*", f"{_rank_sql(eligible, [*per, 'sale_id'], order, raw + extra)} AS _rank")
     tagged = df.selectExpr(
         *raw, *extra, "sale_id",
         f"{iso_date_sql('raw_sale_date')} AS sale_date",
@@ -201,7 +204,8 @@ def clean_products(records: DataFrame) -> CleanResult:
         f"try_cast({cost} AS DECIMAL(12,2)) AS cost_price",
         f"try_cast({retail} AS DECIMAL(12,2)) AS retail_price",
         f"{flag_sql('raw_is_active')} AS is_active",
-        "updated_at",
+        "updated_at", "_has_required",
+        f"coalesce({retail} > 0 AND {cost} >= 0, false) AS _price_ok",
         _reason_sql([
             ("_has_required", MISSING_REQUIRED),
             ("updated_at IS NOT NULL", BAD_UPDATED_AT),

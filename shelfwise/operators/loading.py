@@ -114,13 +114,14 @@ def merge_products(dim: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(dim, incoming, ["product_id"], keep=keep)
 
 
-def cost_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+def cost_sales(sales: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cost cleaned sales from the product dimension as it stands now.
 
     The unit cost is the product's ``cost_price`` when ``product_id`` matches
     exactly, otherwise 70 % of the unit price.  ``cost_amount`` and
     ``profit_amount`` are computed exactly and rounded half away from zero to
-    cents; the cost is fixed at load time.
+    cents; the cost is fixed at load time.  Columns named in ``keep`` are
+    carried through.
     """
     costs = products.selectExpr("product_id", "cost_price AS _unit_cost")
     line_cost = (f"(CAST(quantity AS DECIMAL(10,0)) * coalesce(CAST(_unit_cost AS DECIMAL(20,10)), "
@@ -130,7 +131,7 @@ def cost_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
         "discount", "total_amount",
         f"try_cast(round({line_cost}, 2) AS DECIMAL(12,2)) AS cost_amount",
         f"try_cast(round(total_amount - {line_cost}, 2) AS DECIMAL(12,2)) AS profit_amount",
-        "payment_method", "updated_at")
+        "payment_method", "updated_at", *keep)
 
 
 def merge_sales(fact: DataFrame, batch: DataFrame, newer_or_equal: bool = False) -> DataFrame:

@@ -24,16 +24,14 @@ VELOCITY_DAYS = 30
 OVERSTOCK_DAYS = 90
 NO_SALES_COVER_DAYS = "999.0"
 
-# Mart table name -> (sort order of its rows, key columns).
+# Mart table name -> (sort order of its rows as SQL, key columns).
 MART_ORDER = {
     "dm_daily_sales": (["sale_date"], ["sale_date"]),
-    "dm_store_sales": ([F.col("total_revenue").desc(), F.col("store_id")], ["store_id"]),
-    "dm_product_sales": ([F.col("category"), F.col("total_revenue").desc(), F.col("product_id")],
-                         ["product_id"]),
+    "dm_store_sales": (["total_revenue DESC"], ["store_id"]),
+    "dm_product_sales": (["category", "total_revenue DESC"], ["product_id"]),
     "dm_average_check": (["store_id", "sale_date"], ["store_id", "sale_date"]),
     "dm_top_products": (["category", "rank_in_category"], ["category", "rank_in_category"]),
-    "dm_inventory_balance": ([F.col("category"), F.col("quantity_on_hand"), F.col("store_id"),
-                              F.col("product_id")], ["store_id", "product_id"]),
+    "dm_inventory_balance": (["category", "quantity_on_hand"], ["store_id", "product_id"]),
 }
 
 

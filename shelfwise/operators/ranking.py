@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import pin
+
 
 def _partitions(df: DataFrame) -> int:
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
@@ -32,7 +34,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "_pos",
     n = num_partitions or _partitions(df)
     laid = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
             .withColumn("_pid", F.spark_partition_id()))
-    laid = laid.checkpoint(eager=True)
+    laid = pin(laid)
     laid = laid.withColumn("_local", F.monotonically_increasing_id()
                            - F.shiftleft(F.col("_pid").cast("long"), 33))
     sizes = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -66,7 +68,7 @@ def global_prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
     n = num_partitions or _partitions(df)
     laid = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
             .withColumn("_pid", F.spark_partition_id()))
-    laid = laid.checkpoint(eager=True)
+    laid = pin(laid)
     laid = laid.withColumn("_local", F.monotonically_increasing_id()
                            - F.shiftleft(F.col("_pid").cast("long"), 33))
     w = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)

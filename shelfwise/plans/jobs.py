@@ -262,3 +262,10 @@ def reset_checkpoints(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("updated_at"))
     wh.replace(STATE, cleared)
     return wh.read(STATE).select("source_name", "last_extracted_at")
+
+
+def replay_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after one incremental run per landing day, in order."""
+    from shelfwise.operators.replay import replay_daily_runs as replay
+    f = feeds(spark, source_dir)
+    return replay(star.sales_lines_of(f), star.product_dim(f))

@@ -429,7 +429,7 @@ def read_mart(wh: Warehouse, name: str = "dm_daily_sales", limit: int = 100) ->
         raise KeyError(f"unknown mart {name}")
     order, keys = M.MART_ORDER[name]
     df = wh.read(f"marts/{name}").drop("refreshed_at")
-    return df.orderBy(*order, *keys).limit(int(limit))
+    return df.orderBy(*[F.expr(o) for o in order + keys]).limit(int(limit))
 
 
 def current_runs(wh: Warehouse) -> DataFrame:

@@ -73,6 +73,11 @@ def customer_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
     return merge_customers(dim, clean_customers(second).valid)
 
 
+def sales_lines_of(feeds: RawFeeds) -> DataFrame:
+    """The raw sales lines of the feed, with their landing file and time."""
+    return sales_lines(feeds.pos_sales, required=("updated_at",))
+
+
 def cleaned_sales(feeds: RawFeeds):
     """The whole sales feed cleaned as one batch (a ``CleanResult``)."""
     return clean_sales(sales_lines(feeds.pos_sales))

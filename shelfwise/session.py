@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,17 +41,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables that cut lineage and warehouse folders created without an
-    explicit location go below it.  Raises when the session names none, since a
-    machine-local folder would not survive the loss of an executor.
+    explicit location go below it.  A cluster session must name one, since a
+    machine-local folder would not survive the loss of an executor; only a
+    ``local[...]`` session without one gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        path = tempfile.mkdtemp(prefix="shelfwise-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def pin(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where later steps must see exactly the same rows and layout even if a
+    task is retried (positions derived from partition ids, iterative models).
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the checkpoint folder for one job run."""
     return f"{checkpoint_dir(spark)}/shelfwise/{label}-{uuid.uuid4().hex[:12]}"

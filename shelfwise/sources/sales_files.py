@@ -19,7 +19,8 @@ RAW_SALES_SCHEMA = T.StructType(
 )
 
 
-def sales_lines(raw: DataFrame, keep_landing: bool = True, required: tuple[str, ...] = ()) -> DataFrame:
+def sales_lines(raw: DataFrame, keep_landing: bool = True, required: tuple[str, ...] = (),
+                with_order: bool = False) -> DataFrame:
     """Raw sales lines as text, each field selected by name.
 
     Absent optional fields come back null, so column order and missing columns
@@ -28,6 +29,8 @@ def sales_lines(raw: DataFrame, keep_landing: bool = True, required: tuple[str,
     ``file_name`` is kept, and ``landed_at`` too unless ``keep_landing`` is off.
     Fields named in ``required`` must be present in ``raw``; loads ask for
     ``updated_at`` so that a batch without it fails before anything is written.
+    With ``with_order``, ``_src_order`` keeps each line's position in the
+    source: its file and row index for files read by Spark.
     """
     present = set(raw.columns)
     missing = [c for c in required if c not in present]
@@ -39,6 +42,12 @@ def sales_lines(raw: DataFrame, keep_landing: bool = True, required: tuple[str,
     if keep_landing:
         cols.append("CAST(landed_at AS TIMESTAMP_NTZ) AS landed_at" if "landed_at" in present
                     else "CAST(NULL AS TIMESTAMP_NTZ) AS landed_at")
+    if with_order:
+        try:
+            cols.append("named_struct('f', _metadata.file_path, 'i', _metadata.row_index) AS _src_order")
+            return raw.selectExpr(*cols)
+        except AnalysisException:
+            cols[-1] = "named_struct('f', '', 'i', monotonically_increasing_id()) AS _src_order"
     return raw.selectExpr(*cols)
 
 
