@@ -32,17 +32,17 @@ def scan_product_docs(docs: DataFrame) -> ProductScan:
     ``doc_id`` and ``file_name``.  Each document is parsed in the task that
     reads it, so the work spreads with the number of documents.
     """
-    parsed = docs.select("doc_id", "file_name", "received_at",
-                         F.expr("try_parse_json(body)").alias("_doc"))
-    quarantine = parsed.where(F.col("_doc").isNull()).select("doc_id", "file_name")
-    records = F.coalesce(
-        F.expr(f"try_variant_get(_doc, '$.products', '{_RECORDS}')"),
-        F.expr(f"try_variant_get(_doc, '$', '{_RECORDS}')"),
-    )
-    rows = (parsed.where(F.col("_doc").isNotNull())
-            .select("doc_id", "file_name", "received_at", F.posexplode(records).alias("position", "_r"))
-            .select("doc_id", "file_name", "received_at", F.col("position").cast("int"),
-                    *[F.col(f"_r.{c}").alias(c) for c in PRODUCT_FIELDS]))
+    parsed = docs.selectExpr("doc_id", "file_name", "received_at", "body",
+                             "try_parse_json(body) IS NOT NULL AS _valid")
+    quarantine = parsed.where("NOT _valid").select("doc_id", "file_name")
+    # The top-level shape picks the schema; values then keep their JSON spelling
+    # (a JSON number becomes the text of its value, as JSON writers print it).
+    records = ("CASE WHEN body RLIKE '^\\\\s*\\\\[' THEN from_json(body, '" + _RECORDS + "') "
+               "ELSE from_json(body, 'struct<products:" + _RECORDS + ">').products END")
+    rows = (parsed.where("_valid")
+            .selectExpr("doc_id", "file_name", "received_at", f"posexplode({records}) AS (position, _r)")
+            .selectExpr("doc_id", "file_name", "received_at", "CAST(position AS INT) AS position",
+                        *[f"_r.{c} AS {c}" for c in PRODUCT_FIELDS]))
     return ProductScan(rows, quarantine)
 
 
