@@ -27,9 +27,13 @@ def iso_timestamp_sql(e: str) -> str:
     """
     zone = f"regexp_extract({e}, {_ISO_TS}, 2)"
     digits = f"regexp_replace({zone}, '[^0-9]', '')"
-    offset = (f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
-              f"(coalesce(try_cast(substring({digits}, 1, 2) AS INT), 0) * 60 + "
-              f"coalesce(try_cast(substring({digits}, 3, 2) AS INT), 0))")
+    # The zone is validated by the pattern, so its digits cast safely; casting
+    # empty text with try_cast would take a slow failure path on every row.
+    offset = (f"CASE WHEN length({zone}) > 1 THEN "
+              f"(CASE WHEN substring({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST(substring({digits}, 1, 2) AS INT) * 60 + "
+              f"CASE WHEN length({digits}) >= 4 THEN CAST(substring({digits}, 3, 2) AS INT) ELSE 0 END) "
+              f"ELSE 0 END")
     local = f"try_cast(regexp_extract({e}, {_ISO_TS}, 1) AS TIMESTAMP_NTZ)"
     return (f"CASE WHEN {e} RLIKE {_ISO_TS} THEN "
             f"{local} - make_dt_interval(0, 0, {offset}, 0) END")

@@ -80,16 +80,25 @@ def _reason_sql(checks: list[tuple[str, str]]) -> str:
     return f"CASE {arms} END"
 
 
-def _rank_sql(eligible: str, keys: list[str], order: list[str], row_cols: list[str]) -> str:
-    """SQL for the position of a row among the eligible rows of its key, newest first.
-
-    Ineligible rows are grouped by a hash of their content instead of a shared
-    (null) key, so they spread over tasks; their rank is not used.
+def _keyed(df: DataFrame, has_required: str, keys: list[str], row_cols: list[str]) -> DataFrame:
+    """Hash-partition rows on their keep-latest key before any parsing.
+
+    The key is the batch key for rows with the required fields and a hash of
+    the row otherwise, so rows lacking an id spread over tasks instead of
+    sharing one null key.  The keep-latest window is partitioned by the same
+    key, so this is the one shuffle it needs anyway, and the parsing that
+    follows runs in as many tasks as there are shuffle partitions.
     """
-    spread = f"xxhash64({', '.join(row_cols)})"
-    part = [eligible] + [f"CASE WHEN {eligible} THEN {k} END" for k in keys] \
-        + [f"CASE WHEN {eligible} THEN 0 ELSE {spread} END"]
-    return f"row_number() OVER (PARTITION BY {', '.join(part)} ORDER BY {', '.join(order)})"
+    fields = ", ".join(f"'k{i}', CASE WHEN {has_required} THEN {k} END" for i, k in enumerate(keys))
+    key = (f"named_struct({fields}, 'h', CASE WHEN {has_required} THEN 0 "
+           f"ELSE xxhash64({', '.join(row_cols)}) END)")
+    return df.selectExpr("*", f"{key} AS _k").repartition("_k")
+
+
+def _rank_sql(eligible: str, order: list[str]) -> str:
+    """Position of a row among the eligible rows of its key, newest first
+    (ineligible rows sort after them; their rank is not used)."""
+    return f"row_number() OVER (PARTITION BY _k ORDER BY {eligible} DESC, {', '.join(order)})"
 
 
 def _require(df: DataFrame, column: str, feed: str) -> None:
@@ -128,7 +137,8 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     extra += [c for c in per if c not in extra]
     raw = [f"raw_{c}" for c in SALES_FIELDS]
     required = " AND ".join(f"raw_{c} IS NOT NULL" for c in ("sale_id", "sale_date", "store_id", "product_id"))
-    df = lines.selectExpr(*[f"`{c}` AS raw_{c}" for c in SALES_FIELDS], *extra).selectExpr(
+    df = _keyed(lines.selectExpr(*[f"`{c}` AS raw_{c}" for c in SALES_FIELDS], *extra), f"({required})",
+                [f"`{c}`" for c in per] + [strip_sql("raw_sale_id")], raw + extra).selectExpr(
         "*",
         f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
         f"{strip_sql('raw_sale_id')} AS sale_id",
@@ -145,7 +155,7 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     computed = f"bround(CAST(try_cast({qty} AS INT) AS DECIMAL(10,0)) * {price} * (1 - {disc}), 2)"
     payment = f"upper({strip_sql('raw_payment_method')})"
     methods = ", ".join(lit_sql(m) for m in PAYMENT_METHODS)
-    df = df.selectExpr("*", f"{_rank_sql(eligible, [*per, 'sale_id'], order, raw + extra)} AS _rank")
+    df = df.selectExpr("*", f"{_rank_sql(eligible, order)} AS _rank")
     tagged = df.selectExpr(
         *raw, *extra, "sale_id",
         f"{iso_date_sql('raw_sale_date')} AS sale_date",
@@ -184,7 +194,9 @@ def clean_products(records: DataFrame) -> CleanResult:
                         {"received_at": "TIMESTAMP_NTZ", "doc_id": "BIGINT", "position": "INT"})
     extra = ["received_at", "doc_id", "position"] + [c for c in ("file_name",) if c in df.columns]
     raw = [f"raw_{c}" for c in PRODUCT_COLUMNS]
-    df = df.selectExpr(*[f"`{c}` AS raw_{c}" for c in PRODUCT_COLUMNS], *extra).selectExpr(
+    df = _keyed(df.selectExpr(*[f"`{c}` AS raw_{c}" for c in PRODUCT_COLUMNS], *extra),
+                "(raw_product_id IS NOT NULL AND raw_product_name IS NOT NULL)",
+                [strip_sql("raw_product_id")], raw + extra[:3]).selectExpr(
         "*",
         f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
         f"{strip_sql('raw_product_id')} AS product_id",
@@ -193,7 +205,7 @@ def clean_products(records: DataFrame) -> CleanResult:
     eligible = "(_has_required AND updated_at IS NOT NULL)"
     order = ["updated_at DESC", "received_at DESC NULLS LAST", "doc_id DESC NULLS LAST",
              "position DESC NULLS LAST"]
-    df = df.selectExpr("*", f"{_rank_sql(eligible, ['product_id'], order, raw + extra[:3])} AS _rank")
+    df = df.selectExpr("*", f"{_rank_sql(eligible, order)} AS _rank")
     cost = f"coalesce({decimal_sql('raw_cost_price')}, 0)"
     retail = decimal_sql("raw_retail_price")
     tagged = df.selectExpr(
@@ -231,11 +243,12 @@ def clean_customers(rows: DataFrame) -> CleanResult:
             "created_at", "updated_at"]
     raw = [f"raw_{c}" for c in cols]
     required = " AND ".join(f"raw_{c} IS NOT NULL" for c in ("id", "first_name", "last_name", "updated_at"))
-    df = rows.selectExpr(*[f"`{c}` AS raw_{c}" for c in cols]).selectExpr(
+    df = _keyed(rows.selectExpr(*[f"`{c}` AS raw_{c}" for c in cols]), f"({required})",
+                [strip_sql("raw_id")], raw).selectExpr(
         "*", f"{strip_sql('raw_id')} AS id", "CAST(raw_updated_at AS TIMESTAMP_NTZ) AS updated_at",
         f"({required}) AS _has_required")
     order = ["updated_at DESC"] + [f"{c} DESC" for c in raw if c != "raw_updated_at"]
-    df = df.selectExpr("*", f"{_rank_sql('_has_required', ['id'], order, raw)} AS _rank")
+    df = df.selectExpr("*", f"{_rank_sql('_has_required', order)} AS _rank")
     first = title_sql(strip_sql("raw_first_name"))
     last = title_sql(strip_sql("raw_last_name"))
     email = f"lower({strip_sql('raw_email')})"
@@ -267,7 +280,10 @@ def clean_inventory(items: DataFrame) -> CleanResult:
     """
     cols = ["store_id", "product_id", "quantity_on_hand", "reorder_level", "last_restock_date", "updated_at"]
     raw = [f"raw_{c}" for c in cols]
-    df = items.selectExpr("page_id", "fetched_at", "position", *[f"`{c}` AS raw_{c}" for c in cols]).selectExpr(
+    df = _keyed(items.selectExpr("page_id", "fetched_at", "position", *[f"`{c}` AS raw_{c}" for c in cols]),
+                "(raw_store_id IS NOT NULL AND raw_product_id IS NOT NULL)",
+                ["to_date(fetched_at)", strip_sql("raw_store_id"), strip_sql("raw_product_id")],
+                ["page_id", "position"] + raw).selectExpr(
         "*",
         "to_date(fetched_at) AS fetch_date",
         f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
@@ -279,7 +295,7 @@ def clean_inventory(items: DataFrame) -> CleanResult:
                                                           "last_restock_date", "updated_at", "store_id",
                                                           "product_id")] + ["page_id DESC", "position DESC"]
     eligible = "(_has_required AND updated_at IS NOT NULL)"
-    df = df.selectExpr("*", f"{_rank_sql(eligible, ['fetch_date', 'store_id', 'product_id'], order, ['page_id', 'position'] + raw)} AS _rank")
+    df = df.selectExpr("*", f"{_rank_sql(eligible, order)} AS _rank")
     qty = decimal_sql("raw_quantity_on_hand")
     reorder = f"coalesce({decimal_sql('raw_reorder_level')}, 10)"
     tagged = df.selectExpr(
