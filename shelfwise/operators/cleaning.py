@@ -59,6 +59,10 @@ class CleanResult:
     def valid(self) -> DataFrame:
         return self.tagged.where(F.col("reason").isNull()).select(*self.columns)
 
+    def valid_with(self, *extra: str) -> DataFrame:
+        """The kept rows with some of the tagged frame's other columns."""
+        return self.tagged.where(F.col("reason").isNull()).select(*self.columns, *extra)
+
     def count_columns(self) -> list[Column]:
         """Aggregate expressions for the four outcome counts."""
         r = F.col("reason")
@@ -179,7 +183,7 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     return CleanResult(tagged, tuple(SALES_COLUMNS))
 
 
-def clean_products(records: DataFrame) -> CleanResult:
+def clean_products(records: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     """Clean catalog records (as ``scan_product_docs`` gives them) into one row per product.
 
     Rules, in order: ``product_id`` and ``product_name`` present; ``updated_at``
@@ -188,15 +192,17 @@ def clean_products(records: DataFrame) -> CleanResult:
     prices parse as decimals, a missing cost is 0, retail must be above 0 and
     cost at least 0.  Name and category are stripped and title-cased (category
     defaults to Uncategorized), brand stripped (default Generic), and
-    ``is_active`` is false only for false, "false" or "0".
+    ``is_active`` is false only for false, "false" or "0".  With ``per`` each
+    value of those columns is a batch of its own.
     """
     df = _with_defaults(records, PRODUCT_COLUMNS + ["received_at", "doc_id", "position"],
                         {"received_at": "TIMESTAMP_NTZ", "doc_id": "BIGINT", "position": "INT"})
     extra = ["received_at", "doc_id", "position"] + [c for c in ("file_name",) if c in df.columns]
+    extra += [c for c in per if c not in extra]
     raw = [f"raw_{c}" for c in PRODUCT_COLUMNS]
     df = _keyed(df.selectExpr(*[f"`{c}` AS raw_{c}" for c in PRODUCT_COLUMNS], *extra),
                 "(raw_product_id IS NOT NULL AND raw_product_name IS NOT NULL)",
-                [strip_sql("raw_product_id")], raw + extra[:3]).selectExpr(
+                [f"`{c}`" for c in per] + [strip_sql("raw_product_id")], raw + extra[:3]).selectExpr(
         "*",
         f"{iso_timestamp_sql('raw_updated_at')} AS updated_at",
         f"{strip_sql('raw_product_id')} AS product_id",

@@ -124,13 +124,13 @@ def stock_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 def orphan_facts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f, products, fact = _fact(spark, source_dir)
-    return A.orphan_facts_report(fact, products, star.customer_dim(f), star.store_dim(f))
+    return A.orphan_facts_report(fact, products, star.customer_dim(f), star.store_dim(f, sales=fact))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     f, products, fact = _fact(spark, source_dir)
     fact = pin(fact)
-    return A.revenue_reconciliation(fact, M.daily_sales(fact), M.store_sales(fact, star.store_dim(f)),
+    return A.revenue_reconciliation(fact, M.daily_sales(fact), M.store_sales(fact, star.store_dim(f, sales=fact)),
                                     M.product_sales(fact, products))
 
 

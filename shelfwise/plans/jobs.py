@@ -156,7 +156,8 @@ def mart_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feeds(spark, source_dir)
-    return M.store_sales(star.sales_fact(f), star.store_dim(f))
+    fact = star.sales_fact(f)
+    return M.store_sales(fact, star.store_dim(f, sales=fact))
 
 
 def mart_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -178,8 +179,11 @@ def mart_top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataF
 def mart_inventory_balance(spark: SparkSession, source_dir: str,
                            as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     f = feeds(spark, source_dir)
-    s = star.build_star(f)
-    return M.inventory_balance(s.snapshots, s.sales, s.stores, s.products, as_of)
+    products = star.product_dim(f)
+    fact = star.sales_fact(f, products)
+    snapshots = star.snapshot_table(f)
+    stores = star.store_dim(f, sales=fact, inventory=snapshots)
+    return M.inventory_balance(snapshots, fact, stores, products, as_of)
 
 
 # --- warehouse runs -----------------------------------------------------------

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.parse import parse_iso_timestamp
+from shelfwise.functions.parse import iso_timestamp_sql, parse_iso_timestamp
 from shelfwise.operators.cleaning import clean_customers, clean_inventory, clean_products, clean_sales
 from shelfwise.operators.loading import (
     SNAPSHOT_COLUMNS,
@@ -57,10 +57,24 @@ def product_batches(feeds: RawFeeds, marks: dict | None = None) -> ProductBatche
 
 def product_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
     """The product dimension after loading batch A into an empty table and
-    merging batch B over it."""
-    b = product_batches(feeds, marks)
-    dim = product_dimension(clean_products(b.first).valid)
-    return merge_products(dim, clean_products(b.second).valid)
+    merging batch B over it.
+
+    Both batches are cleaned in one pass, each as its own batch; a product of
+    batch B then replaces the same product of batch A.
+    """
+    marks = checkpoint_values(feeds.feed_checkpoints) if marks is None else marks
+    mark = marks.get(PRODUCTS_FEED)
+    ts = iso_timestamp_sql("updated_at")
+    if mark is None:
+        batch = f"CASE WHEN {ts} IS NOT NULL THEN 2 END"
+    else:
+        m = f"TIMESTAMP_NTZ'{mark.isoformat(sep=' ')}'"
+        batch = f"CASE WHEN {ts} <= {m} THEN 1 WHEN {ts} > {m} THEN 2 END"
+    records = product_records(feeds).selectExpr("*", f"{batch} AS load_batch").where("load_batch IS NOT NULL")
+    valid = clean_products(records, per=("load_batch",)).valid_with("load_batch")
+    latest = valid.selectExpr("*", "row_number() OVER (PARTITION BY product_id ORDER BY load_batch DESC) AS _rn") \
+        .where("_rn = 1").drop("_rn", "load_batch")
+    return product_dimension(latest)
 
 
 def customer_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
