@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arith import div_round_sql
@@ -180,19 +180,31 @@ def append_snapshots(snapshots: DataFrame, batch: DataFrame) -> DataFrame:
         rows_not_stored(snapshots, batch.select(*SNAPSHOT_COLUMNS)))
 
 
-def assign_keys(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str) -> DataFrame:
+# Up to this many new rows, surrogate keys come from one window over the new
+# rows; beyond it, from range-split positions spread over many tasks.
+SINGLE_TASK_NUMBERING_LIMIT = 1_000_000
+
+
+def assign_keys(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str,
+                bound: int | None = None) -> DataFrame:
     """Give rows of ``incoming`` not in ``existing`` new surrogate keys.
 
     New keys continue after the largest existing key, numbered in natural-key
     order, so they are distinct, larger than every earlier key and independent
     of partitioning or of how often the job runs.  Rows already keyed keep
-    their key.  Returns ``incoming`` with ``key`` filled in.
+    their key.  Returns ``incoming`` with ``key`` filled in.  ``bound``, when
+    given, is a proven upper bound on the rows of ``incoming`` (for example
+    from an observed count); small batches are then numbered in one window.
     """
     known = existing.select(*natural, key)
     # One scalar: the largest key handed out so far.
     base = existing.agg(F.max(key)).first()[0] or 0
     matched = incoming.join(known, natural, "left")
     fresh = matched.where(F.col(key).isNull()).drop(key)
-    numbered = global_positions(fresh, [F.col(c).asc_nulls_first() for c in natural], "_seq")
+    order = [F.col(c).asc_nulls_first() for c in natural]
+    if bound is not None and bound <= SINGLE_TASK_NUMBERING_LIMIT:
+        numbered = fresh.withColumn("_seq", F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = global_positions(fresh, order, "_seq")
     numbered = numbered.withColumn(key, (F.lit(base) + F.col("_seq")).cast("long")).drop("_seq")
     return matched.where(F.col(key).isNotNull()).unionByName(numbered.select(*matched.columns))

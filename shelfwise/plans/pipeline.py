@@ -178,6 +178,8 @@ class LoadRun:
         self._given_marks = marks
         self.outcomes: list[FeedOutcome] = []
         self.mart_rows: dict[str, int] = {}
+        self._state: dict | None = None
+        self._batch_rows: int | None = None
 
     # marks ------------------------------------------------------------------
 
@@ -189,10 +191,12 @@ class LoadRun:
         return {}
 
     def _store_mark(self, feed: str, mark: dt.datetime | None) -> None:
-        state = self.wh.read(STATE, STATE_SCHEMA) if self.wh.exists(STATE) else \
-            self.spark.createDataFrame([], STATE_SCHEMA)
-        row = self.spark.createDataFrame([(feed, mark, None, self.run_ts)], STATE_SCHEMA)
-        self.wh.replace(STATE, upsert(state.select(*STATE_SCHEMA.names), row, ["source_name"]))
+        """Store a feed's new mark (the state table is one row per feed)."""
+        if self._state is None:
+            self._state = {r["source_name"]: tuple(r) for r in self.wh.read(STATE).collect()} \
+                if self.wh.exists(STATE) else {}
+        self._state[feed] = (feed, mark, None, self.run_ts)
+        self.wh.replace(STATE, self.spark.createDataFrame(sorted(self._state.values()), STATE_SCHEMA))
 
     # feeds ------------------------------------------------------------------
 
@@ -213,11 +217,13 @@ class LoadRun:
         dup_n = int(m.get("duplicate", 0) or 0)
         input_n = int(m.get("input", 0) or 0)
         outcome = FeedOutcome(feed, input_n, valid_n, dup_n, input_n - valid_n - dup_n, valid_n, m.get("mark"))
+        self._batch_rows = valid_n
         if valid_n == 0:
             return outcome, None
         self.wh.commit_replace(target, written)
         return outcome, self.wh.read(target).drop("loaded_at")
 
+
     def _finish_feed(self, outcome: FeedOutcome, marks: dict) -> None:
         if outcome.rows_valid > 0:
             self._store_mark(outcome.feed, outcome.checkpoint_after)
@@ -230,10 +236,10 @@ class LoadRun:
         dim = self.wh.read(DIM_PRODUCTS) if self.wh.exists(DIM_PRODUCTS) else None
         if dim is None:
             keyed = assign_keys(incoming.limit(0).withColumn("product_key", F.lit(None).cast("long")),
-                                incoming, ["product_id"], "product_key")
+                                incoming, ["product_id"], "product_key", bound=self._batch_rows)
             self.wh.replace(DIM_PRODUCTS, keyed)
             return
-        keyed = assign_keys(dim, incoming, ["product_id"], "product_key")
+        keyed = assign_keys(dim, incoming, ["product_id"], "product_key", bound=self._batch_rows)
         self.wh.replace(DIM_PRODUCTS, upsert(dim, keyed.select(*dim.columns), ["product_id"],
                                              keep=("product_key",)))
 
@@ -241,11 +247,11 @@ class LoadRun:
         incoming = customer_dimension(batch.withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name")))
         if not self.wh.exists(DIM_CUSTOMERS):
             keyed = assign_keys(incoming.limit(0).withColumn("customer_key", F.lit(None).cast("long")),
-                                incoming, ["customer_id"], "customer_key")
+                                incoming, ["customer_id"], "customer_key", bound=self._batch_rows)
             self.wh.replace(DIM_CUSTOMERS, keyed)
             return
         dim = self.wh.read(DIM_CUSTOMERS)
-        keyed = assign_keys(dim, incoming, ["customer_id"], "customer_key")
+        keyed = assign_keys(dim, incoming, ["customer_id"], "customer_key", bound=self._batch_rows)
         self.wh.replace(DIM_CUSTOMERS, merge_customers(dim, keyed.select(*dim.columns)))
 
     def _load_sales(self, batch: DataFrame) -> None:
@@ -288,7 +294,7 @@ class LoadRun:
             stored = rows.limit(0).withColumn("snapshot_key", F.lit(None).cast("long"))
             fresh = rows
         keyed = assign_keys(stored.select(*SNAPSHOT_COLUMNS, "snapshot_key"), fresh,
-                            ["snapshot_date", "store_id", "product_id"], "snapshot_key")
+                            ["snapshot_date", "store_id", "product_id"], "snapshot_key", bound=self._batch_rows)
         self.wh.append(FCT_SNAPSHOTS, keyed.select(*SNAPSHOT_COLUMNS, "snapshot_key"), partition_by="snapshot_date")
 
     def _register_stores(self, sales: DataFrame | None, inventory: DataFrame | None) -> None:
@@ -300,7 +306,8 @@ class LoadRun:
             self.spark.createDataFrame([], "store_id string, store_name string, city string, region string, "
                                            "store_key long")
         fresh = new_stores(existing, ids)
-        keyed = assign_keys(existing, fresh, ["store_id"], "store_key")
+        # Store ids have five digits, so at most 100,000 new stores.
+        keyed = assign_keys(existing, fresh, ["store_id"], "store_key", bound=100_000)
         self.wh.replace(DIM_STORES, existing.unionByName(keyed.select(*existing.columns)))
 
     # marts --------------------------------------------------------------------
@@ -344,21 +351,25 @@ class LoadRun:
             extracted = extract_feeds(self.feeds, use)
             staged_sales = staged_inventory = None
             for feed in (PRODUCTS_FEED, CUSTOMERS_FEED, SALES_FEED, INVENTORY_FEED):
-                outcome, batch = self._stage(feed, extracted[feed])
-                if batch is not None:
-                    if feed == PRODUCTS_FEED:
-                        self._load_products(batch)
-                    elif feed == CUSTOMERS_FEED:
-                        self._load_customers(batch)
-                    elif feed == SALES_FEED:
-                        self._load_sales(batch)
-                        staged_sales = batch
-                    else:
-                        self._load_inventory(batch)
-                        staged_inventory = batch
-                self._finish_feed(outcome, marks)
-            self._register_stores(staged_sales, staged_inventory)
-            self.refresh_marts()
+                # Staging, the core merge and the feed's new mark commit together,
+                # so a stop at any point never leaves a mark ahead of its data.
+                with self.wh.transaction():
+                    outcome, batch = self._stage(feed, extracted[feed])
+                    if batch is not None:
+                        if feed == PRODUCTS_FEED:
+                            self._load_products(batch)
+                        elif feed == CUSTOMERS_FEED:
+                            self._load_customers(batch)
+                        elif feed == SALES_FEED:
+                            self._load_sales(batch)
+                            staged_sales = batch
+                        else:
+                            self._load_inventory(batch)
+                            staged_inventory = batch
+                    self._finish_feed(outcome, marks)
+            with self.wh.transaction():
+                self._register_stores(staged_sales, staged_inventory)
+                self.refresh_marts()
             self._record(run_id, "SUCCESS", utc_now())
         except Exception as err:
             self._record(run_id, "FAILED", utc_now(), f"{type(err).__name__}: {err}"[:4000])

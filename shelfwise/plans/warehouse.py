@@ -18,8 +18,9 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +44,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._parts: dict[str, dict[str, str]] | None = None
         self._schemas: dict[str, T.StructType] = {}
+        self._pending: list[tuple[str, dict[str, str], list[str]]] | None = None
 
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -78,18 +80,45 @@ class Warehouse:
         return self._parts
 
     def _commit(self, table: str, sets: dict[str, str], drops: Iterable[str] = ()) -> None:
-        version = time.time_ns()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(table, p, None, version, "drop", now) for p in drops if p not in sets] \
-            + [(table, p, path, version, "set", now) for p, path in sets.items()]
-        if not rows:
-            return
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        drops = [p for p in drops if p not in sets]
+        if self._pending is not None:
+            self._pending.append((table, dict(sets), drops))
+        else:
+            self._write_log([(table, dict(sets), drops)])
         parts = self._load_log().setdefault(table, {})
         for p in drops:
             parts.pop(p, None)
         parts.update(sets)
 
+    def _write_log(self, changes: list[tuple[str, dict[str, str], list[str]]]) -> None:
+        version = time.time_ns()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = []
+        for table, sets, drops in changes:
+            rows += [(table, p, None, version, "drop", now) for p in drops]
+            rows += [(table, p, path, version, "set", now) for p, path in sets.items()]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+
+    @contextmanager
+    def transaction(self):
+        """Group writes into one commit: readers (and later runs) see all of
+        them or none.  Inside the block the pending versions are already read
+        back; if the block fails nothing is committed."""
+        if self._pending is not None:
+            yield self
+            return
+        saved = {t: dict(p) for t, p in self._load_log().items()}
+        self._pending = []
+        try:
+            yield self
+            changes, self._pending = self._pending, None
+            self._write_log(changes)
+        except BaseException:
+            self._pending = None
+            self._parts = saved
+            raise
+
     def _new_folder(self, table: str) -> str:
         return f"{self.root}/{table}/v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
@@ -173,12 +202,10 @@ class Warehouse:
         # The partition value stays in the files as a data column, so any part
         # can be read on its own; the folder names carry it too.  Each task
         # writes its own rows into the part folders, so a large month is
-        # written by many tasks, not gathered into one.
-        df.withColumn("_part", F.col(partition_by).cast("string")).write.partitionBy("_part").parquet(folder)
-        try:
-            listed = self.spark.read.parquet(folder).select("_part").distinct().collect()
-        except Exception as err:  # nothing was written for an empty frame
-            if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-                raise
-            listed = []
-        return {str(r[0]): f"{folder}/_part={r[0]}" for r in listed if r[0] is not None}
+        # written by many tasks, not gathered into one.  The written values
+        # (one per month or date) are observed during the write.
+        obs = Observation(f"parts_{time.time_ns()}")
+        keyed = df.withColumn("_part", F.col(partition_by).cast("string"))
+        keyed.observe(obs, F.collect_set("_part").alias("parts")).write.partitionBy("_part").parquet(folder)
+        values = obs.get.get("parts") or []
+        return {str(v): f"{folder}/_part={v}" for v in values if v is not None}
