@@ -309,6 +309,262 @@ SELECT store_id, product_id, store_name, product_name, category, quantity_on_han
        CAST(rank() OVER (PARTITION BY category ORDER BY quantity_on_hand DESC) AS INTEGER) AS category_stock_rank
 FROM j"""
 
+
+CRM_FIELDS = ("id", "first_name", "last_name", "email", "phone", "city", "loyalty_tier", "created_at", "updated_at")
+
+
+def _customers_tagged(batch_expr: str) -> str:
+    """CRM rows tagged per batch (``batch_expr`` names each row's batch)."""
+    first, last = D.title(D.strip("first_name")), D.title(D.strip("last_name"))
+    email = f"lower({D.strip('email')})"
+    phone = D.strip("phone")
+    return f"""
+crm AS (SELECT {", ".join(CRM_FIELDS[:7])}, CAST(created_at AS TIMESTAMP) AS created_at,
+               CAST(updated_at AS TIMESTAMP) AS updated_at FROM crm_customers),
+cust_batched AS (
+  SELECT *, {batch_expr} AS batch, {D.strip("id")} AS sid,
+         (id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL AND updated_at IS NOT NULL) AS has_req
+  FROM crm),
+cust_ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY batch, has_req, CASE WHEN has_req THEN sid END
+      ORDER BY updated_at DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in CRM_FIELDS if c != "updated_at")})
+      AS rk
+  FROM cust_batched WHERE batch IS NOT NULL),
+cust_tagged AS (
+  SELECT batch, sid AS id, {first} AS first_name, {last} AS last_name, {first} || ' ' || {last} AS full_name,
+         CASE WHEN contains({email}, '@') AND contains({email}, '.') THEN {email} END AS email,
+         CASE WHEN {phone} IN ('', 'nan', 'None') THEN NULL ELSE {phone} END AS phone,
+         coalesce({D.title(D.strip("city"))}, 'Unknown') AS city,
+         coalesce({D.title(D.strip("loyalty_tier"))}, 'Standard') AS loyalty_tier,
+         coalesce(created_at, updated_at) AS created_at, updated_at,
+         CASE WHEN NOT has_req THEN 'missing_required' WHEN rk <> 1 THEN 'superseded' END AS reason
+  FROM cust_ranked)"""
+
+
+_CUSTOMERS_MARK = "(SELECT max(last_extracted_at) FROM feed_checkpoints WHERE source_name = 'customers_postgres')"
+
+CUSTOMER_DIM_CTE = _customers_tagged(
+    f"CASE WHEN {_CUSTOMERS_MARK} IS NULL AND updated_at IS NOT NULL THEN 'B' "
+    f"WHEN updated_at <= {_CUSTOMERS_MARK} THEN 'A' WHEN updated_at > {_CUSTOMERS_MARK} THEN 'B' END") + """,
+cust_valid AS (SELECT * FROM cust_tagged WHERE reason IS NULL),
+dim_customers AS (
+  SELECT b.id AS customer_id, b.full_name, b.email, b.phone, b.city, b.loyalty_tier,
+         coalesce(a.created_at, b.created_at) AS created_at, b.updated_at
+  FROM (SELECT * FROM cust_valid WHERE batch = 'B') b
+  LEFT JOIN (SELECT * FROM cust_valid WHERE batch = 'A') a ON a.id = b.id
+  UNION ALL
+  SELECT id, full_name, email, phone, city, loyalty_tier, created_at, updated_at FROM cust_valid
+  WHERE batch = 'A' AND id NOT IN (SELECT id FROM cust_valid WHERE batch = 'B'))"""
+
+CLEAN_CUSTOMERS_SQL = f"""WITH {_customers_tagged("'all'")}
+SELECT id, first_name, last_name, full_name, email, phone, city, loyalty_tier, created_at, updated_at
+FROM cust_tagged WHERE reason IS NULL"""
+
+UPSERT_CUSTOMERS_SQL = f"WITH {CUSTOMER_DIM_CTE} SELECT * FROM dim_customers"
+
+SCAN_CRM_CUSTOMERS_SQL = f"""SELECT {", ".join(CRM_FIELDS[:7])}, CAST(created_at AS TIMESTAMP) AS created_at,
+       CAST(updated_at AS TIMESTAMP) AS updated_at
+FROM crm_customers
+WHERE {_CUSTOMERS_MARK} IS NULL OR updated_at > {_CUSTOMERS_MARK}"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = f"""WITH {_customers_tagged("'all'")},
+e AS (SELECT DISTINCT email, id FROM cust_tagged WHERE reason IS NULL AND email IS NOT NULL)
+SELECT email, CAST(count(*) AS BIGINT) AS customers, list_sort(list(id)) AS customer_ids
+FROM e GROUP BY email HAVING count(*) >= 2"""
+
+QUALITY_METRICS_SQL = f"""WITH {SALES_TAGGED_CTE}, {PRODUCTS_ONE_BATCH_CTE}, {_customers_tagged("'all'")},
+{STOCK_TAGGED_CTE}
+SELECT 'sales_csv' AS feed, count(*) AS input_count, count_if(reason IS NULL) AS valid_count,
+       count_if(reason = 'superseded') AS duplicate_count,
+       count_if(reason IS NOT NULL AND reason <> 'superseded') AS dropped_count,
+       CAST(coalesce(sum(CASE WHEN reason IS NULL THEN total_amount END), 0) AS DECIMAL(18,2)) AS total_sales_volume,
+       CAST(coalesce(sum(CASE WHEN reason IS NULL THEN quantity END), 0) AS BIGINT) AS total_items_sold,
+       CAST(NULL AS BIGINT) AS active_products_count, CAST(NULL AS BIGINT) AS valid_emails_count,
+       CAST(NULL AS BIGINT) AS total_stock_units
+FROM sales_tagged
+UNION ALL
+SELECT 'products_json', count(*), count_if(reason IS NULL), count_if(reason = 'superseded'),
+       count_if(reason IS NOT NULL AND reason <> 'superseded'), NULL, NULL,
+       count_if(reason IS NULL AND is_active), NULL, NULL
+FROM product_tagged
+UNION ALL
+SELECT 'customers_postgres', count(*), count_if(reason IS NULL), count_if(reason = 'superseded'),
+       count_if(reason IS NOT NULL AND reason <> 'superseded'), NULL, NULL, NULL,
+       count_if(reason IS NULL AND email IS NOT NULL), NULL
+FROM cust_tagged
+UNION ALL
+SELECT 'inventory_api', count(*), count_if(reason IS NULL), count_if(reason = 'superseded'),
+       count_if(reason IS NOT NULL AND reason <> 'superseded'), NULL, NULL, NULL, NULL,
+       CAST(coalesce(sum(CASE WHEN reason IS NULL THEN quantity_on_hand END), 0) AS BIGINT)
+FROM stock_tagged"""
+
+PAYMENT_MIX_DAILY_SQL = f"""WITH {SALES_FACT_CTE},
+b AS ({_BASKETS.format(by="sale_date, payment_method")}),
+p AS (SELECT sale_date, payment_method, count(*) AS orders, sum(a) AS revenue FROM b GROUP BY ALL),
+d AS (SELECT sale_date, sum(revenue) AS day_total FROM p GROUP BY 1)
+SELECT p.sale_date, payment_method, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       {D.pct("revenue", "day_total")} AS share_pct
+FROM p JOIN d ON p.sale_date = d.sale_date"""
+
+MONTHLY_SALES_SUMMARY_SQL = f"""WITH {SALES_FACT_CTE},
+f AS (SELECT *, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month FROM fct_sales),
+b AS (SELECT sale_month, sale_id, sum(total_amount) AS a, sum(quantity) AS q FROM f GROUP BY ALL),
+m AS (SELECT sale_month, sum(a) AS revenue, count(*) AS orders, sum(q) AS items FROM b GROUP BY 1),
+c AS (SELECT sale_month, count(DISTINCT customer_id) AS customers FROM f WHERE customer_id IS NOT NULL GROUP BY 1),
+w AS (SELECT m.*, coalesce(c.customers, 0) AS customers, lag(revenue) OVER (ORDER BY m.sale_month) AS prev
+      FROM m LEFT JOIN c ON m.sale_month = c.sale_month)
+SELECT sale_month, CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(orders AS BIGINT) AS orders,
+       CAST(items AS BIGINT) AS items, CAST(customers AS BIGINT) AS customers,
+       {D.div_round("revenue", "orders")} AS avg_order_value,
+       CASE WHEN prev > 0 THEN {D.div_round("(revenue - prev) * 100", "prev")} ELSE CAST(0 AS DECIMAL(18,2)) END
+         AS mom_growth_pct
+FROM w"""
+
+REVENUE_ROLLUP_SQL = f"""WITH {SALES_FACT_CTE},
+f AS (SELECT CAST(date_trunc('month', s.sale_date) AS DATE) AS sale_month, s.store_id,
+             coalesce(p.category, 'General') AS category, s.total_amount, s.profit_amount, s.quantity
+      FROM fct_sales s LEFT JOIN dim_products p ON s.product_id = p.product_id)
+SELECT CAST(3 - bit_count(grouping(sale_month, store_id, category)) AS INTEGER) AS level, sale_month, store_id,
+       category, CAST(sum(total_amount) AS DECIMAL(18,2)) AS revenue, CAST(sum(profit_amount) AS DECIMAL(18,2)) AS profit,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM f GROUP BY ROLLUP (sale_month, store_id, category)"""
+
+CATEGORY_DAILY_TREND_SQL = f"""WITH {SALES_FACT_CTE},
+d AS (SELECT coalesce(p.category, 'General') AS category, s.sale_date, sum(s.total_amount) AS revenue
+      FROM fct_sales s LEFT JOIN dim_products p ON s.product_id = p.product_id GROUP BY ALL),
+w AS (SELECT *, sum(revenue) OVER r AS s7, count(*) OVER r AS n7 FROM d
+      WINDOW r AS (PARTITION BY category ORDER BY sale_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW))
+SELECT category, sale_date, CAST(revenue AS DECIMAL(18,2)) AS revenue, {D.div_round("s7", "7")} AS avg_7d,
+       CAST(n7 AS INTEGER) AS days_with_sales_7d
+FROM w"""
+
+TOP_PRODUCTS_PER_STORE_SQL = f"""WITH {SALES_FACT_CTE},
+t AS (SELECT store_id, product_id, sum(quantity) AS units, sum(total_amount) AS revenue FROM fct_sales GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY units DESC, revenue DESC, product_id) AS rank FROM t)
+SELECT store_id, CAST(rank AS INTEGER) AS rank, product_id, CAST(units AS BIGINT) AS units,
+       CAST(revenue AS DECIMAL(18,2)) AS revenue
+FROM r WHERE rank <= 3"""
+
+DISCOUNT_EFFECT_SQL = f"""WITH {SALES_FACT_CTE},
+t AS (SELECT discount, count(*) AS lines, sum(quantity) AS units, sum(total_amount) AS revenue,
+             sum(profit_amount) AS profit FROM fct_sales GROUP BY 1)
+SELECT discount, CAST(lines AS BIGINT) AS lines, CAST(units AS BIGINT) AS units,
+       CAST(revenue AS DECIMAL(18,2)) AS revenue, CAST(profit AS DECIMAL(18,2)) AS profit,
+       CASE WHEN revenue > 0 THEN {D.div_round("profit * 100", "revenue")} END AS margin_pct
+FROM t"""
+
+LOSS_MAKING_PRODUCTS_SQL = f"""WITH {SALES_FACT_CTE},
+t AS (SELECT product_id, count(*) AS lines, count_if(coalesce(profit_amount < 0, false)) AS loss_lines,
+             sum(CASE WHEN profit_amount < 0 THEN profit_amount END) AS loss_amount FROM fct_sales GROUP BY 1)
+SELECT product_id, CAST(lines AS BIGINT) AS lines, CAST(loss_lines AS BIGINT) AS loss_lines,
+       CAST(loss_amount AS DECIMAL(18,2)) AS loss_amount, {D.pct("loss_lines", "lines")} AS loss_line_pct,
+       product_id NOT IN (SELECT product_id FROM dim_products) AS unknown_product
+FROM t WHERE loss_lines > 0"""
+
+STORE_MISSING_DAYS_SQL = f"""WITH {SALES_FACT_CTE},
+d AS (SELECT DISTINCT store_id, sale_date FROM fct_sales),
+g AS (SELECT store_id, sale_date, lead(sale_date) OVER (PARTITION BY store_id ORDER BY sale_date) AS nxt FROM d)
+SELECT store_id, CAST(unnest(generate_series(sale_date + 1, nxt - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date,
+       CAST(nxt - sale_date - 1 AS INTEGER) AS gap_length
+FROM g WHERE nxt - sale_date > 1"""
+
+BASKET_SIZE_HISTOGRAM_SQL = f"""WITH {SALES_FACT_CTE},
+b AS ({_BASKETS.format(by="store_id, sale_date")}),
+h AS (SELECT store_id, a, CAST(a - (((a % 50.00) + 50.00) % 50.00) AS DECIMAL(14,2)) AS bucket_start FROM b)
+SELECT store_id, bucket_start, CAST(count(*) AS BIGINT) AS baskets, CAST(sum(a) AS DECIMAL(18,2)) AS amount
+FROM h GROUP BY ALL"""
+
+CUSTOMER_RFM_SQL = f"""WITH {SALES_FACT_CTE},
+b AS (SELECT customer_id, sale_date, sale_id, sum(total_amount) AS a FROM fct_sales
+      WHERE customer_id IS NOT NULL GROUP BY ALL)
+SELECT customer_id, min(sale_date) AS first_sale_date, max(sale_date) AS last_sale_date,
+       CAST(date_diff('day', max(sale_date), DATE '2026-07-01') AS INTEGER) AS recency_days,
+       CAST(count(*) AS BIGINT) AS frequency, CAST(sum(a) AS DECIMAL(18,2)) AS monetary
+FROM b GROUP BY customer_id"""
+
+LOYALTY_TIER_SALES_SQL = f"""WITH {SALES_FACT_CTE}, {CUSTOMER_DIM_CTE},
+b AS (SELECT customer_id, sale_id, sum(total_amount) AS a FROM fct_sales GROUP BY ALL),
+j AS (SELECT b.*, c.loyalty_tier, c.city FROM b LEFT JOIN dim_customers c ON b.customer_id = c.customer_id)
+SELECT loyalty_tier, city, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(a) AS DECIMAL(18,2)) AS revenue,
+       {D.div_round("sum(a)", "count(*)")} AS avg_order_value
+FROM j GROUP BY ALL"""
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""WITH {SALES_FACT_CTE},
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS m FROM fct_sales
+      WHERE customer_id IS NOT NULL),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM m GROUP BY 1),
+j AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.m) AS INTEGER) AS month_offset
+      FROM m JOIN c ON m.customer_id = c.customer_id),
+a AS (SELECT cohort_month, month_offset, count(*) AS active FROM j GROUP BY ALL),
+z AS (SELECT cohort_month, count(*) AS size FROM c GROUP BY 1)
+SELECT a.cohort_month, month_offset, CAST(size AS BIGINT) AS cohort_size, CAST(active AS BIGINT) AS active_customers,
+       CAST({D.pct("active", "size")} AS DECIMAL(5,2)) AS retention_pct
+FROM a JOIN z ON a.cohort_month = z.cohort_month"""
+
+ROLLING_SALES_VELOCITY_SQL = f"""WITH {SALES_FACT_CTE},
+d AS (SELECT store_id, product_id, sale_date, sum(quantity) AS units FROM fct_sales GROUP BY ALL),
+w AS (SELECT *, sum(units) OVER (PARTITION BY store_id, product_id ORDER BY sale_date
+                                 RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS u30 FROM d)
+SELECT store_id, product_id, sale_date, CAST(units AS BIGINT) AS units, CAST(u30 AS BIGINT) AS units_30d,
+       {D.div_round("u30", "30")} AS velocity
+FROM w"""
+
+STOCK_LEVEL_CHANGES_SQL = f"""WITH {STOCK_TAGGED_CTE},
+w AS (SELECT *, lag(snapshot_date) OVER p AS prev_snapshot_date, lag(quantity_on_hand) OVER p AS prev_quantity
+      FROM snapshots WINDOW p AS (PARTITION BY store_id, product_id ORDER BY snapshot_date))
+SELECT store_id, product_id, snapshot_date, quantity_on_hand, prev_snapshot_date, prev_quantity,
+       CAST(quantity_on_hand - prev_quantity AS INTEGER) AS change,
+       CASE WHEN prev_snapshot_date IS NULL THEN NULL
+            ELSE coalesce(last_restock_date > prev_snapshot_date, false) END AS restocked
+FROM w"""
+
+STOCKOUT_HISTORY_SQL = f"""WITH {STOCK_TAGGED_CTE},
+s AS (SELECT *, quantity_on_hand = 0 AS is_out,
+             row_number() OVER (PARTITION BY store_id, product_id ORDER BY snapshot_date) AS i FROM snapshots),
+o AS (SELECT store_id, product_id,
+             i - row_number() OVER (PARTITION BY store_id, product_id ORDER BY snapshot_date) AS run
+      FROM s WHERE is_out),
+r AS (SELECT store_id, product_id, max(n) AS longest FROM
+        (SELECT store_id, product_id, run, count(*) AS n FROM o GROUP BY ALL) GROUP BY ALL)
+SELECT s.store_id, s.product_id, CAST(count(*) AS BIGINT) AS snapshots, CAST(count_if(coalesce(is_out, false)) AS BIGINT) AS out_snapshots,
+       min(CASE WHEN is_out THEN snapshot_date END) AS first_out_date,
+       max(CASE WHEN is_out THEN snapshot_date END) AS last_out_date,
+       CAST(coalesce(max(r.longest), 0) AS INTEGER) AS longest_out_run
+FROM s LEFT JOIN r ON s.store_id = r.store_id AND s.product_id = r.product_id
+GROUP BY s.store_id, s.product_id"""
+
+DUPLICATE_SALES_REPORT_SQL = f"""WITH {SALES_TAGGED_CTE.split("sales_parsed AS")[0].rstrip().rstrip(",")},
+d AS (SELECT {D.strip("sale_id")} AS sid, ({", ".join(SALES_FIELDS)}) AS v, file_name,
+             {D.iso_ts("updated_at")} AS ts
+      FROM sales_lines WHERE sale_id IS NOT NULL)
+SELECT sid AS sale_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT v) AS BIGINT) AS versions,
+       CAST(count(DISTINCT file_name) AS BIGINT) AS files, min(ts) AS first_updated_at, max(ts) AS last_updated_at
+FROM d GROUP BY sid HAVING count(*) > 1"""
+
+LATE_ROWS_REPORT_SQL = f"""WITH {SALES_TAGGED_CTE.split("sales_parsed AS")[0].rstrip().rstrip(",")},
+t AS (SELECT file_name, CAST(landed_at AS TIMESTAMP) AS landed_at, {D.iso_ts("updated_at")} AS ts FROM sales_lines),
+p AS (SELECT landed_at, max(ts) AS mx FROM t GROUP BY 1),
+m AS (SELECT landed_at, max(mx) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+      FROM p)
+SELECT file_name, min(t.landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count_if(coalesce(ts <= mark, false)) AS BIGINT) AS late_rows, min(CASE WHEN ts <= mark THEN ts END) AS oldest_late_at
+FROM t JOIN m ON t.landed_at = m.landed_at GROUP BY file_name"""
+
+RUN_HISTORY_SQL = """SELECT run_id, run_type, status, started_at, finished_at, duration_seconds, rows_extracted,
+       rows_loaded, error_message
+FROM run_log ORDER BY started_at DESC, run_id DESC LIMIT 20"""
+
+RUN_RELIABILITY_SQL = """SELECT CAST(date_trunc('week', started_at) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count_if(status = 'SUCCESS') AS BIGINT) AS succeeded, CAST(count_if(status = 'FAILED') AS BIGINT) AS failed,
+       CAST(count_if(status = 'RUNNING' OR finished_at IS NULL) AS BIGINT) AS unfinished,
+       CAST(count_if(run_type = 'FULL') AS BIGINT) AS full_runs,
+       CAST(quantile_disc(duration_seconds, 0.5) AS DECIMAL(8,2)) AS median_duration_seconds,
+       CAST(max(duration_seconds) AS DECIMAL(8,2)) AS max_duration_seconds,
+       CAST(coalesce(sum(CASE WHEN status = 'SUCCESS' THEN rows_loaded END), 0) AS BIGINT) AS rows_loaded
+FROM run_log GROUP BY 1"""
+
 ORACLES = {
     "scan_sales_files": SCAN_SALES_FILES_SQL,
     "scan_product_docs": SCAN_PRODUCT_DOCS_SQL,
@@ -326,4 +582,28 @@ ORACLES = {
     "mart_average_check": MART_AVERAGE_CHECK_SQL,
     "mart_top_products": MART_TOP_PRODUCTS_SQL,
     "mart_inventory_balance": MART_INVENTORY_BALANCE_SQL,
+    "clean_customers": CLEAN_CUSTOMERS_SQL,
+    "upsert_customers": UPSERT_CUSTOMERS_SQL,
+    "scan_crm_customers": SCAN_CRM_CUSTOMERS_SQL,
+    "duplicate_customer_emails": DUPLICATE_CUSTOMER_EMAILS_SQL,
+    "quality_metrics": QUALITY_METRICS_SQL,
+    "payment_mix_daily": PAYMENT_MIX_DAILY_SQL,
+    "monthly_sales_summary": MONTHLY_SALES_SUMMARY_SQL,
+    "revenue_rollup": REVENUE_ROLLUP_SQL,
+    "category_daily_trend": CATEGORY_DAILY_TREND_SQL,
+    "top_products_per_store": TOP_PRODUCTS_PER_STORE_SQL,
+    "discount_effect": DISCOUNT_EFFECT_SQL,
+    "loss_making_products": LOSS_MAKING_PRODUCTS_SQL,
+    "store_missing_days": STORE_MISSING_DAYS_SQL,
+    "basket_size_histogram": BASKET_SIZE_HISTOGRAM_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
+    "loyalty_tier_sales": LOYALTY_TIER_SALES_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "rolling_sales_velocity": ROLLING_SALES_VELOCITY_SQL,
+    "stock_level_changes": STOCK_LEVEL_CHANGES_SQL,
+    "stockout_history": STOCKOUT_HISTORY_SQL,
+    "duplicate_sales_report": DUPLICATE_SALES_REPORT_SQL,
+    "late_rows_report": LATE_ROWS_REPORT_SQL,
+    "run_history": RUN_HISTORY_SQL,
+    "run_reliability": RUN_RELIABILITY_SQL,
 }
