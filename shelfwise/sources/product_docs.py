@@ -53,7 +53,7 @@ def read_product_json_files(spark: SparkSession, path: str) -> DataFrame:
     file's modification time.  A multi-line JSON file cannot be split, so the
     read scales with the number of files.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
         F.col("_metadata.file_path").alias("file_name"),

@@ -56,22 +56,39 @@ def scan_sales_files(raw: DataFrame) -> DataFrame:
     return sales_lines(raw, keep_landing=False)
 
 
+# Widest CSV line the reader takes apart; later fields are ignored.
+MAX_CSV_FIELDS = 64
+
+
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read till CSV files under ``path`` (header line, any column order).
+    """Read till CSV files under ``path``, binding every field by its header name.
 
-    Every field is read as text and bound by its header name; the landing file
-    and its modification time become ``file_name`` and ``landed_at``.  A missing
-    landing folder is an empty batch, not an error.
+    Spark's CSV reader applies the first file's header to all files, so files
+    whose columns come in another order would bind by position.  Instead the
+    lines are read positionally, each file's header is taken from its first
+    line (a table with one row per file), and every named field is picked from
+    its position in that file's header.  The landing file and its modification
+    time become ``file_name`` and ``landed_at``.  A missing landing folder is an
+    empty batch, not an error.
     """
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_FIELDS)])
     try:
-        df = (spark.read.option("header", True).option("escape", '"')
-              .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+        raw = (spark.read.schema(schema).option("header", False).option("escape", '"')
+               .option("mode", "PERMISSIVE").csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], RAW_SALES_SCHEMA)
         raise
-    df = df.withColumns({
-        "file_name": F.col("_metadata.file_path"),
-        "landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-    })
-    return sales_lines(df)
+    fields = "array(" + ", ".join(f"_c{i}" for i in range(MAX_CSV_FIELDS)) + ")"
+    lines = raw.selectExpr(f"{fields} AS _f", "_metadata.file_path AS _file",
+                           "_metadata.file_block_start AS _block",
+                           "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
+                           "monotonically_increasing_id() AS _row")
+    # The first line of a file's first block is its header.
+    headers = lines.where("_block = 0").groupBy("_file").agg(
+        F.min_by("_f", "_row").alias("_header"), F.min("_row").alias("_hrow"))
+    data = lines.join(headers, "_file").where("NOT (_block = 0 AND _row = _hrow)")
+    named = [f"CASE WHEN array_position(transform(_header, h -> trim(h)), '{c}') > 0 "
+             f"THEN element_at(_f, CAST(array_position(transform(_header, h -> trim(h)), '{c}') AS INT)) END AS {c}"
+             for c in SALES_FIELDS]
+    return sales_lines(data.selectExpr(*named, "_file AS file_name", "landed_at"))
