@@ -124,6 +124,7 @@ def stock_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 def orphan_facts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f, products, fact = _fact(spark, source_dir)
+    fact = pin(fact)
     return A.orphan_facts_report(fact, products, star.customer_dim(f), star.store_dim(f, sales=fact))
 
 

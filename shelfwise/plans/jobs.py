@@ -18,6 +18,7 @@ from shelfwise.operators import marts as M
 from shelfwise.operators.cleaning import clean_customers, clean_products
 from shelfwise.operators.loading import FACT_COLUMNS, PRODUCT_DIM_COLUMNS, STORE_DIM_COLUMNS
 from shelfwise.plans import star
+from shelfwise.session import pin
 from shelfwise.sources.checkpoints import checkpoint_values
 from shelfwise.sources.crm import changed_since
 from shelfwise.sources.product_docs import scan_product_docs
@@ -156,7 +157,8 @@ def mart_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feeds(spark, source_dir)
-    fact = star.sales_fact(f)
+    # The fact feeds both the mart and the store list, so it is written once.
+    fact = pin(star.sales_fact(f))
     return M.store_sales(fact, star.store_dim(f, sales=fact))
 
 
@@ -179,9 +181,9 @@ def mart_top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataF
 def mart_inventory_balance(spark: SparkSession, source_dir: str,
                            as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     f = feeds(spark, source_dir)
-    products = star.product_dim(f)
-    fact = star.sales_fact(f, products)
-    snapshots = star.snapshot_table(f)
+    products = pin(star.product_dim(f))
+    fact = pin(star.sales_fact(f, products))
+    snapshots = pin(star.snapshot_table(f))
     stores = star.store_dim(f, sales=fact, inventory=snapshots)
     return M.inventory_balance(snapshots, fact, stores, products, as_of)
 

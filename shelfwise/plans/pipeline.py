@@ -163,13 +163,23 @@ def _observed(result: CleanResult, name: str) -> tuple[DataFrame, Observation]:
 
 # --- the run ----------------------------------------------------------------
 
+class ConstraintViolation(RuntimeError):
+    """A core table would break a declared constraint; nothing was written."""
+
+
 class LoadRun:
-    """One FULL or INCREMENTAL run of the four feeds into ``warehouse``."""
+    """One FULL or INCREMENTAL run of the four feeds into ``warehouse``.
+
+    With ``enforce_constraints`` the run first builds the core rows it would
+    write and checks them against the declared constraints; any violation
+    aborts the run before staging or core is touched.
+    """
 
     def __init__(self, feeds: RawFeeds, warehouse: Warehouse, run_type: str = "FULL",
                  run_ts: dt.datetime | None = None, as_of: dt.date = M.DEFAULT_AS_OF,
-                 marks: dict[str, dt.datetime | None] | None = None):
+                 marks: dict[str, dt.datetime | None] | None = None, enforce_constraints: bool = False):
         self.feeds = feeds
+        self.enforce_constraints = enforce_constraints
         self.wh = warehouse
         self.spark: SparkSession = warehouse.spark
         self.run_type = "INCREMENTAL" if str(run_type).upper() == "INCREMENTAL" else "FULL"
@@ -349,6 +359,8 @@ class LoadRun:
             marks = self.stored_marks()
             use = marks if self.run_type == "INCREMENTAL" else {}
             extracted = extract_feeds(self.feeds, use)
+            if self.enforce_constraints:
+                self._check_before_writing(extracted)
             staged_sales = staged_inventory = None
             for feed in (PRODUCTS_FEED, CUSTOMERS_FEED, SALES_FEED, INVENTORY_FEED):
                 # Staging, the core merge and the feed's new mark commit together,
@@ -376,6 +388,18 @@ class LoadRun:
             raise
         return self.result()
 
+    def _check_before_writing(self, extracted: dict[str, DataFrame]) -> None:
+        from shelfwise.operators.quality import check_constraints
+        products = product_dimension(clean_products(extracted[PRODUCTS_FEED]).valid)
+        sales = cost_sales(clean_sales(extracted[SALES_FEED]).valid, products)
+        customers = customer_dimension(clean_customers(extracted[CUSTOMERS_FEED]).valid)
+        snapshots = snapshot_rows(clean_inventory(extracted[INVENTORY_FEED]).valid)
+        found = check_constraints({"dim_products": products, "fct_sales": sales, "dim_customers": customers,
+                                   "fct_inventory_snapshots": snapshots}).limit(20).collect()
+        if found:
+            listed = "; ".join(f"{r['table_name']} {r['row_key']} {r['column_name']} {r['rule']}" for r in found)
+            raise ConstraintViolation(f"load stopped before writing: {listed}")
+
     def result(self) -> DataFrame:
         rows = [(o.feed, o.rows_extracted, o.rows_valid, o.rows_duplicate, o.rows_dropped, o.rows_staged,
                  o.checkpoint_after) for o in self.outcomes]

@@ -121,3 +121,19 @@ def test_full_load_twice_and_empty_incremental(spark, small_dir, tmp_path):
     runs = current_runs(wh).collect()
     assert len(runs) == 3 and {r["status"] for r in runs} == {"SUCCESS"}
     assert wh.exists(RUNS)
+
+
+def test_constraint_violation_stops_the_load_before_writing(spark, small_dir, tmp_path):
+    import pytest as _pytest
+    from shelfwise.plans.pipeline import ConstraintViolation
+    feeds = RawFeeds.from_folder(spark, small_dir)
+    long_name = spark.createDataFrame(
+        [(1, "f.json", dt.datetime(2026, 1, 1),
+          '[{"product_id": "PX", "product_name": "' + "n" * 300 + '", "retail_price": 5, '
+          '"updated_at": "2026-01-01T00:00:00"}]')],
+        "doc_id long, file_name string, received_at timestamp_ntz, body string")
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    with _pytest.raises(ConstraintViolation):
+        LoadRun(feeds.replace(product_docs=long_name), wh, "FULL", enforce_constraints=True).run()
+    assert not wh.exists("core/dim_products") and not wh.exists("staging/stg_products")
+    assert [r["status"] for r in current_runs(wh).collect()] == ["FAILED"]
