@@ -137,3 +137,29 @@ def test_constraint_violation_stops_the_load_before_writing(spark, small_dir, tm
         LoadRun(feeds.replace(product_docs=long_name), wh, "FULL", enforce_constraints=True).run()
     assert not wh.exists("core/dim_products") and not wh.exists("staging/stg_products")
     assert [r["status"] for r in current_runs(wh).collect()] == ["FAILED"]
+
+
+def test_daily_runs_stream_matches_closed_form(spark, tmp_path):
+    days = [
+        ("d1.csv", dt.datetime(2026, 1, 2, 2), [_line("A", "1", "2026-01-01T10:00:00"),
+                                                 _line("B", "1", "2026-01-01T20:00:00")]),
+        ("d2.csv", dt.datetime(2026, 1, 3, 2), [_line("A", "2", "2026-01-02T10:00:00"),
+                                                 _line("C", "1", "2026-01-01T15:00:00")]),
+        ("d3.csv", dt.datetime(2026, 1, 4, 2), [_line("B", "3", "2026-01-03T01:00:00"),
+                                                 _line("B", "-1", "2026-01-03T02:00:00")]),
+        ("d4.csv", dt.datetime(2026, 1, 5, 2), [_line("D", "1", "2026-01-02T09:00:00"),
+                                                 _line("A", "9", "2026-01-01T09:00:00")]),
+    ]
+    landing = _landing(spark, str(tmp_path / "landing"), days)
+    products = spark.createDataFrame([], PRODUCTS)
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    streamed = S.daily_runs(spark, landing, products, wh, str(tmp_path / "ck"))
+    lines = None
+    for name, landed, rows in days:
+        part = sales_lines(sales_rows(spark, rows, file_name=name, landed_at=landed))
+        lines = part if lines is None else lines.unionByName(part)
+    closed = replay_daily_runs(lines, products)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, closed.collect()))
+    # C and D land at or before the checkpoint left by earlier runs, so the
+    # daily schedule never loads them; day 3's newer invalid B removes its valid one.
+    assert {r["sale_id"]: r["quantity"] for r in closed.collect()} == {"A": 2, "B": 1}
