@@ -68,6 +68,7 @@ DIM_CUSTOMERS = "core/dim_customers"
 DIM_STORES = "core/dim_stores"
 FCT_SALES = "core/fct_sales"
 FCT_SNAPSHOTS = "core/fct_inventory_snapshots"
+FCT_SALES_RANGES = "core/fct_sales_id_ranges"
 INVENTORY_BATCH = "staging/inventory_batch"
 STATE = "state/pipeline_state"
 RUNS = "state/pipeline_runs"
@@ -276,15 +277,14 @@ class LoadRun:
         were in (an update can move a sale to another month)."""
         if not self.wh.exists(FCT_SALES):
             self.wh.replace(FCT_SALES, costed.select(*FACT_COLUMNS, "sale_month"), partition_by="sale_month")
+            refresh_id_ranges(self.wh, FCT_SALES, None)
             return
-        fact = self.wh.read(FCT_SALES)
-        ids = costed.select("sale_id")
-        moved = fact.join(ids, "sale_id", "left_semi").select("sale_month")
-        months = [str(r[0]) for r in costed.select("sale_month").union(moved).distinct().collect()]
+        months = months_touched(self.wh, FCT_SALES, costed)
         current = self.wh.read(FCT_SALES, parts=months)
         merged = merge_sales(current.select(*FACT_COLUMNS, "sale_month"), costed.select(*FACT_COLUMNS, "sale_month"),
                              newer_or_equal=newer_or_equal)
         self.wh.replace_parts(FCT_SALES, merged, "sale_month", months)
+        refresh_id_ranges(self.wh, FCT_SALES, months)
 
     def _load_inventory(self, batch: DataFrame) -> None:
         last = batch.agg(F.max("fetch_date")).first()[0]
@@ -406,6 +406,43 @@ class LoadRun:
         return self.spark.createDataFrame(rows, FEED_RESULT_SCHEMA)
 
 
+# --- sale id ranges per month ------------------------------------------------
+
+def months_touched(wh: Warehouse, fact_table: str, incoming: DataFrame) -> list[str]:
+    """The months a merge of ``incoming`` rewrites: its own months and the
+    months where its sale ids are stored now.
+
+    Stored months are looked up only in the months whose sale id range (a
+    table with one row per month) can hold an incoming id, so a merge reads
+    the ``sale_id`` column of those months instead of the whole fact.
+    """
+    own = incoming.select("sale_month")
+    ids = incoming.select("sale_id").distinct()
+    ranges_table = f"{fact_table}_id_ranges"
+    if wh.exists(ranges_table):
+        ranges = wh.read(ranges_table)
+        # One row per month: small by construction, so it is broadcast.
+        cand = ids.join(F.broadcast(ranges), (F.col("sale_id") >= F.col("lo")) & (F.col("sale_id") <= F.col("hi"))) \
+            .select(F.col("sale_month").cast("string")).distinct().collect()
+        stored = wh.read(fact_table, parts=[r[0] for r in cand]) if cand else None
+    else:
+        stored = wh.read(fact_table)
+    if stored is not None:
+        own = own.union(stored.join(ids, "sale_id", "left_semi").select("sale_month"))
+    return [str(r[0]) for r in own.distinct().collect()]
+
+
+def refresh_id_ranges(wh: Warehouse, fact_table: str, months: list[str] | None) -> None:
+    """Recompute the smallest and largest sale id of the rewritten months."""
+    ranges_table = f"{fact_table}_id_ranges"
+    fact = wh.read(fact_table) if months is None else wh.read(fact_table, parts=months)
+    fresh = fact.groupBy("sale_month").agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi"))
+    if months is not None and wh.exists(ranges_table):
+        kept = wh.read(ranges_table).where(~F.col("sale_month").cast("string").isin(months))
+        fresh = kept.unionByName(fresh)
+    wh.replace(ranges_table, fresh)
+
+
 # --- marts over a warehouse -------------------------------------------------
 
 def core_tables(wh: Warehouse) -> dict[str, DataFrame]:
