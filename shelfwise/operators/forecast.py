@@ -36,11 +36,13 @@ def forecast_store_daily_revenue(fact: DataFrame, train_end: dt.date = TRAIN_END
     count as zero); medians minimise absolute error.  Only data up to
     ``train_end`` is read.
     """
-    hist = daily_store_revenue(fact, train_end).where(
-        f"sale_date > date_sub(DATE'{train_end.isoformat()}', {7 * weeks})")
+    history = daily_store_revenue(fact, train_end)
+    hist = history.where(f"sale_date > date_sub(DATE'{train_end.isoformat()}', {7 * weeks})")
     profile = hist.groupBy("store_id", F.dayofweek("sale_date").alias("_dow")).agg(
         F.median("revenue").alias("_median"))
-    stores = hist.select("store_id").distinct()
+    # Every store with sales up to the end of training gets a forecast (zero
+    # when it has no recent weeks).
+    stores = history.select("store_id").distinct()
     horizon = stores.selectExpr(
         "store_id", f"explode(sequence(DATE'{start.isoformat()}', DATE'{end.isoformat()}')) AS forecast_date")
     return horizon.join(profile, (horizon.store_id == profile.store_id)
