@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arith import div_round_sql, pct_sql
 from shelfwise.operators.ranking import group_rank
+from shelfwise.session import pin
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 VELOCITY_DAYS = 30
@@ -111,8 +112,10 @@ def product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         "CAST(total_revenue AS DECIMAL(14,2)) AS total_revenue",
         "CAST(total_cost AS DECIMAL(14,2)) AS total_cost",
         "CAST(total_profit AS DECIMAL(14,2)) AS total_profit")
+    # One row per product, read by the totals, the ranking and the output.
+    p = pin(p)
     cat = p.groupBy("category").agg(F.sum("total_revenue").alias("_cat_total"))
-    p = group_rank(p, ["category"], "total_revenue", "category_rank", dense=True).join(cat, "category")
+    p = group_rank(p, ["category"], "total_revenue", "category_rank", dense=True, pinned=True).join(cat, "category")
     margin = div_round_sql("total_profit * 100", "total_revenue", 2, 18)
     return p.selectExpr(
         "product_id", "product_name", "category", "brand", "units_sold", "total_revenue",

@@ -83,7 +83,7 @@ def global_prefix_sum(df: DataFrame, order: list[Column], value: str, name: str,
 
 
 def group_rank(df: DataFrame, group: list[str], value: str, name: str, dense: bool,
-               descending: bool = True) -> DataFrame:
+               descending: bool = True, pinned: bool = False) -> DataFrame:
     """``rank`` (with gaps) or ``dense_rank`` of ``value`` within ``group``.
 
     The ranked table has one row per group and distinct value: dense ranks are
@@ -93,6 +93,13 @@ def group_rank(df: DataFrame, group: list[str], value: str, name: str, dense: bo
     """
     v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     keys = group + [value]
+    # The ranked rows are read several times (sampling for the range split,
+    # the pinned layout, the join back), so they are materialised once rather
+    # than recomputed from the fact each time.  They are already reduced (one
+    # row per product or stock pair), so this is a small write.  Callers that
+    # already pinned them say so with ``pinned``.
+    if not pinned:
+        df = pin(df)
     if dense:
         distinct = df.select(*keys).distinct()
         ranked = group_positions(distinct, group, [v], name)
