@@ -275,3 +275,8 @@ def replay_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     from shelfwise.operators.replay import replay_daily_runs as replay
     f = feeds(spark, source_dir)
     return replay(star.sales_lines_of(f), star.product_dim(f))
+
+
+def quarantine_product_docs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog documents that are not valid JSON, with their id and file."""
+    return scan_product_docs(feeds(spark, source_dir).product_docs).quarantine

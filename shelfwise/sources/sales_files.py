@@ -74,6 +74,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_FIELDS)])
     try:
         raw = (spark.read.schema(schema).option("header", False).option("escape", '"')
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("mode", "PERMISSIVE").csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
