@@ -70,3 +70,15 @@ def parse_decimal(name: str, precision: int = 38, scale: int = 10) -> Column:
 
 def parse_flag(name: str) -> Column:
     return F.expr(flag_sql(name))
+
+
+def ts_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (or None).
+
+    Built from text, so it means the same wall-clock time whatever the
+    session's and the Python process's time zones are; a ``datetime`` handed
+    to ``lit`` would become an instant in the local zone instead.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arith import div_round_sql
+from shelfwise.functions.parse import ts_literal
 from shelfwise.operators.ranking import global_positions
 
 CUSTOMER_DIM_COLUMNS = ["customer_id", "full_name", "email", "phone", "city", "loyalty_tier",
@@ -46,7 +47,7 @@ def split_at_checkpoint(df: DataFrame, ts: Column | str, checkpoint: dt.datetime
     t = F.col(ts) if isinstance(ts, str) else ts
     if checkpoint is None:
         return df.where(F.lit(False)), df.where(t.isNotNull())
-    mark = F.lit(checkpoint).cast("timestamp_ntz")
+    mark = ts_literal(checkpoint)
     return df.where(t <= mark), df.where(t > mark)
 
 

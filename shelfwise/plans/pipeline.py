@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.functions.parse import iso_timestamp_sql
+from shelfwise.functions.parse import iso_timestamp_sql, ts_literal
 from shelfwise.operators import marts as M
 from shelfwise.operators.cleaning import (
     SUPERSEDED,
@@ -221,7 +221,7 @@ class LoadRun:
         if feed == CUSTOMERS_FEED:
             valid = valid.drop("full_name")
         target = INVENTORY_BATCH if feed == INVENTORY_FEED else STAGING[feed]
-        rows = valid.withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz"))
+        rows = valid.withColumn("loaded_at", ts_literal(self.run_ts))
         written = self.wh.write_only(target, rows)
         m = obs.get
         valid_n = int(m.get("valid", 0) or 0)
@@ -289,7 +289,7 @@ class LoadRun:
     def _load_inventory(self, batch: DataFrame) -> None:
         last = batch.agg(F.max("fetch_date")).first()[0]
         self.wh.replace(STAGING[INVENTORY_FEED], batch.where(F.col("fetch_date") == F.lit(last))
-                        .withColumn("loaded_at", F.lit(self.run_ts).cast("timestamp_ntz")))
+                        .withColumn("loaded_at", ts_literal(self.run_ts)))
         self.append_snapshot_batch(snapshot_rows(batch))
 
     def append_snapshot_batch(self, rows: DataFrame) -> None:
@@ -486,7 +486,7 @@ def refresh_marts(wh: Warehouse, run_ts: dt.datetime | None = None, as_of: dt.da
     for name in names:
         if name == "dm_inventory_balance" and tables["snapshots"] is None:
             continue
-        mart = build_mart(name, tables, as_of).withColumn("refreshed_at", F.lit(run_ts).cast("timestamp_ntz"))
+        mart = build_mart(name, tables, as_of).withColumn("refreshed_at", ts_literal(run_ts))
         obs = Observation(f"{name}_{time.time_ns()}")
         wh.replace(f"marts/{name}", mart.observe(obs, F.count(F.lit(1)).alias("rows")))
         counts[name] = int(obs.get.get("rows", 0))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.parse import ts_literal
+
 CRM_FIELDS = ("id", "first_name", "last_name", "email", "phone", "city", "loyalty_tier",
               "created_at", "updated_at")
 
@@ -23,7 +25,7 @@ def changed_since(table: DataFrame, checkpoint: dt.datetime | None) -> DataFrame
     cols[-1] = F.col("updated_at").cast("timestamp_ntz").alias("updated_at")
     if checkpoint is None:
         return table.select(*cols)
-    return table.where(F.col("updated_at") > F.lit(checkpoint)).select(*cols)
+    return table.where(F.col("updated_at").cast("timestamp_ntz") > ts_literal(checkpoint)).select(*cols)
 
 
 def read_crm_jdbc(spark: SparkSession, url: str, table: str, checkpoint: dt.datetime | None,
