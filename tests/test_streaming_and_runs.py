@@ -188,3 +188,26 @@ def test_moved_sale_leaves_its_old_month(spark, tmp_path):
     assert stored == {"S1": dt.date(2026, 2, 3), "S2": dt.date(2026, 1, 6), "S9": dt.date(2026, 2, 1)}
     ranges = {str(r["sale_month"]): (r["lo"], r["hi"]) for r in wh.read(FCT_SALES + "_id_ranges").collect()}
     assert ranges == {"2026-01-01": ("S2", "S2"), "2026-02-01": ("S1", "S9")}
+
+
+def test_incremental_after_reset_extracts_like_full_and_read_mart_is_ordered(spark, small_dir, tmp_path):
+    import pytest as _pytest
+    from shelfwise.plans.pipeline import STATE, read_mart
+    from shelfwise.sources.checkpoints import cleared_checkpoints
+    feeds = RawFeeds.from_folder(spark, small_dir)
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    full = {r["feed"]: r["rows_extracted"] for r in LoadRun(feeds, wh, "FULL").run().collect()}
+    cleared = cleared_checkpoints(wh.read(STATE)).selectExpr(
+        "source_name", "last_extracted_at", "CAST(NULL AS STRING) AS last_extracted_id",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at")
+    wh.replace(STATE, cleared)
+    again = {r["feed"]: r["rows_extracted"] for r in LoadRun(feeds, wh, "INCREMENTAL").run().collect()}
+    assert again == full
+    first = read_mart(wh, "dm_daily_sales", 5).collect()
+    dates = [r["sale_date"] for r in first]
+    assert len(first) == 5 and dates == sorted(dates)
+    assert dates[0] == wh.read("marts/dm_daily_sales").agg(F.min("sale_date")).first()[0]
+    with _pytest.raises(ValueError):
+        read_mart(wh, "dm_daily_sales", 501)
+    with _pytest.raises(KeyError):
+        read_mart(wh, "dm_unknown", 10)
