@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.common import table
 from shelfwise.llm.exact_dedup import exact_groups
+from shelfwise.llm.near_dedup import near_groups
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of equal texts and whether it stays."""
     return exact_groups(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its component of texts that share 85 % of their three-word shingles."""
+    return near_groups(table(spark, folder, "documents"), shingle=3, percent=85).drop("words_key")
