@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.common import table
 from shelfwise.llm.exact_dedup import exact_groups
 from shelfwise.llm.near_dedup import near_groups
+from shelfwise.llm.trie_bpe import encoded_documents
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +20,15 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of texts that share 85 % of their three-word shingles."""
     return near_groups(table(spark, folder, "documents"), shingle=3, percent=85).drop("words_key")
+
+
+def byte_vocabulary(tokenizer_dir: str | None = None) -> str:
+    """The byte-level vocabulary in the folder of tokenizers (default: ``TOKENIZER_DIR``)."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text they decode to."""
+    return encoded_documents(table(spark, folder, "documents"), byte_vocabulary(tokenizer_dir))
