@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm.common import table
 from shelfwise.llm.exact_dedup import exact_groups
 from shelfwise.llm.near_dedup import near_groups
+from shelfwise.llm.quality_model import quality_verdicts
 from shelfwise.llm.trie_bpe import encoded_documents
 
 
@@ -32,3 +33,8 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> str:
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     return encoded_documents(table(spark, folder, "documents"), byte_vocabulary(tokenizer_dir))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity and whether it is within the limit of its language."""
+    return quality_verdicts(table(spark, folder, "documents"), table(spark, folder, "labels"))
