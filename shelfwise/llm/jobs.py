@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.common import table
 from shelfwise.llm.exact_dedup import exact_groups
+from shelfwise.llm.mixing import mixing_rates
 from shelfwise.llm.near_dedup import near_groups
 from shelfwise.llm.quality_model import quality_verdicts
 from shelfwise.llm.trie_bpe import encoded_documents
@@ -20,7 +21,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its component of texts that share 85 % of their three-word shingles."""
-    return near_groups(table(spark, folder, "documents"), shingle=3, percent=85).drop("words_key")
+    return near_groups(table(spark, folder, "documents"), shingle=3, percent=85).drop("text_key")
 
 
 def byte_vocabulary(tokenizer_dir: str | None = None) -> str:
@@ -38,3 +39,8 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity and whether it is within the limit of its language."""
     return quality_verdicts(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's domain probabilities and the rate at which it enters the target mix."""
+    return mixing_rates(table(spark, folder, "documents"), table(spark, folder, "labels"))

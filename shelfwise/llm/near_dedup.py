@@ -11,8 +11,9 @@ Texts with the same words form one node.  A group of thousands of near copies
 has millions of linked pairs, but its component needs only a chain of links, so
 candidates are taken in two steps.  First, for some rounds, each node is compared
 with the likeliest of the pivots of its bands, and confirmed links merge
-components.  Then all candidate pairs whose ends still lie in different
-components are compared, so no connection between candidates is missed.
+components.  Then the estimate is applied to all candidate pairs whose ends still lie
+in different components, and those it leaves are confirmed, so no connection
+between candidates is missed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import ascii_lower, keep_rows, single_spaced, stored
+from shelfwise.llm.common import keep_rows, stored
 from shelfwise.llm.components import components, relabelled
 
 BANDS, ROWS, BITS = 32, 6, 4
@@ -34,7 +35,7 @@ LANES = HASHES // 64
 PIVOT_ROUNDS = 3
 #: An estimate this far below the threshold is four standard errors away.
 SLACK = 0.11
-SKETCH = "doc_id long, words_key binary, n_shingles long, bands array<long>, bits array<long>"
+SKETCH = "doc_id long, text_key binary, words_key binary, n_shingles long, bands array<long>, bits array<long>"
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -50,40 +51,47 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class _Sketcher:
-    """Turns word lists into shingle hashes, band keys and packed bits."""
-
-    MOST_WORDS = 1_000_000  # words whose hashes are remembered; bounds memory, not results
+    """Turns texts into word hashes, shingle hashes, band keys and packed bits."""
 
     def __init__(self, shingle: int):
         draw = np.random.default_rng(20_260_101)
-        self.factor = draw.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.shift = draw.integers(0, 2**63, HASHES, dtype=np.uint64)
+        self.factor = draw.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.shift = draw.integers(0, 2**32, HASHES, dtype=np.uint32)
         self.place = draw.integers(1, 2**63, shingle, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.sign = draw.integers(1, 2**63, 256, dtype=np.uint64)
+        self.base = int(draw.integers(1, 2**62)) * 2 + 1
         self.shingle = shingle
-        self.known: dict[bytes, int] = {}
-
-    def _hash(self, word: bytes) -> int:
-        value = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        if len(self.known) >= self.MOST_WORDS:
-            self.known.clear()
-        self.known[word] = value
-        return value
-
-    def shingles(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        codes = np.array([known[w] if w in known else self._hash(w) for w in words], dtype=np.uint64)
+        self.powers = self.inverse = np.ones(1, dtype=np.uint64)
+
+    def words(self, text: str | None) -> np.ndarray:
+        """A 64-bit hash of each word: a polynomial in its bytes, from running sums over the text."""
+        units = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower() + b" ", dtype=np.uint8)
+        if len(self.powers) < len(units):
+            many = np.full(2 * len(units), self.base, dtype=np.uint64)
+            back = np.full(2 * len(units), pow(self.base, -1, 2**64), dtype=np.uint64)
+            many[0] = back[0] = 1
+            self.powers, self.inverse = np.cumprod(many), np.cumprod(back)
+        blank = (units == 32) | ((units >= 9) & (units <= 13))
+        edges = np.flatnonzero(np.diff(blank, prepend=True))  # starts and ends of words in turn
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.sign[units] * self.powers[:len(units)])])
+        return _mixed((sums[edges[1::2]] - sums[edges[::2]]) * self.inverse[edges[::2]])
+
+    def shingles(self, words: np.ndarray) -> np.ndarray:
         n = max(1, len(words) - self.shingle + 1)
         total = np.zeros(n, dtype=np.uint64)
         for i, factor in enumerate(self.place[:len(words)]):
-            total += codes[i:i + n] * factor
-        return np.unique(_mixed(total))
+            total += words[i:i + n] * factor
+        total = np.sort(_mixed(total))
+        return total[np.diff(total, prepend=~total[:1]) != 0]
 
     def sketch(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low = np.full(HASHES, np.iinfo(np.uint64).max)
-        for start in range(0, len(shingles), 512):
-            part = shingles[start:start + 512, None] * self.factor + self.shift
+        high = (shingles >> np.uint64(32)).astype(np.uint32)
+        low = np.full(HASHES, np.iinfo(np.uint32).max)
+        for start in range(0, len(high), 256):  # small enough for a processor's cache
+            part = high[start:start + 256, None] * self.factor
+            part += self.shift
             np.minimum(low, part.min(axis=0), out=low)
-        low = _mixed(low)
+        low = _mixed(low.astype(np.uint64))
         keys = np.arange(BANDS, dtype=np.uint64)
         for column in low.reshape(BANDS, ROWS).T:
             keys = _mixed(keys ^ column)
@@ -98,22 +106,23 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
             for frame in frames:
                 rows = []
                 for text in frame["text"]:
-                    words = _words(text)
-                    key = hashlib.md5(b" ".join(words)).digest()
-                    if words:
+                    words = sketcher.words(text)
+                    keys = (hashlib.md5((text or "").encode("utf-8", "surrogatepass")).digest(),
+                            hashlib.md5(words.tobytes()).digest())
+                    if len(words):
                         shingles = sketcher.shingles(words)
-                        rows.append((key, len(shingles), *sketcher.sketch(shingles)))
+                        rows.append((*keys, len(shingles), *sketcher.sketch(shingles)))
                     else:
-                        rows.append((key, 0, None, None))
-                out = pd.DataFrame(rows, columns=["words_key", "n_shingles", "bands", "bits"])
+                        rows.append((*keys, 0, None, None))
+                out = pd.DataFrame(rows, columns=["text_key", "words_key", "n_shingles", "bands", "bits"])
                 out.insert(0, "doc_id", frame["doc_id"].array)
                 yield out
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, SKETCH)
 
 
-def _words_key(text: Column) -> Column:
-    return F.unhex(F.md5(ascii_lower(F.btrim(single_spaced(text)))))
+def _text_key(text: Column) -> Column:
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
 def _estimate(left: str, right: str) -> Column:
@@ -154,8 +163,8 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -
     members = stored(banded.join(shared, "band"), "near-members")
     able = stored(nodes.join(members.select("node").distinct(), "node"), "near-candidates")
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text")
-                   .join(able.select("node", "doc_id", "words_key"), F.expr("id <=> doc_id"))
-                   .where(_words_key(F.col("text")) == F.col("words_key"))
+                   .join(able.select("node", "doc_id", "text_key"), F.expr("id <=> doc_id"))
+                   .where(_text_key(F.col("text")) == F.col("text_key"))
                    .select("node", "text").dropDuplicates(["node"]), "near-texts")
     bits = able.select("node", "bits", "n_shingles")
     close = (_estimate("x.bits", "y.bits") >= least) & F.expr(
@@ -183,18 +192,16 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -
         best = rated.groupBy("node").agg(F.max(F.struct("similar", "other")).alias("best"))
         labels = merge(labels, best.select(F.col("node").alias("a"), F.col("best.other").alias("b")))
 
-    at = stored(members.join(labels, "node").join(able.select("node", "bits", "bands", "n_shingles"), "node")
-                .join(members.join(labels, "node").groupBy("band")
-                      .agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-                      .select("band"), "band"), "near-unsettled")
-    sides = at.select("band", "label").distinct()
-    across = stored(sides.alias("l").join(sides.alias("r"), F.expr("l.band = r.band and l.label < r.label"))
-                    .select("l.band", F.col("l.label").alias("low"), F.col("r.label").alias("high")), "near-across")
+    current = stored(members.join(labels, "node"), "near-current")
+    unsettled = current.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
+        .where("low < high").select("band")
+    at = stored(current.join(unsettled, "band").join(
+        able.select("node", "bits", "n_shingles", F.expr("transform(bands, v -> int(v >> 32))").alias("bands")), "node"),
+        "near-unsettled")
     # A pair that shares several bands counts in the first of them only.
-    first = F.expr("element_at(filter(x.bands, v -> array_contains(y.bands, v)), 1) = x.band")
-    rest = (across.alias("p").join(at.alias("x"), F.expr("x.band = p.band and x.label = p.low"))
-            .join(at.alias("y"), F.expr("y.band = p.band and y.label = p.high") & close & first)
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
+    first = F.expr("element_at(filter(x.bands, v -> array_contains(y.bands, v)), 1) = int(x.band >> 32)")
+    rest = at.alias("x").join(at.alias("y"), F.expr("x.band = y.band and x.label < y.label") & close & first) \
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     return merge(labels, rest)
 
 
@@ -207,26 +214,28 @@ def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
     Columns: ``doc_id``, ``n_shingles``, ``component_id`` (smallest id reachable
     by links; the id itself for a document without links), ``kept`` (whether the
-    id is that smallest id) and ``words_key``.  Repeated rows each get their row,
+    id is that smallest id) and ``text_key`` (MD5 of the text).  Repeated rows each get their row,
     rows with a null id have the smallest other id of their component or null.
     """
     marked = stored(_sketches(docs, shingle), "near-sketches")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("first")
     nodes = stored(marked.where("n_shingles > 0").groupBy("words_key")
-                   .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")))
-                   .withColumn("node", F.monotonically_increasing_id()), "near-nodes")
+                   .agg(first, *(F.first(c).alias(c) for c in ("n_shingles", "bands", "bits")))
+                   .select("words_key", "first.doc_id", "first.text_key", "n_shingles", "bands", "bits",
+                           F.monotonically_increasing_id().alias("node")), "near-nodes")
     labels = _link_nodes(nodes, docs, shingle, percent)
     owned = nodes.join(labels, "node", "left").select("words_key", "doc_id", F.coalesce("label", "node").alias("label"))
     owned = stored(owned, "near-owned")
     smallest = stored(owned.groupBy("label").agg(F.min("doc_id").alias("component_id")), "near-smallest")
     found = stored(owned.join(smallest, "label").select("words_key", "component_id"), "near-found")
-    return (marked.select("doc_id", "n_shingles", "words_key").join(found, "words_key", "left")
+    return (marked.select("doc_id", "n_shingles", "text_key", "words_key").join(found, "words_key", "left")
             .withColumn("component_id", F.expr("if(n_shingles > 0, component_id, doc_id)"))
             .select("doc_id", "n_shingles", "component_id",
-                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "words_key"))
+                    F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key"))
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each component of near-duplicates, columns as they were."""
     groups = stored(near_groups(docs, shingle, percent).where("kept"), "near-kept")
-    kept = groups.groupBy("doc_id", F.col("words_key").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
-    return keep_rows(docs, kept, _words_key(F.col("text")))
+    kept = groups.groupBy("doc_id", F.col("text_key").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
+    return keep_rows(docs, kept, _text_key(F.col("text")))

@@ -57,7 +57,7 @@ def frame(spark, rows):
 def test_components_equal_those_of_all_pairs(spark):
     rows = corpus()
     for n, percent in ((3, 85), (5, 80)):
-        got = near_groups(frame(spark, rows), n, percent).drop("words_key").collect()
+        got = near_groups(frame(spark, rows), n, percent).drop("text_key").collect()
         assert sorted(map(tuple, got)) == all_pairs(rows, n, percent)
 
 
