@@ -9,9 +9,9 @@ confirmed on the full shingle sets.
 
 Texts with the same words form one node.  A group of thousands of near copies
 has millions of linked pairs, but its component needs only a chain of links, so
-candidates are taken in two steps.  First, for some rounds, each node is compared
-with the likeliest of the pivots of its bands, and confirmed links merge
-components.  Then the estimate is applied to all candidate pairs whose ends still lie
+candidates are taken in two steps.  First, for some rounds, nodes that share two
+band keys at once are compared with a pivot of their group, each with the
+likeliest of its pivots, and confirmed links merge components.  Then the estimate is applied to all candidate pairs whose ends still lie
 in different components, and those it leaves are confirmed, so no connection
 between candidates is missed.
 """
@@ -32,7 +32,8 @@ from shelfwise.llm.components import components, relabelled
 BANDS, ROWS, BITS = 32, 6, 4
 HASHES = BANDS * ROWS
 LANES = HASHES // 64
-PIVOT_ROUNDS = 3
+#: Each round joins every band key with the one so many places on.
+ROUNDS = (0, 1, 2, 3)
 #: An estimate this far below the threshold is four standard errors away.
 SLACK = 0.11
 SKETCH = "doc_id long, text_key binary, words_key binary, n_shingles long, bands array<long>, bits array<long>"
@@ -159,9 +160,10 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -
     """``node`` and ``label`` of the components of similar nodes."""
     least = percent / 100 - SLACK
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-bands")
     members = stored(banded.join(shared, "band"), "near-members")
-    able = stored(nodes.join(members.select("node").distinct(), "node"), "near-candidates")
+    # The text that others were copied from shares most bands with them, so it makes the best pivot.
+    able = stored(nodes.join(members.groupBy("node").agg(F.sum("n").alias("shares")), "node"), "near-candidates")
     texts = stored(docs.select(F.col("doc_id").alias("id"), "text")
                    .join(able.select("node", "doc_id", "text_key"), F.expr("id <=> doc_id"))
                    .where(_text_key(F.col("text")) == F.col("text_key"))
@@ -178,10 +180,11 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -
             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
         return relabelled(labels, components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))))
 
-    for turn in range(PIVOT_ROUNDS):
-        at = members.join(labels, "node")
+    for step in ROUNDS:
+        twice = F.expr(f"transform(bands, (v, i) -> xxhash64(v, bands[(i + {step}) % {BANDS}]))") if step else F.col("bands")
+        at = stored(able.select("node", "shares", F.explode(twice).alias("band")).join(labels, "node"), "near-doubles")
         pivots = stored(at.groupBy("band").agg(
-            F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "label")).alias("pivot"),
+            F.max(F.struct("shares", "node", "label")).alias("pivot"),
             F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
             .select("band", F.col("pivot.node").alias("other"), F.col("pivot.label").alias("other_label")),
             "near-pivots")
@@ -192,7 +195,7 @@ def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -
         best = rated.groupBy("node").agg(F.max(F.struct("similar", "other")).alias("best"))
         labels = merge(labels, best.select(F.col("node").alias("a"), F.col("best.other").alias("b")))
 
-    current = stored(members.join(labels, "node"), "near-current")
+    current = stored(members.select("node", "band").join(labels, "node"), "near-current")
     unsettled = current.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
         .where("low < high").select("band")
     at = stored(current.join(unsettled, "band").join(
