@@ -112,7 +112,7 @@ def probabilities(counts: DataFrame) -> DataFrame:
 
 def surprise(model: DataFrame):
     """A column function: the text's summed negative log probability under ``model``."""
-    table = model.toPandas()  # at most 32^4 rows
+    table = model.toArrow()  # 32^4 rows
     cost = np.zeros(SIGNS ** ORDER, dtype=np.float32)
     cost[table["gram"].to_numpy()] = -np.log(np.maximum(table["p"].to_numpy(), 1e-12))
     shared = model.sparkSession.sparkContext.broadcast(cost)
