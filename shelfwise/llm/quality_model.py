@@ -128,7 +128,9 @@ def surprise(model: DataFrame):
 def _with_limits(docs: DataFrame, labels: DataFrame, quantile: float) -> tuple[DataFrame, DataFrame]:
     """Documents with ``_cost`` and ``_chars``, and for each language ``usual`` and ``most``."""
     trusted_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    cost = surprise(probabilities(gram_counts(docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi"))))
+    # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
+    trusted_texts = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    cost = surprise(probabilities(gram_counts(trusted_texts)))
     scored = docs.withColumn("_cost", cost(F.col("text"))) \
         .withColumn("_chars", F.coalesce(F.char_length("text"), F.lit(0)))
     trusted = stored(scored.select("doc_id", "lang", "_cost", "_chars").join(trusted_ids, "doc_id", "left_semi"),
