@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm.common import table
+from shelfwise.llm.credentials import secret_spans
 from shelfwise.llm.exact_dedup import exact_groups
 from shelfwise.llm.mixing import mixing_rates
 from shelfwise.llm.near_dedup import near_groups
@@ -44,3 +45,8 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's domain probabilities and the rate at which it enters the target mix."""
     return mixing_rates(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's secrets: counts, a digest of the strong matches, and all spans."""
+    return secret_spans(table(spark, folder, "documents"))
