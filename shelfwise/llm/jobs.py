@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm.common import table
 from shelfwise.llm.credentials import secret_spans
 from shelfwise.llm.exact_dedup import exact_groups
+from shelfwise.llm.lattice_links import vector_links
 from shelfwise.llm.mixing import mixing_rates
 from shelfwise.llm.near_dedup import near_groups
 from shelfwise.llm.quality_model import quality_verdicts
@@ -50,3 +51,8 @@ def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's secrets: counts, a digest of the strong matches, and all spans."""
     return secret_spans(table(spark, folder, "documents"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's near-duplicates by cosine, and its component."""
+    return vector_links(table(spark, folder, "embeddings"))
