@@ -12,6 +12,7 @@ from shelfwise.llm.exact_dedup import exact_groups
 from shelfwise.llm.lattice_links import vector_links
 from shelfwise.llm.mixing import mixing_rates
 from shelfwise.llm.near_dedup import near_groups
+from shelfwise.llm.page_text import main_texts
 from shelfwise.llm.quality_model import quality_verdicts
 from shelfwise.llm.trie_bpe import encoded_documents
 
@@ -56,3 +57,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's near-duplicates by cosine, and its component."""
     return vector_links(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page's main text."""
+    return main_texts(table(spark, folder, "pages"))
