@@ -77,6 +77,10 @@ class CleanResult:
         """One row with input, valid, duplicate and dropped counts (plus ``extra``)."""
         return self.tagged.agg(*self.count_columns(), *extra)
 
+# The type of stored amounts, and a wider one for judging amounts before they are stored.
+MONEY = "DECIMAL(12,2)"
+WIDE_MONEY = "DECIMAL(24,2)"
+
 
 def _reason_sql(checks: list[tuple[str, str]]) -> str:
     """SQL for the reason of the first failing check (checks are 'passes' conditions)."""
@@ -119,7 +123,7 @@ def _with_defaults(df: DataFrame, columns: list[str], types: dict[str, str] | No
     return df.selectExpr("*", *[f"CAST(NULL AS {types.get(c, 'STRING')}) AS {c}" for c in absent])
 
 
-def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
+def clean_sales(lines: DataFrame, per: tuple[str, ...] = (), money: str = MONEY) -> CleanResult:
     """Clean raw sales lines (text, as ``sales_lines`` gives them) into staging rows.
 
     Rules, in order: ``sale_id``, ``sale_date``, ``store_id``, ``product_id``
@@ -133,7 +137,8 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     upper-cased into CARD, CASH, QR, ONLINE or OTHER.  ``customer_id`` is kept as
     delivered.  A newer invalid row still removes an older valid one.  With
     ``per`` (for example ``("file_name",)``) each value of those columns is a
-    batch of its own: the latest row is kept per batch and ``sale_id``.
+    batch of its own: the latest row is kept per batch and ``sale_id``.  Amounts
+    that do not fit ``money`` become null.
     """
     _require(lines, "updated_at", "sales")
     lines = _with_defaults(lines, list(SALES_FIELDS))
@@ -166,9 +171,9 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
         "store_id", "product_id",
         "raw_customer_id AS customer_id",
         f"try_cast({qty} AS INT) AS quantity",
-        f"try_cast({price} AS DECIMAL(12,2)) AS unit_price",
+        f"try_cast({price} AS {money}) AS unit_price",
         f"try_cast({disc} AS DECIMAL(5,2)) AS discount",
-        f"try_cast(CASE WHEN {given} > 0 THEN bround({given}, 2) ELSE {computed} END AS DECIMAL(12,2)) "
+        f"try_cast(CASE WHEN {given} > 0 THEN bround({given}, 2) ELSE {computed} END AS {money}) "
         "AS total_amount",
         f"CASE WHEN {payment} IN ({methods}) THEN {payment} ELSE 'OTHER' END AS payment_method",
         "updated_at",
@@ -183,7 +188,7 @@ def clean_sales(lines: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
     return CleanResult(tagged, tuple(SALES_COLUMNS))
 
 
-def clean_products(records: DataFrame, per: tuple[str, ...] = ()) -> CleanResult:
+def clean_products(records: DataFrame, per: tuple[str, ...] = (), money: str = MONEY) -> CleanResult:
     """Clean catalog records (as ``scan_product_docs`` gives them) into one row per product.
 
     Rules, in order: ``product_id`` and ``product_name`` present; ``updated_at``
@@ -219,8 +224,8 @@ def clean_products(records: DataFrame, per: tuple[str, ...] = ()) -> CleanResult
         f"{title_sql(strip_sql('raw_product_name'))} AS product_name",
         f"coalesce({title_sql(strip_sql('raw_category'))}, 'Uncategorized') AS category",
         f"coalesce({strip_sql('raw_brand')}, 'Generic') AS brand",
-        f"try_cast({cost} AS DECIMAL(12,2)) AS cost_price",
-        f"try_cast({retail} AS DECIMAL(12,2)) AS retail_price",
+        f"try_cast({cost} AS {money}) AS cost_price",
+        f"try_cast({retail} AS {money}) AS retail_price",
         f"{flag_sql('raw_is_active')} AS is_active",
         "updated_at", "_has_required",
         f"coalesce({retail} > 0 AND {cost} >= 0, false) AS _price_ok",

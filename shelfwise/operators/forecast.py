@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 TRAIN_END = dt.date(2026, 5, 31)
 HORIZON_START = dt.date(2026, 6, 1)
 HORIZON_END = dt.date(2026, 6, 30)
-# Weeks of history per weekday profile.  The median of several weeks is far
-# less noisy than repeating one week, which is what the seasonal naive does.
-PROFILE_WEEKS = 10
+# After so many weeks a day counts half.  The median of many weeks is far less
+# noisy than repeating one week, and recent weeks say more than old ones.
+HALF_LIFE_WEEKS = 3
 
 
 def daily_store_revenue(fact: DataFrame, end: dt.date) -> DataFrame:
@@ -28,20 +28,19 @@ def daily_store_revenue(fact: DataFrame, end: dt.date) -> DataFrame:
 
 def forecast_store_daily_revenue(fact: DataFrame, train_end: dt.date = TRAIN_END,
                                  start: dt.date = HORIZON_START, end: dt.date = HORIZON_END,
-                                 weeks: int = PROFILE_WEEKS) -> DataFrame:
+                                 half_life: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Forecast each store's revenue for every day from ``start`` to ``end``.
 
-    For each store and weekday the forecast is the median revenue of that
-    weekday over the last ``weeks`` weeks of training data (days without sales
-    count as zero); medians minimise absolute error.  Only data up to
-    ``train_end`` is read.
+    For each store and weekday the forecast is the weighted median revenue of
+    that weekday over all training data (days without sales count as zero);
+    medians minimise absolute error, and a day's weight halves every
+    ``half_life`` weeks.  Only data up to ``train_end`` is read.
     """
     history = daily_store_revenue(fact, train_end)
-    hist = history.where(f"sale_date > date_sub(DATE'{train_end.isoformat()}', {7 * weeks})")
-    profile = hist.groupBy("store_id", F.dayofweek("sale_date").alias("_dow")).agg(
-        F.median("revenue").alias("_median"))
-    # Every store with sales up to the end of training gets a forecast (zero
-    # when it has no recent weeks).
+    weight = F.expr(f"bigint(1 + 1000000 * pow(0.5, datediff(DATE'{train_end.isoformat()}', sale_date) / 7 / {half_life}))")
+    profile = history.groupBy("store_id", F.dayofweek("sale_date").alias("_dow")).agg(
+        F.percentile("revenue", 0.5, weight).alias("_median"))
+    # Every store with sales up to the end of training gets a forecast.
     stores = history.select("store_id").distinct()
     horizon = stores.selectExpr(
         "store_id", f"explode(sequence(DATE'{start.isoformat()}', DATE'{end.isoformat()}')) AS forecast_date")

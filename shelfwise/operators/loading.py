@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.arith import div_round_sql
 from shelfwise.functions.parse import ts_literal
+from shelfwise.operators.cleaning import MONEY
 from shelfwise.operators.ranking import global_positions
 
 CUSTOMER_DIM_COLUMNS = ["customer_id", "full_name", "email", "phone", "city", "loyalty_tier",
@@ -82,7 +83,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], keep: tuple[str
     return untouched.unionByName(incoming)
 
 
-def product_dimension(products: DataFrame) -> DataFrame:
+def product_dimension(products: DataFrame, money: str = MONEY) -> DataFrame:
     """Cleaned products with margin amount and margin percentage.
 
     ``margin_pct = (retail − cost) / retail × 100`` is rounded half away from
@@ -92,7 +93,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
     pct = div_round_sql("(retail_price - cost_price) * 100", "retail_price", 2, 18)
     return products.selectExpr(
         "product_id", "product_name", "category", "brand", "cost_price", "retail_price",
-        "CAST(retail_price - cost_price AS DECIMAL(12,2)) AS margin_amount",
+        f"CAST(retail_price - cost_price AS {money}) AS margin_amount",
         f"coalesce({pct}, CAST(0 AS DECIMAL(18,2))) AS margin_pct",
         "is_active", "updated_at")
 
@@ -115,7 +116,8 @@ def merge_products(dim: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(dim, incoming, ["product_id"], keep=keep)
 
 
-def cost_sales(sales: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def cost_sales(sales: DataFrame, products: DataFrame, keep: tuple[str, ...] = (),
+               money: str = MONEY) -> DataFrame:
     """Cost cleaned sales from the product dimension as it stands now.
 
     The unit cost is the product's ``cost_price`` when ``product_id`` matches
@@ -130,8 +132,8 @@ def cost_sales(sales: DataFrame, products: DataFrame, keep: tuple[str, ...] = ()
     return sales.join(costs, "product_id", "left").selectExpr(
         "sale_id", "sale_date", "store_id", "product_id", "customer_id", "quantity", "unit_price",
         "discount", "total_amount",
-        f"try_cast(round({line_cost}, 2) AS DECIMAL(12,2)) AS cost_amount",
-        f"try_cast(round(total_amount - {line_cost}, 2) AS DECIMAL(12,2)) AS profit_amount",
+        f"try_cast(round({line_cost}, 2) AS {money}) AS cost_amount",
+        f"try_cast(round(total_amount - {line_cost}, 2) AS {money}) AS profit_amount",
         "payment_method", "updated_at", *keep)
 
 

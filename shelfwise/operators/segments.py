@@ -61,4 +61,6 @@ def customer_segments(rfm: DataFrame, k: int = 4, seeds: tuple[int, ...] = (1, 2
             break
         centres = new
         assigned = pin(_assign(points, centres))
+    else:
+        raise RuntimeError(f"segments have not settled after {max_rounds} rounds; allow more with max_rounds")
     return assigned.select("customer_id", "segment")

@@ -22,7 +22,7 @@ from shelfwise.operators import quality as Q
 from shelfwise.operators import runs as R
 from shelfwise.operators import segments as SG
 from shelfwise.operators import sketches as SK
-from shelfwise.operators.cleaning import clean_customers, clean_products
+from shelfwise.operators.cleaning import WIDE_MONEY, clean_customers, clean_products
 from shelfwise.operators.loading import assign_keys, merge_products, product_dimension, split_at_checkpoint
 from shelfwise.plans import star
 from shelfwise.plans.jobs import feeds
@@ -171,7 +171,7 @@ def incremental_filter(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = star.build_star(feeds(spark, source_dir))
+    s = star.build_star(feeds(spark, source_dir), marks={}, money=WIDE_MONEY)
     return Q.check_constraints({
         "dim_customers": s.customers, "dim_products": s.products, "dim_stores": s.stores,
         "fct_sales": s.sales, "fct_inventory_snapshots": s.snapshots,

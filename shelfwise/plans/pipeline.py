@@ -26,6 +26,7 @@ from shelfwise.functions.parse import iso_timestamp_sql, ts_literal
 from shelfwise.operators import marts as M
 from shelfwise.operators.cleaning import (
     SUPERSEDED,
+    WIDE_MONEY,
     CleanResult,
     clean_customers,
     clean_inventory,
@@ -39,6 +40,7 @@ from shelfwise.operators.loading import (
     cost_sales,
     customer_dimension,
     merge_customers,
+    merge_products,
     merge_sales,
     new_stores,
     product_dimension,
@@ -47,6 +49,7 @@ from shelfwise.operators.loading import (
     upsert,
 )
 from shelfwise.plans.warehouse import Warehouse
+from shelfwise.session import pin
 from shelfwise.sources.checkpoints import STATE_SCHEMA, checkpoint_values
 from shelfwise.sources.crm import changed_since
 from shelfwise.sources.product_docs import scan_product_docs
@@ -341,8 +344,12 @@ class LoadRun:
         success = status == "SUCCESS"
         feed_counts = {o.feed: o.rows_valid for o in self.outcomes} if success else None
         metrics = json.dumps({"sources": {o.feed: {"input": o.rows_extracted, "valid": o.rows_valid,
-                                                   "duplicates": o.rows_duplicate, "dropped": o.rows_dropped}
+                                                   "duplicates": o.rows_duplicate, "dropped": o.rows_dropped,
+                                                   "staged": o.rows_staged, "merged": o.rows_valid}
                                           for o in self.outcomes},
+                              "totals": {"extracted": sum(o.rows_extracted for o in self.outcomes),
+                                         "staged": sum(o.rows_staged for o in self.outcomes),
+                                         "merged": sum(o.rows_valid for o in self.outcomes)},
                               "marts": self.mart_rows}) if success else None
         row = (run_id, self.run_type, status, self.run_ts, finished,
                None if duration is None else Decimal(str(duration)).quantize(Decimal("0.01")),
@@ -384,20 +391,28 @@ class LoadRun:
                 self.refresh_marts()
             self._record(run_id, "SUCCESS", utc_now())
         except Exception as err:
-            self._record(run_id, "FAILED", utc_now(), f"{type(err).__name__}: {err}"[:4000])
+            self._record(run_id, "FAILED", utc_now(), f"{type(err).__name__}: {err}")
             raise
         return self.result()
 
     def _check_before_writing(self, extracted: dict[str, DataFrame]) -> None:
         from shelfwise.operators.quality import check_constraints
-        products = product_dimension(clean_products(extracted[PRODUCTS_FEED]).valid)
-        sales = cost_sales(clean_sales(extracted[SALES_FEED]).valid, products)
+        products = product_dimension(clean_products(extracted[PRODUCTS_FEED], money=WIDE_MONEY).valid, WIDE_MONEY)
+        stored = self.wh.read(DIM_PRODUCTS).drop("product_key") if self.wh.exists(DIM_PRODUCTS) else products.limit(0)
+        sales = cost_sales(clean_sales(extracted[SALES_FEED], money=WIDE_MONEY).valid, merge_products(stored, products),
+                           money=WIDE_MONEY)
         customers = customer_dimension(clean_customers(extracted[CUSTOMERS_FEED]).valid)
         snapshots = snapshot_rows(clean_inventory(extracted[INVENTORY_FEED]).valid)
-        found = check_constraints({"dim_products": products, "fct_sales": sales, "dim_customers": customers,
-                                   "fct_inventory_snapshots": snapshots}).limit(20).collect()
-        if found:
-            listed = "; ".join(f"{r['table_name']} {r['row_key']} {r['column_name']} {r['rule']}" for r in found)
+        stores = new_stores(self.spark.createDataFrame([], "store_id string"),
+                            sales.select("store_id").unionByName(snapshots.select("store_id")))
+        found = pin(check_constraints({"dim_products": products, "fct_sales": sales, "dim_customers": customers,
+                                       "dim_stores": stores, "fct_inventory_snapshots": snapshots}))
+        kinds = found.groupBy("table_name", "column_name", "rule") \
+            .agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("first")).orderBy("table_name", "column_name", "rule")
+        # One line for each table, column and rule, so the message has a bounded length.
+        listed = "; ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}: {r['n']} rows, first {r['first']}"
+                           for r in kinds.collect())
+        if listed:
             raise ConstraintViolation(f"load stopped before writing: {listed}")
 
     def result(self) -> DataFrame:

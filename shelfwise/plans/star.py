@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.parse import iso_timestamp_sql, parse_iso_timestamp
-from shelfwise.operators.cleaning import clean_customers, clean_inventory, clean_products, clean_sales
+from shelfwise.operators.cleaning import MONEY, clean_customers, clean_inventory, clean_products, clean_sales
 from shelfwise.operators.loading import (
     SNAPSHOT_COLUMNS,
     STORE_DIM_COLUMNS,
@@ -55,7 +55,7 @@ def product_batches(feeds: RawFeeds, marks: dict | None = None) -> ProductBatche
     return ProductBatches(first, second)
 
 
-def product_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
+def product_dim(feeds: RawFeeds, marks: dict | None = None, money: str = MONEY) -> DataFrame:
     """The product dimension after loading batch A into an empty table and
     merging batch B over it.
 
@@ -71,10 +71,10 @@ def product_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
         m = f"TIMESTAMP_NTZ'{mark.isoformat(sep=' ')}'"
         batch = f"CASE WHEN {ts} <= {m} THEN 1 WHEN {ts} > {m} THEN 2 END"
     records = product_records(feeds).selectExpr("*", f"{batch} AS load_batch").where("load_batch IS NOT NULL")
-    valid = clean_products(records, per=("load_batch",)).valid_with("load_batch")
+    valid = clean_products(records, per=("load_batch",), money=money).valid_with("load_batch")
     latest = valid.selectExpr("*", "row_number() OVER (PARTITION BY product_id ORDER BY load_batch DESC) AS _rn") \
         .where("_rn = 1").drop("_rn", "load_batch")
-    return product_dimension(latest)
+    return product_dimension(latest, money)
 
 
 def customer_dim(feeds: RawFeeds, marks: dict | None = None) -> DataFrame:
@@ -138,13 +138,14 @@ class Star:
     snapshots: DataFrame
 
 
-def build_star(feeds: RawFeeds, marks: dict | None = None) -> Star:
+def build_star(feeds: RawFeeds, marks: dict | None = None, money: str = MONEY) -> Star:
+    """All core tables; empty ``marks`` give them as a full load into an empty warehouse does."""
     marks = checkpoint_values(feeds.feed_checkpoints) if marks is None else marks
-    products = product_dim(feeds, marks)
-    sales = cleaned_sales(feeds).valid
+    products = product_dim(feeds, marks, money)
+    sales = clean_sales(sales_lines(feeds.pos_sales), money=money).valid
     inventory = cleaned_inventory(feeds).valid
     return Star(products=products, customers=customer_dim(feeds, marks),
-                stores=store_dim(feeds, sales, inventory), sales=cost_sales(sales, products),
+                stores=store_dim(feeds, sales, inventory), sales=cost_sales(sales, products, money=money),
                 snapshots=snapshot_rows(inventory).select(*SNAPSHOT_COLUMNS))
 
 

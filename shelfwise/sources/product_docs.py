@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +24,63 @@ class ProductScan:
     quarantine: DataFrame
 
 
+class _Number(str):
+    """A JSON number as it is written."""
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _spelled(value: object) -> str | None:
+    """A JSON value as text: strings and numbers as written, other values as JSON."""
+    if value is None or isinstance(value, str):
+        return value
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_nested(v)}" for k, v in value.items()) + "}"
+    return "[" + ",".join(map(_nested, value)) + "]"
+
+
+def _nested(value: object) -> str:
+    if value is None:
+        return "null"
+    plain = isinstance(value, str) and not isinstance(value, _Number)
+    return json.dumps(value, ensure_ascii=False) if plain else _spelled(value)
+
+
+def product_records(body: str | None) -> list[dict] | None:
+    """The product records of one document as text fields; null if the document is not JSON."""
+    try:
+        found = json.loads(body or "", parse_int=_Number, parse_float=_Number, parse_constant=_no_constant)
+    except (ValueError, RecursionError):
+        return None
+    records = found.get("products") if isinstance(found, dict) else found
+    return [{c: _spelled(r.get(c)) for c in PRODUCT_FIELDS} if isinstance(r, dict) else dict.fromkeys(PRODUCT_FIELDS)
+            for r in records] if isinstance(records, list) else []
+
+
+def _all_records(bodies: pd.Series) -> pd.Series:
+    return pd.Series([product_records(b) for b in bodies], dtype=object)
+
+
 def scan_product_docs(docs: DataFrame) -> ProductScan:
     """Parse each document body and flatten its product records.
 
     A body that is an object with a ``products`` array, or a bare array, yields
     one row per element with its 0-based ``position``; any other valid shape
-    yields nothing.  Values become text the way JSON spells them (numbers as
-    their value, booleans as true or false, null as null); extra keys are
-    ignored.  Bodies that do not parse as JSON go to ``quarantine`` with their
-    ``doc_id`` and ``file_name``.  Each document is parsed in the task that
-    reads it, so the work spreads with the number of documents.
+    yields nothing.  Values become text the way the document spells them, so
+    ``12.90`` and ``1e3`` stay as they are and long numbers lose no digit.  Of a
+    repeated key the last value counts; extra keys are ignored.  Bodies that do
+    not parse as JSON go to ``quarantine`` with their ``doc_id`` and
+    ``file_name``.  Spark's own JSON functions normalise numbers and reject repeated keys, so
+    the documents are parsed in Python, batch by batch, in the task that reads them.
     """
-    parsed = docs.selectExpr("doc_id", "file_name", "received_at", "body",
-                             "try_parse_json(body) IS NOT NULL AS _valid")
-    quarantine = parsed.where("NOT _valid").select("doc_id", "file_name")
-    # The top-level shape picks the schema; values then keep their JSON spelling
-    # (a JSON number becomes the text of its value, as JSON writers print it).
-    records = ("CASE WHEN body RLIKE '^\\\\s*\\\\[' THEN from_json(body, '" + _RECORDS + "') "
-               "ELSE from_json(body, 'struct<products:" + _RECORDS + ">').products END")
-    rows = (parsed.where("_valid")
-            .selectExpr("doc_id", "file_name", "received_at", f"posexplode({records}) AS (position, _r)")
+    records = F.pandas_udf(_all_records, _RECORDS)
+    parsed = docs.select("doc_id", "file_name", "received_at", records("body").alias("_records"))
+    quarantine = parsed.where("_records IS NULL").select("doc_id", "file_name")
+    rows = (parsed.selectExpr("doc_id", "file_name", "received_at", "posexplode(_records) AS (position, _r)")
             .selectExpr("doc_id", "file_name", "received_at", "CAST(position AS INT) AS position",
                         *[f"_r.{c} AS {c}" for c in PRODUCT_FIELDS]))
     return ProductScan(rows, quarantine)
@@ -51,9 +91,14 @@ def read_product_json_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``doc_id`` is a stable 64-bit hash of the file path and ``received_at`` the
     file's modification time.  A multi-line JSON file cannot be split, so the
-    read scales with the number of files.
+    read scales with the number of files.  A missing file or folder is an empty batch.
     """
-    raw = spark.read.text(path, wholetext=True)
+    try:
+        raw = spark.read.text(path, wholetext=True)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "doc_id long, file_name string, received_at timestamp_ntz, body string")
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
         F.col("_metadata.file_path").alias("file_name"),

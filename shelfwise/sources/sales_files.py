@@ -56,8 +56,13 @@ def scan_sales_files(raw: DataFrame) -> DataFrame:
     return sales_lines(raw, keep_landing=False)
 
 
-# Widest CSV line the reader takes apart; later fields are ignored.
-MAX_CSV_FIELDS = 64
+def _header_width(spark: SparkSession, path: str) -> int:
+    """The most fields that a first line of the files under ``path`` has."""
+    lines = spark.read.text(path).selectExpr(
+        "value", "_metadata.file_path AS file", "named_struct('b', _metadata.file_block_start, "
+        "'r', monotonically_increasing_id()) AS place")
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -70,17 +75,21 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     its position in that file's header.  The landing file and its modification
     time become ``file_name`` and ``landed_at``.  A missing landing folder is an
     empty batch, not an error.
+
+    Quoted fields may hold line breaks, so a file is read by one task; the read
+    scales with the number of files.
     """
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_CSV_FIELDS)])
     try:
-        raw = (spark.read.schema(schema).option("header", False).option("escape", '"')
+        width = _header_width(spark, path)
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+        raw = (spark.read.schema(schema).option("header", False).option("escape", '"').option("multiLine", True)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("mode", "PERMISSIVE").csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], RAW_SALES_SCHEMA)
         raise
-    fields = "array(" + ", ".join(f"_c{i}" for i in range(MAX_CSV_FIELDS)) + ")"
+    fields = "array(" + ", ".join(f"_c{i}" for i in range(width)) + ")"
     lines = raw.selectExpr(f"{fields} AS _f", "_metadata.file_path AS _file",
                            "_metadata.file_block_start AS _block",
                            "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",

@@ -4,7 +4,8 @@ The endpoint answers ``GET <url>?limit=<n>&offset=<k>[&updated_after=<ts>]``
 with ``{"total": …, "limit": …, "offset": …, "items": [...]}`` (a bare array of
 items is accepted too).  The reader fetches the first page on the driver to
 learn ``total``, then plans one input partition per page, so the pages are
-fetched by the executors side by side.  Every fetch is tried up to ``attempts``
+fetched by the executors side by side.  Where an endpoint gives no ``total``,
+each of a few partitions fetches every so many pages until one is short.  Every fetch is tried up to ``attempts``
 times, waiting ``delay × 2^(n−1)`` seconds after the n-th failure.
 
 Besides ``http(s)://`` endpoints, a ``file://`` URL names a folder of saved
@@ -66,18 +67,23 @@ def fetch_page(url: str, offset: int, limit: int, updated_after: str | None = No
         full = f"{url}{'&' if '?' in url else '?'}{urllib.parse.urlencode(query)}"
         with urllib.request.urlopen(full, timeout=timeout) as resp:
             body = json.loads(resp.read().decode("utf-8"))
-    if isinstance(body, list):
-        body = {"items": body, "total": len(body)}
     return body
 
 
 class PageOffset(InputPartition):
-    def __init__(self, offset: int):
+    """The page at ``offset``, and with ``stride`` every page that many rows on until the end."""
+
+    def __init__(self, offset: int, stride: int = 0):
         self.offset = offset
+        self.stride = stride
 
 
 class StockApiReader(DataSourceReader):
-    def __init__(self, options: dict):
+    #: How many partitions share the pages of an endpoint that gives no total.
+    READERS = 8
+
+    def __init__(self, options: dict, fetch=fetch_page):
+        self.fetch = fetch
         self.url = options["url"]
         self.limit = int(options.get("limit", 1000))
         self.updated_after = options.get("updated_after")
@@ -87,25 +93,36 @@ class StockApiReader(DataSourceReader):
         self.source_name = options.get("source_name", "inventory_api")
 
     def _fetch(self, offset: int) -> dict:
-        return with_retries(lambda: fetch_page(self.url, offset, self.limit, self.updated_after, self.timeout),
+        body = with_retries(lambda: self.fetch(self.url, offset, self.limit, self.updated_after, self.timeout),
                             self.attempts, self.delay)
+        return {"items": body} if isinstance(body, list) else body
 
     def partitions(self):
         first = self._fetch(0)
-        total = int(first.get("total", len(first.get("items", []))))
-        return [PageOffset(k) for k in range(0, max(total, 1), self.limit)]
+        if first.get("total") is not None:
+            return [PageOffset(k) for k in range(0, max(int(first["total"]), 1), self.limit)]
+        if len(first.get("items", [])) < self.limit:
+            return [PageOffset(0)]
+        return [PageOffset(k * self.limit, self.READERS * self.limit) for k in range(self.READERS)]
 
     def read(self, partition: PageOffset):
-        body = self._fetch(partition.offset)
-        fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        items = [tuple(None if it.get(f) is None else str(it.get(f)) for f in ITEM_FIELDS)
-                 for it in body.get("items", [])]
-        yield (self.source_name, fetched, partition.offset, self.limit, items)
+        offset = partition.offset
+        while True:
+            rows = self._fetch(offset).get("items", [])
+            fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            items = [tuple(None if it.get(f) is None else str(it.get(f)) for f in ITEM_FIELDS) for it in rows]
+            if items or offset == 0:
+                yield (self.source_name, fetched, offset, self.limit, items)
+            if not partition.stride or len(items) < self.limit:
+                return
+            offset += partition.stride
 
 
 class StockApiDataSource(DataSource):
     """``spark.read.format("stock_api")``: one row per fetched page."""
 
+    fetch = staticmethod(fetch_page)
+
     @classmethod
     def name(cls) -> str:
         return "stock_api"
@@ -114,18 +131,23 @@ class StockApiDataSource(DataSource):
         return PAGE_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
-        return StockApiReader(self.options)
+        return StockApiReader(self.options, self.fetch)
 
 
 def read_stock_api(spark, url: str, source_name: str = "inventory_api", limit: int = 1000,
-                   updated_after: dt.datetime | None = None, attempts: int = 3, delay: float = 1.0):
-    """Every page of the stock endpoint as a DataFrame of pages."""
+                   updated_after: dt.datetime | None = None, attempts: int = 3, delay: float = 1.0,
+                   fetch=fetch_page):
+    """Every page of the stock endpoint as a DataFrame of pages.
+
+    ``fetch`` takes (url, offset, limit, updated_after, timeout) and returns one
+    response; give another to read pages from elsewhere.
+    """
     import sys
 
     from pyspark import cloudpickle
     # Executors run the reader without importing this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(StockApiDataSource)
+    spark.dataSource.register(type("StockApiPages", (StockApiDataSource,), {"fetch": staticmethod(fetch)}))
     reader = (spark.read.format("stock_api").option("url", url).option("source_name", source_name)
               .option("limit", limit).option("attempts", attempts).option("delay", delay))
     if updated_after is not None:

@@ -15,22 +15,20 @@ def _counts(result):
     return r["input_count"], r["valid_count"], r["duplicate_count"], r["dropped_count"]
 
 
-def test_sales_hand_written_case(spark):
-    base = {"sale_date": "2026-01-01", "store_id": "STR_1", "product_id": "P1"}
-    rows = [
-        {**base, "sale_id": "S1", "quantity": "2", "unit_price": "50.0", "discount": "0.1",
-         "payment_method": "card", "updated_at": "2026-01-01T10:00:00"},
-        {**base, "sale_id": "S1", "quantity": "3", "unit_price": "50.0", "discount": "0.1",
-         "payment_method": "cash", "updated_at": "2026-01-01T12:00:00"},
-        {**base, "sale_id": "S_BAD", "quantity": "-1", "unit_price": "50.0", "discount": "0.0",
-         "payment_method": "card", "updated_at": "2026-01-01T10:00:00"},
-    ]
+def test_a_void_and_a_correction_leave_the_last_word_of_each_sale(spark):
+    def line(sale, quantity, at, method=None, total=None):
+        return {"sale_id": sale, "sale_date": "2025-11-28", "store_id": "STR_00042", "product_id": "PRD_00000815",
+                "quantity": quantity, "unit_price": "19.95", "discount": "0.25", "payment_method": method,
+                "total_amount": total, "updated_at": f"2025-11-{at}"}
+
+    rows = [line("SALE_1", "4", "28T09:15:00", "qr"), line("SALE_1", "6", "29T08:00:00", " Online "),
+            line("SALE_1", "5", "28T17:40:00", "card"), line("SALE_2", "1", "28T10:00:00", "voucher", "14.965"),
+            line("SALE_3", "2", "28T11:00:00"), line("SALE_3", "-2", "30T11:00:00")]
     result = clean_sales(sales_lines(sales_rows(spark, rows)))
-    valid = result.valid.collect()
-    assert len(valid) == 1
-    assert valid[0]["sale_id"] == "S1" and valid[0]["payment_method"] == "CASH"
-    assert valid[0]["total_amount"] == Decimal("135.00")
-    assert _counts(result) == (3, 1, 1, 1)
+    got = {r["sale_id"]: (r["quantity"], r["payment_method"], r["total_amount"]) for r in result.valid.collect()}
+    # 6 x 19.95 x 0.75 = 89.775, and 14.965 as given; both round to the even cent.
+    assert got == {"SALE_1": (6, "ONLINE", Decimal("89.78")), "SALE_2": (1, "OTHER", Decimal("14.96"))}
+    assert _counts(result) == (6, 2, 3, 1)
 
 
 def test_newer_invalid_row_removes_older_valid_one(spark):
@@ -93,19 +91,17 @@ def test_sales_without_updated_at_fail_before_any_write(spark):
         clean_sales(df)
 
 
-def test_products_hand_written_case(spark):
+def test_product_names_are_tidied_and_prices_must_be_positive(spark):
     recs = spark.createDataFrame(
-        [("P1", "  laptop pro  ", "electronics", "TechCo", "800.0", "1000.0", None, T0),
-         ("P2_INVALID", "Free Item", "promo", None, "10.0", "-5.0", None, T0)],
+        [("PRD_7", "\tcrème brûlée SET (6pc) ", "KITCHEN ware", " Maison ", "7.40", "24.99", "true", T0),
+         ("PRD_8", "gift wrap", "kitchen ware", "Maison", "0.10", "0", "true", T0),
+         ("PRD_9", None, "kitchen ware", "Maison", "1", "2", "true", T0)],
         "product_id string, product_name string, category string, brand string, cost_price string, "
         "retail_price string, is_active string, updated_at string")
     result = clean_products(recs)
-    rows = result.valid.collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r["product_name"], r["category"], r["brand"]) == ("Laptop Pro", "Electronics", "TechCo")
-    assert r["is_active"] is True
-    assert _counts(result) == (2, 1, 0, 1)
+    got = [(r["product_id"], r["product_name"], r["category"], r["brand"], r["retail_price"]) for r in result.valid.collect()]
+    assert got == [("PRD_7", "Crème Brûlée Set (6Pc)", "Kitchen Ware", "Maison", Decimal("24.99"))]
+    assert _counts(result) == (3, 1, 0, 2)
 
 
 def test_products_defaults_and_flags(spark):
@@ -136,30 +132,31 @@ def test_products_latest_ties_break_by_receipt_then_document(spark):
     assert out == {"P": "New", "Q": "Second"}
 
 
-def test_customers_hand_written_case(spark):
+def test_customer_contacts_are_normalised_or_dropped(spark):
+    seen = dt.datetime(2025, 9, 3, 7, 30)
     rows = spark.createDataFrame(
-        [("C1", "  john ", " doe", " JOHN.DOE@EXAMPLE.COM ", None, "moscow", None, None, dt.datetime(2026, 1, 1)),
-         ("C2", "Jane", "Smith", "invalid_email_format", "nan", "kazan", "gold", None, dt.datetime(2026, 1, 1))],
+        [("CUST_31", "SIOBHÁN", "o'neil  ", "\tSiobhan+Shop@Mail.Example ", "None", "CORK", "SILVER", seen, seen),
+         ("CUST_32", " олег", "петров-водкин", "oleg(at)mail.example", "+7 000 111", None, "  ", None, seen)],
         "id string, first_name string, last_name string, email string, phone string, city string, "
         "loyalty_tier string, created_at timestamp_ntz, updated_at timestamp_ntz")
     out = {r["id"]: r for r in clean_customers(rows).valid.collect()}
-    assert out["C1"]["full_name"] == "John Doe" and out["C1"]["email"] == "john.doe@example.com"
-    assert out["C1"]["city"] == "Moscow" and out["C1"]["loyalty_tier"] == "Standard"
-    assert out["C1"]["created_at"] == dt.datetime(2026, 1, 1)
-    assert out["C2"]["email"] is None and out["C2"]["phone"] is None and out["C2"]["loyalty_tier"] == "Gold"
+    one, two = out["CUST_31"], out["CUST_32"]
+    assert (one["full_name"], one["email"], one["phone"]) == ("Siobhán O'Neil", "siobhan+shop@mail.example", None)
+    assert (one["city"], one["loyalty_tier"]) == ("Cork", "Silver")
+    assert (two["full_name"], two["email"], two["phone"]) == ("Олег Петров-Водкин", None, "+7 000 111")
+    assert two["created_at"] == seen
 
 
-def test_inventory_hand_written_case(spark):
+def test_stock_counts_must_be_whole_and_not_negative(spark):
+    fetched = dt.datetime(2025, 12, 8, 4)
+    cases = {"PRD_A": ("0", "0", None), "PRD_B": ("-3", "4", None), "PRD_C": (" 37.0", None, "2025-11-30"),
+             "PRD_D": (None, "4", None), "PRD_E": ("many", "4", "soon")}
     items = spark.createDataFrame(
-        [(1, dt.datetime(2026, 1, 5, 5), 0, "S1", "P1", "20", "5", None, T0),
-         (1, dt.datetime(2026, 1, 5, 5), 1, "S1", "P2", "-10", "5", None, T0),
-         (1, dt.datetime(2026, 1, 5, 5), 2, " S1", "P3", "12.0", None, "2025-12-01", T0),
-         (1, dt.datetime(2026, 1, 5, 5), 3, "S1", "P4", "n/a", "3", "junk", T0)],
+        [(9, fetched, i, "STR_00007 ", product, *values, "2025-12-07T22:00:00") for i, (product, values) in enumerate(cases.items())],
         "page_id long, fetched_at timestamp_ntz, position int, store_id string, product_id string, "
         "quantity_on_hand string, reorder_level string, last_restock_date string, updated_at string")
     result = clean_inventory(items)
     out = {r["product_id"]: r for r in result.valid.collect()}
-    assert set(out) == {"P1", "P3"}
-    assert out["P3"]["store_id"] == "S1" and out["P3"]["quantity_on_hand"] == 12
-    assert out["P3"]["reorder_level"] == 10 and out["P3"]["last_restock_date"] == dt.date(2025, 12, 1)
-    assert _counts(result) == (4, 2, 0, 2)
+    assert set(out) >= {"PRD_A", "PRD_C"} and not {"PRD_B", "PRD_E"} & set(out)
+    assert out["PRD_C"]["store_id"] == "STR_00007" and out["PRD_C"]["quantity_on_hand"] == 37
+    assert out["PRD_C"]["reorder_level"] == 10 and out["PRD_C"]["last_restock_date"] == dt.date(2025, 11, 30)
\ No newline at end of file

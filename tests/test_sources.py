@@ -81,3 +81,36 @@ def test_retries_wait_longer_each_time():
     calls.clear()
     with pytest.raises(OSError):
         with_retries(flaky, attempts=2, delay=0.5, sleep=waits.append)
+
+
+def test_wide_files_and_quoted_line_breaks_lose_nothing(spark, tmp_path):
+    names = [f"extra_{i}" for i in range(69)] + ["sale_id", "payment_method"]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + "x," * 69 + 'S1,"ca\nrd, ""blue"""\n' + "x," * 69 + "S2,cash\n")
+    rows = {r.sale_id: r.payment_method for r in read_sales_csv(spark, str(tmp_path)).collect()}
+    assert rows == {"S1": 'ca\nrd, "blue"', "S2": "cash"}
+
+
+def test_pages_without_a_total_are_read_to_the_end(spark):
+    def fetch(url, offset, limit, updated_after, timeout):
+        return [{"store_id": "S1", "product_id": f"P{i}"} for i in range(offset, min(offset + limit, size))]
+
+    for size in (0, 999, 2500, 9000):
+        pages = read_stock_api(spark, "made-up", limit=1000, fetch=fetch)
+        items = scan_stock_pages(pages.selectExpr("CAST(page_offset AS BIGINT) AS page_id", "*"))
+        assert items.select("product_id").distinct().count() == items.count() == size
+
+
+def test_documents_keep_their_spelling(spark, tmp_path):
+    bodies = ['{"products": [{"product_id": "P1", "retail_price": 12.90, "cost_price": 1e3, "extra": 1}, 5]}',
+              '[{"product_id": "P2", "product_id": "P3", "retail_price": 12345678901.12345678, "is_active": true}]',
+              '{"products": [{"brand": {"a": [1.50, null, "x"]}}]}', '{"items": []}', '[NaN]', '{"products": [', "", None]
+    docs = spark.createDataFrame([(i, "f", None, b) for i, b in enumerate(bodies)],
+                                 "doc_id long, file_name string, received_at timestamp_ntz, body string")
+    scan = scan_product_docs(docs)
+    got = {(r.doc_id, r.position): r for r in scan.records.collect()}
+    assert set(got) == {(0, 0), (0, 1), (1, 0), (2, 0)}
+    assert (got[0, 0].retail_price, got[0, 0].cost_price) == ("12.90", "1e3")
+    assert (got[1, 0].product_id, got[1, 0].retail_price, got[1, 0].is_active) == ("P3", "12345678901.12345678", "true")
+    assert got[2, 0].brand == '{"a":[1.50,null,"x"]}' and got[0, 1].product_id is None
+    assert {r.doc_id for r in scan.quarantine.collect()} == {4, 5, 6, 7}
+    assert read_product_json_files(spark, str(tmp_path / "none.json")).count() == 0
