@@ -66,18 +66,16 @@ def cells(vectors: np.ndarray) -> np.ndarray:
 
 
 def _visits(nodes: DataFrame) -> DataFrame:
-    """Rows ``cell``, ``probing`` (false for the vector's own cell), ``node`` and ``embedding``."""
+    """Rows ``cell``, ``own`` (whether the vector lies in the cell or only probes it) and ``node``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for _, same in frame.groupby(frame["embedding"].map(len)):
                 vectors = np.stack(same["embedding"].to_numpy()).astype(float)
                 keys = cells(vectors / np.linalg.norm(vectors, axis=1)[:, None])
                 for table, probe in product(range(TABLES), range(1 + PROBES)):
-                    yield pd.DataFrame({"cell": keys[:, table, probe], "own": probe == 0, "node": same["node"].to_numpy(),
-                                        "embedding": same["embedding"].to_numpy()})
+                    yield pd.DataFrame({"cell": keys[:, table, probe], "own": probe == 0, "node": same["node"].to_numpy()})
 
-    kind = nodes.schema["embedding"].dataType.simpleString()
-    return nodes.select("node", "embedding").mapInPandas(run, f"cell long, own boolean, node long, embedding {kind}")
+    return nodes.select("node", "embedding").mapInPandas(run, "cell long, own boolean, node long")
 
 
 def _compare(least: float):
@@ -108,10 +106,12 @@ def _linked_pairs(nodes: DataFrame, least: float) -> DataFrame:
                    "lattice-cells")
     placed = visits.join(sizes, "cell")
     held = placed.where("own").select("cell", F.expr("int(pmod(xxhash64(node), chunks))").alias("chunk"),
-                                      F.lit(False).alias("probing"), "node", "embedding")
+                                      F.lit(False).alias("probing"), "node")
     probing = placed.select("cell", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"),
-                            F.lit(True).alias("probing"), "node", "embedding")
-    together = held.union(probing).repartition("cell", "chunk").sortWithinPartitions("cell", "chunk", "probing")
+                            F.lit(True).alias("probing"), "node")
+    # The vectors join last, so they move through one shuffle only.
+    together = held.union(probing).join(nodes.select("node", "embedding"), "node") \
+        .repartition("cell", "chunk").sortWithinPartitions("cell", "chunk", "probing")
     return stored(together.mapInPandas(_compare(least), "a long, b long").distinct(), "lattice-links")
 
 
