@@ -7,13 +7,12 @@ equal four-bit values, corrected for the values that agree by chance, estimates
 similarity of a candidate pair.  Pairs that the estimate cannot rule out are
 confirmed on the full shingle sets.
 
-Texts with the same words form one node.  A group of thousands of near copies
-has millions of linked pairs, but its component needs only a chain of links, so
-candidates are taken in two steps.  First, for some rounds, nodes that share two
-band keys at once are compared with a pivot of their group, each with the
-likeliest of its pivots, and confirmed links merge components.  Then the estimate is applied to all candidate pairs whose ends still lie
-in different components, and those it leaves are confirmed, so no connection
-between candidates is missed.
+Texts with the same words form one node.  Nodes that share band keys, directly or
+through others, form a family; all links lie within families.  A group of
+thousands of near copies has millions of linked pairs, but its component needs only
+a chain of links.  So a family is split into chunks of bounded size, its nodes
+stream past each chunk, and a node is compared with the parts of a chunk that are
+not known to be connected, until it links with each part or all estimates are used up.
 """
 
 from __future__ import annotations
@@ -27,15 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import keep_rows, stored
-from shelfwise.llm.components import components, relabelled
+from shelfwise.llm.components import components
 
 BANDS, ROWS, BITS = 32, 6, 4
 HASHES = BANDS * ROWS
 LANES = HASHES // 64
-#: Each round joins every band key with the one so many places on.
-ROUNDS = (0, 1, 2, 3)
 #: An estimate this far below the threshold is four standard errors away.
 SLACK = 0.11
+#: How many nodes, and shingles together, a task holds at once.
+CHUNK_NODES, CHUNK_SHINGLES = 2_000, 4_000_000
 SKETCH = "doc_id long, text_key binary, words_key binary, n_shingles long, bands array<long>, bits array<long>"
 
 
@@ -126,86 +125,86 @@ def _text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _estimate(left: str, right: str) -> Column:
-    """Jaccard similarity from the packed bits of two minima lists."""
-    lanes = []
-    for lane in range(LANES):
-        differ = " | ".join(f"({left}[{p * LANES + lane}] ^ {right}[{p * LANES + lane}])" for p in range(BITS))
-        lanes.append(f"bit_count(~({differ}))")
+def _estimates(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Jaccard similarities of one node with others, from the packed bits of their minima."""
+    differ = np.bitwise_or.reduce((others ^ bits).reshape(-1, BITS, LANES), axis=1)
+    equal = 1 - np.bitwise_count(differ.view(np.uint64)).sum(axis=1) / HASHES
     chance = 2.0 ** -BITS
-    return F.expr(f"(({' + '.join(lanes)}) / {HASHES}D - {chance}D) / {1 - chance}D")
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    def shingle_set(text: str) -> set:
-        words = _words(text)
-        return set(zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else {tuple(words)}
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            linked = []
-            for one, other in zip(frame["text_a"], frame["text_b"]):
-                x, y = shingle_set(one), shingle_set(other)
-                both = len(x & y)
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield frame.loc[linked, ["a", "b"]]
-
-    return (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-            .mapInPandas(run, "a long, b long"))
+    return (equal - chance) / (1 - chance)
+
+
+class _Chunk:
+    """The nodes that a task holds, with the parts of them that are connected so far."""
+
+    def __init__(self):
+        self.ids = self.parts = np.empty(0, dtype=np.int64)
+        self.bits = np.empty((0, BITS * LANES), dtype=np.int64)
+        self.sets: list[np.ndarray] = []
+
+    def add(self, ids: np.ndarray, bits: np.ndarray, sets: list[np.ndarray]) -> None:
+        self.ids = np.concatenate([self.ids, ids])
+        self.parts = np.arange(len(self.ids))
+        self.bits = np.concatenate([self.bits, bits])
+        self.sets += sets
+
+    def links(self, node: int, bits: np.ndarray, shingles: np.ndarray, percent: int) -> list[int]:
+        """A smaller node that ``node`` is linked with from each part that has one."""
+        similar = _estimates(bits, self.bits)
+        likely = np.flatnonzero((similar >= percent / 100 - SLACK) & (self.ids < node))
+        found: dict[int, int] = {}
+        for i in likely[np.argsort(-similar[likely])]:
+            if self.parts[i] not in found:
+                both = len(np.intersect1d(shingles, self.sets[i], assume_unique=True))
+                if 100 * both >= percent * (len(shingles) + len(self.sets[i]) - both):
+                    found[self.parts[i]] = int(self.ids[i])
+        if found:
+            own = self.parts[self.ids == node]
+            self.parts[np.isin(self.parts, [*found, *own])] = min([*found, *own])
+        return list(found.values())
 
 
 def _link_nodes(nodes: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``node`` and ``label`` of the components of similar nodes."""
-    least = percent / 100 - SLACK
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "near-bands")
-    members = stored(banded.join(shared, "band"), "near-members")
-    # The text that others were copied from shares most bands with them, so it makes the best pivot.
-    able = stored(nodes.join(members.groupBy("node").agg(F.sum("n").alias("shares")), "node"), "near-candidates")
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text")
-                   .join(able.select("node", "doc_id", "text_key"), F.expr("id <=> doc_id"))
-                   .where(_text_key(F.col("text")) == F.col("text_key"))
-                   .select("node", "text").dropDuplicates(["node"]), "near-texts")
-    bits = able.select("node", "bits", "n_shingles")
-    close = (_estimate("x.bits", "y.bits") >= least) & F.expr(
-        f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
-
-    labels = able.select("node", F.col("node").alias("label"))
-
-    def merge(labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = _confirmed(stored(pairs, "near-pairs"), texts, shingle, percent)
-        ends = links.join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a") \
-            .join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-        return relabelled(labels, components(ends.select(F.col("la").alias("a"), F.col("lb").alias("b"))))
-
-    for step in ROUNDS:
-        twice = F.expr(f"transform(bands, (v, i) -> xxhash64(v, bands[(i + {step}) % {BANDS}]))") if step else F.col("bands")
-        at = stored(able.select("node", "shares", F.explode(twice).alias("band")).join(labels, "node"), "near-doubles")
-        pivots = stored(at.groupBy("band").agg(
-            F.max(F.struct("shares", "node", "label")).alias("pivot"),
-            F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-            .select("band", F.col("pivot.node").alias("other"), F.col("pivot.label").alias("other_label")),
-            "near-pivots")
-        met = at.join(pivots, "band").where("label != other_label").select("node", "other").distinct()
-        rated = (met.alias("m").join(bits.alias("x"), F.expr("x.node = m.other"))
-                 .join(bits.alias("y"), F.expr("y.node = m.node")).where(close)
-                 .select("m.node", "m.other", _estimate("x.bits", "y.bits").alias("similar")))
-        best = rated.groupBy("node").agg(F.max(F.struct("similar", "other")).alias("best"))
-        labels = merge(labels, best.select(F.col("node").alias("a"), F.col("best.other").alias("b")))
-
-    current = stored(members.select("node", "band").join(labels, "node"), "near-current")
-    unsettled = current.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")) \
-        .where("low < high").select("band")
-    at = stored(current.join(unsettled, "band").join(
-        able.select("node", "bits", "n_shingles", F.expr("transform(bands, v -> int(v >> 32))").alias("bands")), "node"),
-        "near-unsettled")
-    # A pair that shares several bands counts in the first of them only.
-    first = F.expr("element_at(filter(x.bands, v -> array_contains(y.bands, v)), 1) = int(x.band >> 32)")
-    rest = at.alias("x").join(at.alias("y"), F.expr("x.band = y.band and x.label < y.label") & close & first) \
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    return merge(labels, rest)
+    shared = stored(banded.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").select("band", "first"), "near-bands")
+    meetings = stored(banded.join(shared, "band").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct(),
+                      "near-meetings")
+    families = components(meetings).withColumnRenamed("label", "family")
+    able = stored(nodes.select("node", "doc_id", "text_key", "n_shingles", "bits").join(families, "node"), "near-candidates")
+    texts = docs.select(F.col("doc_id").alias("id"), "text") \
+        .join(able.select("node", "doc_id", "text_key"), F.expr("id <=> doc_id")) \
+        .where(_text_key(F.col("text")) == F.col("text_key")).select("node", "text")
+    texts = stored(texts.dropDuplicates(["node"]), "near-texts")
+    sizes = able.groupBy("family").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / CHUNK_NODES, F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias("chunks"))
+    placed = able.select("node", "family", "bits").join(stored(sizes, "near-families"), "family")
+    held = placed.select("family", F.expr("int(pmod(xxhash64(node), chunks))").alias("chunk"), F.lit(False).alias("passing"),
+                         "node", "bits")
+    passing = placed.select("family", F.explode(F.expr("sequence(0, chunks - 1)")).alias("chunk"),
+                            F.lit(True).alias("passing"), "node", "bits")
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        with np.errstate(over="ignore"):
+            sketcher = _Sketcher(shingle)
+            current, chunk = None, _Chunk()
+            for frame in frames:
+                links = []
+                for key, rows in frame.groupby(["family", "chunk", "passing"], sort=False):
+                    if key[:2] != current:
+                        current, chunk = key[:2], _Chunk()
+                    ids, bits = rows["node"].to_numpy(), np.stack(rows["bits"].to_numpy())
+                    sets = [sketcher.shingles(sketcher.words(text)) for text in rows["text"]]
+                    if key[2]:
+                        links += [(node, other) for node, b, s in zip(ids, bits, sets)
+                                  for other in chunk.links(node, b, s, percent)]
+                    else:
+                        chunk.add(ids, bits, sets)
+                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    together = held.union(passing).join(texts, "node").repartition("family", "chunk") \
+        .sortWithinPartitions("family", "chunk", "passing")
+    return components(together.mapInPandas(run, "a long, b long"))
 
 
 def near_groups(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
