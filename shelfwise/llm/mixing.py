@@ -105,8 +105,9 @@ def memberships(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) ->
 def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``members`` with ``rate``: how many copies of each document the mix expects.
 
-    Targets are the ``weights`` of as many tokens as the corpus can supply without
-    repeating a domain.  Domains without documents are left out.  If no rates meet
+    The domain with the largest weight is taken whole, and the other targets follow
+    from the ``weights``; a domain with fewer tokens than its target keeps those it
+    has.  Domains without documents are left out.  If no rates meet
     all targets, the result is the closest mix.  Raises an error if the steps do
     not settle.
     """
@@ -122,7 +123,8 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     there = now > 0
     if not there.any():
         return members.withColumn("rate", F.lit(1.0))
-    target = np.where(there, share * (now[there] / share[there]).min(), 0.0)
+    main = np.where(there, share, 0.0).argmax()
+    target = np.minimum(share * now[main] / share[main], now)
     inverse = np.linalg.pinv(sums(*(tokens * x * y for x in p for y in p)).reshape(len(p), len(p)))
     rate, before = F.lit(1.0), np.full(len(p), np.inf)
     for step in range(MOST_STEPS):

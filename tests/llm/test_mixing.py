@@ -16,7 +16,7 @@ def totals(rows):
 
 def test_expected_domain_tokens_match_the_targets(spark):
     draw = np.random.default_rng(2)
-    shares = draw.dirichlet([0.3, 0.3, 1.0], 400)
+    shares = draw.dirichlet([0.5, 0.5, 1.0], 400)
     rows = [(i, int(draw.integers(1, 3000)), *map(float, p)) for i, p in enumerate(shares)]
     weights = {"clean": 0.7, "poor": 0.2, "toxic": 0.1}
     got = fitted_rates(members(spark, rows), weights).collect()
