@@ -70,13 +70,19 @@ def daily_sales(fact: DataFrame) -> DataFrame:
     ).orderBy("sale_date")
 
 
-def store_sales(fact: DataFrame, stores: DataFrame) -> DataFrame:
-    """Revenue, profit, orders, items and average order per store, with a dense
-    revenue rank and each store's share of all revenue."""
-    per = fact.groupBy("store_id", "sale_id").agg(
+def store_totals(fact: DataFrame) -> DataFrame:
+    """Revenue, profit, orders and items per store."""
+    return fact.groupBy("store_id", "sale_id").agg(
         F.sum("total_amount").alias("a"), F.sum("profit_amount").alias("p"), F.sum("quantity").alias("q")
     ).groupBy("store_id").agg(F.sum("a").alias("total_revenue"), F.sum("p").alias("total_profit"),
                               F.count(F.lit(1)).alias("orders_count"), F.sum("q").alias("items_sold"))
+
+
+def store_sales(fact: DataFrame | None, stores: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Revenue, profit, orders, items and average order per store, with a dense
+    revenue rank and each store's share of all revenue.  Callers that have the
+    ``store_totals`` of the fact give these instead."""
+    per = store_totals(fact) if totals is None else totals
     s = per.join(stores.select("store_id", "store_name", "city"), "store_id", "left")
     # Store ids have five digits, so windows over all stores stay small.
     s = s.selectExpr("*", "sum(total_revenue) OVER () AS _all",
@@ -173,15 +179,23 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
         .where("_rn = 1").drop("_rn")
 
 
-def inventory_balance(snapshots: DataFrame, fact: DataFrame, stores: DataFrame, products: DataFrame,
-                      as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def recent_units(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per store and product ever sold, the units sold on or after ``as_of − 30`` days (null if none)."""
+    recent = F.expr(f"CASE WHEN sale_date >= date_sub(DATE'{as_of.isoformat()}', {VELOCITY_DAYS}) THEN quantity END")
+    return fact.groupBy("store_id", "product_id").agg(F.sum(recent).alias("_units"))
+
+
+def inventory_balance(snapshots: DataFrame, fact: DataFrame | None, stores: DataFrame, products: DataFrame,
+                      as_of: dt.date = DEFAULT_AS_OF, velocity: DataFrame | None = None) -> DataFrame:
     """Latest stock per store and product with 30-day sales velocity, days of
     stock left, a stock status and the stock rank inside the category.
 
     Velocity counts sales on or after ``as_of − 30`` days, with no upper bound.
+    Callers that have the ``recent_units`` of the fact give these instead.
     """
-    velocity = fact.where(f"sale_date >= date_sub(DATE'{as_of.isoformat()}', {VELOCITY_DAYS})") \
-        .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_units"))
+    if velocity is None:
+        velocity = fact.where(f"sale_date >= date_sub(DATE'{as_of.isoformat()}', {VELOCITY_DAYS})") \
+            .groupBy("store_id", "product_id").agg(F.sum("quantity").alias("_units"))
     s = latest_snapshots(snapshots).select("store_id", "product_id", "quantity_on_hand", "reorder_level")
     s = (s.join(velocity, ["store_id", "product_id"], "left")
          .join(stores.select("store_id", "store_name"), "store_id", "left")

@@ -124,14 +124,14 @@ def stock_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 def orphan_facts_report(spark: SparkSession, source_dir: str) -> DataFrame:
     f, products, fact = _fact(spark, source_dir)
-    fact = pin(fact)
+    fact = pin(fact.select("product_id", "customer_id", "store_id", "total_amount"))
     return A.orphan_facts_report(fact, products, star.customer_dim(f), star.store_dim(f, sales=fact))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     f, products, fact = _fact(spark, source_dir)
-    fact = pin(fact)
-    return A.revenue_reconciliation(fact, M.daily_sales(fact), M.store_sales(fact, star.store_dim(f, sales=fact)),
+    totals = pin(M.store_totals(fact))
+    return A.revenue_reconciliation(fact, M.daily_sales(fact), M.store_sales(None, star.store_dim(f, sales=totals), totals),
                                     M.product_sales(fact, products))
 
 

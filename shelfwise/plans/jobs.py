@@ -157,9 +157,9 @@ def mart_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     f = feeds(spark, source_dir)
-    # The fact feeds both the mart and the store list, so it is written once.
-    fact = pin(star.sales_fact(f))
-    return M.store_sales(fact, star.store_dim(f, sales=fact))
+    # The totals feed both the mart and the store list, so they are computed once.
+    totals = pin(M.store_totals(star.sales_fact(f)))
+    return M.store_sales(None, star.store_dim(f, sales=totals), totals)
 
 
 def mart_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,10 +182,11 @@ def mart_inventory_balance(spark: SparkSession, source_dir: str,
                            as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     f = feeds(spark, source_dir)
     products = pin(star.product_dim(f))
-    fact = pin(star.sales_fact(f, products))
-    snapshots = pin(star.snapshot_table(f))
-    stores = star.store_dim(f, sales=fact, inventory=snapshots)
-    return M.inventory_balance(snapshots, fact, stores, products, as_of)
+    units = pin(M.recent_units(star.sales_fact(f, products), as_of))
+    # Only the latest row of each store and product counts, so only these are pinned.
+    snapshots = pin(M.latest_snapshots(star.snapshot_table(f)))
+    stores = star.store_dim(f, sales=units, inventory=snapshots)
+    return M.inventory_balance(snapshots, None, stores, products, as_of, units)
 
 
 # --- warehouse runs -----------------------------------------------------------
