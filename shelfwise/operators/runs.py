@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.arith import div_round_sql
+
 RUN_COLUMNS = ["run_id", "run_type", "status", "started_at", "finished_at", "duration_seconds",
                "rows_extracted", "rows_loaded", "error_message"]
 
@@ -39,3 +41,22 @@ def run_reliability(runs: DataFrame) -> DataFrame:
         "CAST(median_duration_seconds AS DECIMAL(8,2)) AS median_duration_seconds",
         "CAST(max_duration_seconds AS DECIMAL(8,2)) AS max_duration_seconds",
         "CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded")
+
+
+def feed_quality_trend(run_log: DataFrame) -> DataFrame:
+    """Rows delivered, kept, repeated and dropped per week and feed, from the metrics of successful runs.
+
+    Runs whose metrics are not a JSON object with an object of feeds under
+    ``sources`` are left out.  A missing count is 0; weeks start on Monday.
+    """
+    counts = {"input_rows": "input", "valid_rows": "valid", "duplicate_rows": "duplicates", "dropped_rows": "dropped"}
+    schema = "sources map<string, struct<" + ", ".join(f"{c}: bigint" for c in counts.values()) + ">>"
+    feeds = run_log.where("status = 'SUCCESS'").select(
+        F.date_trunc("week", "started_at").cast("date").alias("week_start"),
+        F.explode(F.from_json("source_metrics", schema)["sources"]).alias("feed", "m"))
+    rows = feeds.select("week_start", "feed", *(F.coalesce(F.col(f"m.{c}"), F.lit(0).cast("long")).alias(n) for n, c in counts.items()))
+    weekly = rows.groupBy("week_start", "feed").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("input_rows") == 0).alias("empty_runs"),
+        *(F.sum(n).alias(n) for n in counts))
+    share = div_round_sql("CAST(dropped_rows AS DECIMAL(20,0)) * 100", "CAST(input_rows AS DECIMAL(20,0))", 2, 18)
+    return weekly.selectExpr("*", f"CASE WHEN input_rows > 0 THEN {share} END AS dropped_pct")

@@ -225,3 +225,7 @@ def run_history(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
 
 def run_reliability(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.run_reliability(feeds(spark, source_dir).run_log)
+
+
+def feed_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.feed_quality_trend(feeds(spark, source_dir).run_log)
