@@ -20,7 +20,6 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -153,10 +152,15 @@ class TrieEncoder:
         return b"".join(self.parts[np.frombuffer(ids, dtype="<u4")].tolist()).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=1)
+_ENCODERS: dict[str, TrieEncoder] = {}
+
+
 def _encoder(vocabulary: str) -> TrieEncoder:
-    """One encoder for all tasks of a Python worker."""
-    return TrieEncoder(vocabulary)
+    """One encoder for all tasks of a Python worker that imports this module."""
+    if vocabulary not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[vocabulary] = TrieEncoder(vocabulary)
+    return _ENCODERS[vocabulary]
 
 
 def _batches(texts: list[str], most: int) -> Iterator[list[str]]:

@@ -6,7 +6,7 @@ import corpus_pipeline
 from shelfwise.llm.common import table
 
 
-def test_each_stage_leaves_fewer_documents_and_the_last_encodes_them(spark, data_root, scratch):
+def test_each_stage_takes_what_the_one_before_left(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     docs = table(spark, folder, "documents")
     columns, before = docs.columns, docs.count()
@@ -15,7 +15,8 @@ def test_each_stage_leaves_fewer_documents_and_the_last_encodes_them(spark, data
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
         assert docs.columns == columns
-        assert 0 < docs.count() <= before
+        # A mix may take a few documents twice.
+        assert 0 < docs.count() <= before * (1.1 if name == "domain mix" else 1)
         before = docs.count()
     encoded = corpus_pipeline.encode_texts(spark, docs, folder)
     assert encoded.count() == before
