@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import json
+import sys
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Executors parse documents without importing this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PRODUCT_FIELDS = ("product_id", "product_name", "category", "brand", "cost_price",
                   "retail_price", "is_active", "updated_at")
 
