@@ -27,6 +27,8 @@ WEIGHTS = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}
 #: How many labelled documents the classifier is fitted on at most.
 LABELLED = 5_000
 CUE_WORDS = 60
+#: A domain with a smaller share of all tokens has no documents of its own to steer.
+LEAST_SHARE = 0.001
 TOLERANCE = 1e-6
 MOST_STEPS = 500
 
@@ -107,7 +109,7 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
 
     The domain with the largest weight is taken whole, and the other targets follow
     from the ``weights``; a domain with fewer tokens than its target keeps those it
-    has.  Domains without documents are left out.  If no rates meet
+    has.  Domains with next to no tokens are left out.  If no rates meet
     all targets, the result is the closest mix.  Raises an error if the steps do
     not settle.
     """
@@ -119,12 +121,11 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
         return np.array([v or 0.0 for v in members.agg(*(F.sum(c) for c in columns)).first()], dtype=float)
 
     now = sums(*(tokens * x for x in p))
-    share = np.array([weights[d] for d in names])
-    there = now > 0
-    if not there.any():
+    there = np.flatnonzero(now > LEAST_SHARE * now.sum())
+    if not len(there):
         return members.withColumn("rate", F.lit(1.0))
-    main = np.where(there, share, 0.0).argmax()
-    target = np.minimum(share * now[main] / share[main], now)
+    p, now, share = [p[i] for i in there], now[there], np.array([weights[names[i]] for i in there])
+    target = np.minimum(share * now[share.argmax()] / share.max(), now)
     inverse = np.linalg.pinv(sums(*(tokens * x * y for x in p for y in p)).reshape(len(p), len(p)))
     rate, before = F.lit(1.0), np.full(len(p), np.inf)
     for step in range(MOST_STEPS):

@@ -1,6 +1,6 @@
 """A quality classifier from an interpolated modified Kneser-Ney language model.
 
-The model is trained on all trusted texts.  Characters are folded to 32 signs
+The model is trained on half of the trusted texts, and the other half, new to it, sets the limits.  Characters are folded to 32 signs
 (letters without accents, any capital, digits, blanks, punctuation, other signs),
 so junk such as word lists, symbol noise, shouting and stuck repetitions looks
 unlikely in every language, and the model has a proven size: at most 32^4 grams,
@@ -128,8 +128,11 @@ def surprise(model: DataFrame):
 def _with_limits(docs: DataFrame, labels: DataFrame, quantile: float) -> tuple[DataFrame, DataFrame]:
     """Documents with ``_cost`` and ``_chars``, and for each language ``usual`` and ``most``."""
     trusted_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
+    # A model finds the texts it was trained on too likely, so limits come from others.
+    half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
+    training, trusted_ids = trusted_ids.where(half == 0), trusted_ids.where(half == 1)
     # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
-    trusted_texts = docs.select("doc_id", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    trusted_texts = docs.select("doc_id", "text").join(training.hint("merge"), "doc_id", "left_semi")
     cost = surprise(probabilities(gram_counts(trusted_texts)))
     scored = docs.withColumn("_cost", cost(F.col("text"))) \
         .withColumn("_chars", F.coalesce(F.char_length("text"), F.lit(0)))
