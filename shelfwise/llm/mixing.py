@@ -7,12 +7,14 @@ problem: the expected tokens of each domain shall match the domain's target, no
 rate may be negative, and rates shall stay close to one.
 
 The problem has as many unknowns as documents but only one residual per domain.
-Each step of the projected gradient therefore is one aggregation to a few sums,
-followed by a column expression; no rates are moved or collected.
+A document's rate therefore follows from one price per domain, and Newton steps
+find the prices.  Each step is one aggregation to a few sums; no rates are moved or
+collected.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import stored
 
+log = logging.getLogger(__name__)
+
 #: Domains of labelled documents, by the first rule that holds.
 DOMAINS = {"toxic": "toxic = 1", "poor": "quality = 0", "clean": "quality = 1"}
 WEIGHTS = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}
@@ -29,8 +33,12 @@ LABELLED = 5_000
 CUE_WORDS = 60
 #: A domain with a smaller share of all tokens has no documents of its own to steer.
 LEAST_SHARE = 0.001
+#: How little it counts that rates stay close to one, against a missed target.
+SLACK = 1e-8
 TOLERANCE = 1e-6
-MOST_STEPS = 500
+#: Missed shares from this on are logged.
+LEAST_MISS = 1e-3
+MOST_STEPS = 100
 
 _WORDS = "split(lower(text), '[\\\\s.,;:!?]+')"
 #: Each feature is a number whose place among the limits is what the classifier sees.
@@ -108,37 +116,55 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``members`` with ``rate``: how many copies of each document the mix expects.
 
     The domain with the largest weight is taken whole, and the other targets follow
-    from the ``weights``; a domain with fewer tokens than its target keeps those it
-    has.  Domains with next to no tokens are left out.  If no rates meet
-    all targets, the result is the closest mix.  Raises an error if the steps do
-    not settle.
+    from the ``weights``, so documents of a scarce domain get rates above one.
+    Domains with next to no tokens are left out.
+    If no rates meet all targets, the result is the closest mix, and the shares it
+    reaches are logged.  Raises an error if the steps do not settle.
     """
     names = [d for d in weights if weights[d] > 0]
     p = [F.col(f"p_{d}") for d in names]
-    tokens = F.col("n_tokens").cast("double")
+    # Documents of equal probabilities have equal rates.
+    alike = stored(members.groupBy(*p).agg(F.sum("n_tokens").cast("double").alias("tokens")), "mix-members")
+    tokens = F.col("tokens")
 
     def sums(*columns: Column) -> np.ndarray:
-        return np.array([v or 0.0 for v in members.agg(*(F.sum(c) for c in columns)).first()], dtype=float)
+        return np.array([v or 0.0 for v in alike.agg(*(F.sum(c) for c in columns)).first()], dtype=float)
 
     now = sums(*(tokens * x for x in p))
     there = np.flatnonzero(now > LEAST_SHARE * now.sum())
-    if not len(there):
+    share = np.array([weights[names[i]] for i in there], dtype=float)
+    if not share.any():
         return members.withColumn("rate", F.lit(1.0))
-    p, now, share = [p[i] for i in there], now[there], np.array([weights[names[i]] for i in there])
-    target = np.minimum(share * now[share.argmax()] / share.max(), now)
-    inverse = np.linalg.pinv(sums(*(tokens * x * y for x in p for y in p)).reshape(len(p), len(p)))
-    rate, before = F.lit(1.0), np.full(len(p), np.inf)
-    for step in range(MOST_STEPS):
-        miss = sums(*(tokens * x * rate for x in p)) - target
-        if np.abs(miss - before).max() <= TOLERANCE * target.sum():
-            return members.withColumn("rate", rate)
-        before = miss
-        change = inverse @ miss
-        rate = F.greatest(F.lit(0.0), rate - sum((x * float(c) for x, c in zip(p, change)), F.lit(0.0)))
-        if step % 20 == 19:  # keeps the expression short
-            members = stored(members.withColumn("_rate", rate).drop("_last")
-                             .withColumnRenamed("_rate", "_last"), "mix-rates")
-            rate = F.col("_last")
+    names, p, now = [names[i] for i in there], [p[i] for i in there], now[there]
+    total, k = now.sum(), len(p)
+    target = share * now[share.argmax()] / share.max() / total
+
+    def rate(price: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((x * float(c) for x, c in zip(p, price)), F.lit(1.0)))
+
+    def state(price: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The value to minimize, the share of tokens in each domain, and how these answer to the prices."""
+        r = rate(price)
+        got = sums(tokens * r * r, *(tokens * x * r for x in p),
+                   *(F.when(r > 0, tokens * x * y).otherwise(0.0) for x in p for y in p)) / total
+        return got[0] / 2 - price @ target + SLACK * price @ price / 2, got[1:k + 1], got[k + 1:].reshape(k, k)
+
+    price = np.zeros(k)
+    value, reached, answer = state(price)
+    for _ in range(MOST_STEPS):
+        slope = reached - target + SLACK * price
+        if np.abs(slope).max() <= TOLERANCE * target.sum():
+            if np.abs(reached - target).max() > LEAST_MISS * target.sum():
+                log.warning("domain shares of the mix (reached, wanted): %s", {
+                    d: (round(float(a), 4), round(float(b), 4))
+                    for d, a, b in zip(names, reached / reached.sum(), target / target.sum())})
+            return members.withColumn("rate", rate(price))
+        step = np.linalg.solve(answer + SLACK * np.eye(k), -slope)
+        after = state(price + step)
+        while after[0] > value + 1e-4 * slope @ step + 1e-12 * abs(value) and np.abs(step).max() > 1e-12:
+            step = step / 2
+            after = state(price + step)
+        price, (value, reached, answer) = price + step, after
     raise RuntimeError(f"document rates have not settled after {MOST_STEPS} steps")
 
 

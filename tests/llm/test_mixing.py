@@ -33,6 +33,16 @@ def test_targets_out_of_reach_give_the_closest_mix(spark):
     assert two > one
 
 
+def test_scarce_domains_are_raised_to_their_targets(spark):
+    rows = [(i, 100, 0.01, 0.01, 0.98) if i % 9 else (i, 100, 0.8, 0.0, 0.2) for i in range(900)]
+    rows += [(i, 100, 0.0, 0.9, 0.1) for i in range(900, 905)]
+    weights = {"clean": 0.9, "poor": 0.04, "toxic": 0.06}
+    got = fitted_rates(members(spark, rows), weights).collect()
+    sums = totals(got)
+    assert {d: v / sum(sums.values()) for d, v in sums.items()} == pytest.approx(weights, abs=1e-3)
+    assert all(r.rate > 1 for r in got if r.doc_id >= 900)
+
+
 def corpus(spark):
     clean = [f"the quiet river runs past the old mill and number {i} stays there" for i in range(60)]
     toxic = [f"you are a wretch and a lout said number {i} to the old mill" for i in range(20)]
