@@ -2,8 +2,9 @@
 
 Strong patterns are secrets wherever they stand.  Weak ones (an identifier that
 could name an account, a random-looking string, an endpoint) mean little alone, so
-they are reported only if a complementary part lies near them in the same text:
-an identifier or endpoint needs a secret, a secret an identifier or endpoint.
+they are reported only if a complementary part lies near them in the same text or in
+the same block of settings: an identifier or endpoint needs a secret, a secret an
+identifier or endpoint.
 
 Everything is Spark's own expressions.  Matches become rows with the lengths of the
 match and of the gap before it, running sums give their positions, and an
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import stored
 
-#: How many characters may lie between the starts of two parts that belong together.
+#: How many characters may lie between two parts that belong together.
 REACH = 300
 
 
@@ -45,6 +46,9 @@ PATTERNS = (
             "secret", False),
     Pattern("endpoint", r"""\b[a-z][a-z0-9+]{1,9}://[^\s"'<>]+""", "endpoint", False),
 )
+#: Lines of settings, comments, section names or brackets without a blank line between them belong together at any length.
+SETTINGS = Pattern("settings", r"""(?m)(?:^[\x20\t]*+(?:(?:-|export)\x20)?+(?:["'\w.-]++[\x20\t]*+[:=]|[#;\[\]{}])[^\n]*+\n?+){2,}+""",
+                   "scope", False)
 PARTNERS = {"identifier": ["secret"], "endpoint": ["secret"], "secret": ["identifier", "endpoint"]}
 
 
@@ -64,10 +68,10 @@ def _matches(order: int, p: Pattern) -> Column:
 
 
 def _spans(docs: DataFrame) -> DataFrame:
-    """``key``, ``order`` (of the pattern), ``start`` and ``end`` of every valid match, once for equal texts."""
+    """``key``, ``order`` (of the pattern; blocks of settings last), ``start`` and ``end`` of every valid match, once for equal texts."""
     texts = docs.select("text").where("text is not null")
     found = texts.select(_text_key(F.col("text")).alias("key"), F.explode(F.flatten(F.array_compact(F.array(
-        *(_matches(i, p) for i, p in enumerate(PATTERNS)))))).alias("m"))
+        *(_matches(i, p) for i, p in enumerate((*PATTERNS, SETTINGS))))))).alias("m"))
     run = Window.partitionBy("key", "order").orderBy("at")
     return found.select("key", "m.*").dropDuplicates(["key", "order", "at"]) \
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(run)) \
@@ -75,18 +79,27 @@ def _spans(docs: DataFrame) -> DataFrame:
 
 
 def _linked(spans: DataFrame) -> DataFrame:
-    """The weak spans that have a partner within reach and do not repeat a strong one."""
+    """The weak spans that have a partner within reach or in their block of settings and do not repeat a strong one."""
     named = spans.join(F.broadcast(spans.sparkSession.createDataFrame(
         [(i, p.role, p.strong, PARTNERS[p.role]) for i, p in enumerate(PATTERNS)],
         "order int, role string, strong boolean, partners array<string>")), "order")
-    here = named.withColumn("bin", F.expr(f"start div {REACH}"))
-    near = named.withColumn("bin", F.explode(F.expr(f"sequence(start div {REACH} - 1, start div {REACH} + 1)")))
-    weak = here.where("not strong").alias("w")
-    partner = F.expr(f"""w.key = p.key and w.bin = p.bin and array_contains(w.partners, p.role)
-                         and abs(w.start - p.start) <= {REACH} and (w.end <= p.start or p.end <= w.start)""")
-    linked = weak.join(near.alias("p"), partner, "left_semi")
+    # The gap lies between an end and a start, so both ends of a part are looked up, and those of its partners nearby.
+    ends = named.withColumn("bin", F.explode(F.expr(f"array_distinct(array(start div {REACH}, end div {REACH}))")))
+    near = named.withColumn("bin", F.explode(F.expr(
+        f"array_distinct(flatten(transform(array(start div {REACH}, end div {REACH}), b -> array(b - 1, b, b + 1))))")))
+    fits = "w.key = p.key and array_contains(w.partners, p.role) and (w.end <= p.start or p.end <= w.start)"
+    close = ends.where("not strong").alias("w").join(near.alias("p"), F.expr(
+        f"{fits} and w.bin = p.bin and greatest(w.start, p.start) - least(w.end, p.end) <= {REACH}"), "left_semi")
     # Long spans reach over several bins, so overlaps are looked up in every bin that a span touches.
     touched = F.explode(F.expr(f"sequence(start div {REACH}, (end - 1) div {REACH})"))
+    blocks = spans.where(F.col("order") == len(PATTERNS)).withColumn("bin", touched)
+    inside = named.withColumn("bin", F.expr(f"start div {REACH}")).alias("s").join(blocks.alias("b"), F.expr(
+        "s.key = b.key and s.bin = b.bin and s.start >= b.start and s.start < b.end")) \
+        .select("s.*", F.col("b.start").alias("block"))
+    together = inside.where("not strong").alias("w").join(
+        inside.alias("p"), F.expr(f"{fits} and w.block = p.block"), "left_semi")
+    linked = close.select(*named.columns).unionByName(together.select(*named.columns)) \
+        .dropDuplicates(["key", "order", "start", "end"])
     covered = linked.withColumn("bin", touched).alias("w").join(
         named.where("strong").withColumn("bin", touched).alias("p"),
         F.expr("w.key = p.key and w.bin = p.bin and w.start < p.end and p.start < w.end"), "left_semi")

@@ -49,5 +49,16 @@ def test_weak_parts_are_reported_only_together(spark):
     assert got[0].endswith(f"random:{start}:{start + len(random_part)}")
 
 
+def test_long_parts_and_blocks_of_settings_are_linked(spark):
+    long_key = "Zk3" + "qW9xLm2B" * 50
+    lines = "".join(f"option_{i} = {i}\n" for i in range(60))
+    texts = [f"{long_key} login: someone", f"login: someone {long_key}", f"see db://host.example/{'x' * 700} with {long_key}",
+             f"login: someone\n{lines}key_data: {long_key}\n", f"login: someone\n{lines}\n{lines}key_data: {long_key}\n",
+             f"{long_key}{' and so on' * 31} login: someone"]
+    got = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",") if s] for r in secret_spans(frame(spark, texts)).collect()}
+    assert got == {0: ["random", "account"], 1: ["account", "random"], 2: ["endpoint", "random"],
+                   3: ["account", "random"], 4: [], 5: []}
+
+
 def test_no_documents_give_no_rows(spark):
     assert secret_spans(frame(spark, [])).collect() == []
