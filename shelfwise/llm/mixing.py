@@ -31,10 +31,10 @@ WEIGHTS = {"clean": 0.94, "poor": 0.04, "toxic": 0.02}
 #: How many labelled documents the classifier is fitted on at most.
 LABELLED = 5_000
 CUE_WORDS = 60
-#: A domain with a smaller share of all tokens has no documents of its own to steer.
+#: A wanted domain with a smaller share of all tokens has no documents of its own to steer.
 LEAST_SHARE = 0.001
 #: How little it counts that rates stay close to one, against a missed target.
-SLACK = 1e-8
+SLACK = 1e-6
 TOLERANCE = 1e-6
 #: Missed shares from this on are logged.
 LEAST_MISS = 1e-3
@@ -116,12 +116,13 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
     """``members`` with ``rate``: how many copies of each document the mix expects.
 
     The domain with the largest weight is taken whole, and the other targets follow
-    from the ``weights``, so documents of a scarce domain get rates above one.
-    Domains with next to no tokens are left out.
+    from the ``weights``, so documents of a scarce domain get rates above one and
+    a domain of weight 0 is kept out.  Domains that are wanted but have next to no tokens
+    are left out of the fit.
     If no rates meet all targets, the result is the closest mix, and the shares it
     reaches are logged.  Raises an error if the steps do not settle.
     """
-    names = [d for d in weights if weights[d] > 0]
+    names = list(weights)
     p = [F.col(f"p_{d}") for d in names]
     # Documents of equal probabilities have equal rates.
     alike = stored(members.groupBy(*p).agg(F.sum("n_tokens").cast("double").alias("tokens")), "mix-members")
@@ -131,8 +132,9 @@ def fitted_rates(members: DataFrame, weights: dict[str, float]) -> DataFrame:
         return np.array([v or 0.0 for v in alike.agg(*(F.sum(c) for c in columns)).first()], dtype=float)
 
     now = sums(*(tokens * x for x in p))
-    there = np.flatnonzero(now > LEAST_SHARE * now.sum())
-    share = np.array([weights[names[i]] for i in there], dtype=float)
+    wanted = np.array([weights[d] for d in names], dtype=float)
+    there = np.flatnonzero(now > np.where(wanted > 0, LEAST_SHARE * now.sum(), 0))
+    share = wanted[there]
     if not share.any():
         return members.withColumn("rate", F.lit(1.0))
     names, p, now = [names[i] for i in there], [p[i] for i in there], now[there]

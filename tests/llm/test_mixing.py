@@ -43,6 +43,12 @@ def test_scarce_domains_are_raised_to_their_targets(spark):
     assert all(r.rate > 1 for r in got if r.doc_id >= 900)
 
 
+def test_domains_of_weight_zero_are_kept_out(spark):
+    rows = [(i, 100, 0.0, 0.1, 0.9) for i in range(90)] + [(i, 100, 0.95, 0.0, 0.05) for i in range(90, 100)]
+    got = fitted_rates(members(spark, rows), {"clean": 0.9, "poor": 0.1, "toxic": 0}).collect()
+    assert all((r.rate < 0.01) == (r.doc_id >= 90) for r in got)
+
+
 def corpus(spark):
     clean = [f"the quiet river runs past the old mill and number {i} stays there" for i in range(60)]
     toxic = [f"you are a wretch and a lout said number {i} to the old mill" for i in range(20)]
