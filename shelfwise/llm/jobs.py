@@ -14,6 +14,7 @@ from shelfwise.llm.mixing import mixing_rates
 from shelfwise.llm.near_dedup import near_groups
 from shelfwise.llm.page_text import main_texts
 from shelfwise.llm.quality_model import quality_verdicts
+from shelfwise.llm.shuffled_shards import shard_digests
 from shelfwise.llm.trie_bpe import encoded_documents
 
 
@@ -62,3 +63,8 @@ def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's main text."""
     return main_texts(table(spark, folder, "pages"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sixteen shuffled shards of equal row counts."""
+    return shard_digests(table(spark, folder, "documents"))
