@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.arith import div_round_sql
@@ -53,13 +53,13 @@ def split_at_checkpoint(df: DataFrame, ts: Column | str, checkpoint: dt.datetime
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list[str], keep: tuple[str, ...] = (),
-           guard: str | None = None) -> DataFrame:
+           guard: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` on ``keys``: the incoming row wins, nulls included.
 
     ``keep`` names target columns an update leaves as they were (for example
-    ``created_at`` or a surrogate key).  With ``guard`` (a column name) an
-    incoming row replaces a stored one only when its ``guard`` value is equal
-    or newer.  Target rows whose key is not in the batch are untouched and
+    ``created_at`` or a surrogate key).  With ``guard`` an incoming row replaces
+    a stored one only when its ``guard`` columns, compared in order with nulls
+    first, are equal or greater (``strict``: greater).  Target rows whose key is not in the batch are untouched and
     nothing is deleted.
     """
     cols = target.columns
@@ -68,15 +68,15 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str], keep: tuple[str
         if c not in batch.columns:
             batch = batch.withColumn(c, F.lit(None).cast(types[c]))
     batch = batch.select(*cols)
-    if guard is None and not keep:
+    if not guard and not keep:
         untouched = target.join(batch.select(*keys), keys, "left_anti")
         return untouched.unionByName(batch)
-    looked_up = list(keep) + ([guard] if guard and guard not in keep else [])
-    stored = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in looked_up])
+    looked_up = list(dict.fromkeys((*keep, *guard)))
+    stored = target.select(*keys, F.lit(True).alias("_known"), *[F.col(c).alias(f"_old_{c}") for c in looked_up])
     joined = batch.join(stored, keys, "left")
-    if guard is not None:
-        old = F.col(f"_old_{guard}")
-        joined = joined.where(old.isNull() | (F.col(guard) >= old))
+    if guard:
+        new, old = F.struct(*guard), F.struct(*[F.col(f"_old_{c}").alias(c) for c in guard])
+        joined = joined.where(F.col("_known").isNull() | (new > old if strict else new >= old))
     incoming = joined.select(*[
         F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in keep else F.col(c) for c in cols])
     untouched = target.join(incoming.select(*keys), keys, "left_anti")
@@ -145,7 +145,7 @@ def merge_sales(fact: DataFrame, batch: DataFrame, newer_or_equal: bool = False)
     ``updated_at`` is equal or newer.
     """
     return upsert(fact, batch.select(*fact.columns), ["sale_id"],
-                  guard="updated_at" if newer_or_equal else None)
+                  guard=("updated_at",) if newer_or_equal else ())
 
 
 def new_stores(existing: DataFrame, store_ids: DataFrame) -> DataFrame:
@@ -183,21 +183,13 @@ def append_snapshots(snapshots: DataFrame, batch: DataFrame) -> DataFrame:
         rows_not_stored(snapshots, batch.select(*SNAPSHOT_COLUMNS)))
 
 
-# Up to this many new rows, surrogate keys come from one window over the new
-# rows; beyond it, from range-split positions spread over many tasks.
-SINGLE_TASK_NUMBERING_LIMIT = 1_000_000
-
-
-def assign_keys(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str,
-                bound: int | None = None) -> DataFrame:
+def assign_keys(existing: DataFrame, incoming: DataFrame, natural: list[str], key: str) -> DataFrame:
     """Give rows of ``incoming`` not in ``existing`` new surrogate keys.
 
     New keys continue after the largest existing key, numbered in natural-key
     order, so they are distinct, larger than every earlier key and independent
     of partitioning or of how often the job runs.  Rows already keyed keep
-    their key.  Returns ``incoming`` with ``key`` filled in.  ``bound``, when
-    given, is a proven upper bound on the rows of ``incoming`` (for example
-    from an observed count); small batches are then numbered in one window.
+    their key.  Returns ``incoming`` with ``key`` filled in.
     """
     known = existing.select(*natural, key)
     # One scalar: the largest key handed out so far.
@@ -205,9 +197,5 @@ def assign_keys(existing: DataFrame, incoming: DataFrame, natural: list[str], ke
     matched = incoming.join(known, natural, "left")
     fresh = matched.where(F.col(key).isNull()).drop(key)
     order = [F.col(c).asc_nulls_first() for c in natural]
-    if bound is not None and bound <= SINGLE_TASK_NUMBERING_LIMIT:
-        numbered = fresh.withColumn("_seq", F.row_number().over(Window.orderBy(*order)))
-    else:
-        numbered = global_positions(fresh, order, "_seq")
-    numbered = numbered.withColumn(key, (F.lit(base) + F.col("_seq")).cast("long")).drop("_seq")
+    numbered = global_positions(fresh, order, "_seq").withColumn(key, (F.lit(base) + F.col("_seq")).cast("long")).drop("_seq")
     return matched.where(F.col(key).isNotNull()).unionByName(numbered.select(*matched.columns))

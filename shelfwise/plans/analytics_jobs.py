@@ -34,6 +34,11 @@ from shelfwise.sources.stock_pages import scan_stock_pages
 from shelfwise.sources.tables import CUSTOMERS_FEED, INVENTORY_FEED, PRODUCTS_FEED, SALES_FEED
 
 
+def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales without their costs, for analyses that need no catalog."""
+    return star.cleaned_sales(feeds(spark, source_dir)).valid
+
+
 def _fact(spark: SparkSession, source_dir: str):
     f = feeds(spark, source_dir)
     products = star.product_dim(f)
@@ -41,11 +46,11 @@ def _fact(spark: SparkSession, source_dir: str):
 
 
 def payment_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.payment_mix_daily(_fact(spark, source_dir)[2])
+    return A.payment_mix_daily(_sales(spark, source_dir))
 
 
 def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.monthly_sales_summary(_fact(spark, source_dir)[2])
+    return A.monthly_sales_summary(_sales(spark, source_dir))
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,12 +59,11 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, products, fact = _fact(spark, source_dir)
-    return A.category_daily_trend(fact, products)
+    return A.category_daily_trend(_sales(spark, source_dir), star.product_dim(feeds(spark, source_dir)))
 
 
 def top_products_per_store(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
-    return A.top_products_per_store(_fact(spark, source_dir)[2], k)
+    return A.top_products_per_store(_sales(spark, source_dir), k)
 
 
 def discount_effect(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,11 +76,11 @@ def loss_making_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_missing_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.store_missing_days(_fact(spark, source_dir)[2])
+    return A.store_missing_days(_sales(spark, source_dir))
 
 
 def basket_size_histogram(spark: SparkSession, source_dir: str, width: str = "50.00") -> DataFrame:
-    return A.basket_size_histogram(_fact(spark, source_dir)[2], width)
+    return A.basket_size_histogram(_sales(spark, source_dir), width)
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,16 +88,15 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, source_dir: str, as_of: dt.date = A.DEFAULT_AS_OF) -> DataFrame:
-    return A.customer_rfm(_fact(spark, source_dir)[2], as_of)
+    return A.customer_rfm(_sales(spark, source_dir), as_of)
 
 
 def loyalty_tier_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    f, _, fact = _fact(spark, source_dir)
-    return A.loyalty_tier_sales(fact, star.customer_dim(f))
+    return A.loyalty_tier_sales(_sales(spark, source_dir), star.customer_dim(feeds(spark, source_dir)))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.customer_cohort_retention(_fact(spark, source_dir)[2])
+    return A.customer_cohort_retention(_sales(spark, source_dir))
 
 
 def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,11 +105,11 @@ def duplicate_customer_emails(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def co_purchased_products(spark: SparkSession, source_dir: str, min_visits: int = 2) -> DataFrame:
-    return A.co_purchased_products(_fact(spark, source_dir)[2], min_visits)
+    return A.co_purchased_products(_sales(spark, source_dir), min_visits)
 
 
 def rolling_sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.rolling_sales_velocity(_fact(spark, source_dir)[2])
+    return A.rolling_sales_velocity(_sales(spark, source_dir))
 
 
 def stock_level_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,14 +121,13 @@ def stockout_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stock_sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    f, _, fact = _fact(spark, source_dir)
-    return A.stock_sales_reconciliation(star.snapshot_table(f), fact)
+    return A.stock_sales_reconciliation(star.snapshot_table(feeds(spark, source_dir)), _sales(spark, source_dir))
 
 
 def orphan_facts_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    f, products, fact = _fact(spark, source_dir)
-    fact = pin(fact.select("product_id", "customer_id", "store_id", "total_amount"))
-    return A.orphan_facts_report(fact, products, star.customer_dim(f), star.store_dim(f, sales=fact))
+    f = feeds(spark, source_dir)
+    fact = pin(_sales(spark, source_dir).select("product_id", "customer_id", "store_id", "total_amount"))
+    return A.orphan_facts_report(fact, star.product_dim(f), star.customer_dim(f), star.store_dim(f, sales=fact))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,15 +196,15 @@ def surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sketches, samples, models ----------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SK.approx_distinct_customers(_fact(spark, source_dir)[2])
+    return SK.approx_distinct_customers(_sales(spark, source_dir))
 
 
 def approx_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SK.approx_basket_quantiles(_fact(spark, source_dir)[2])
+    return SK.approx_basket_quantiles(_sales(spark, source_dir))
 
 
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SK.approx_heavy_products(_fact(spark, source_dir)[2])
+    return SK.approx_heavy_products(_sales(spark, source_dir))
 
 
 def sample_sales_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -210,11 +212,11 @@ def sample_sales_audit(spark: SparkSession, source_dir: str, fraction: float = 0
 
 
 def forecast_store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FC.forecast_store_daily_revenue(_fact(spark, source_dir)[2])
+    return FC.forecast_store_daily_revenue(_sales(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return SG.customer_segments(A.customer_rfm(_fact(spark, source_dir)[2]))
+    return SG.customer_segments(A.customer_rfm(_sales(spark, source_dir)))
 
 
 # --- run log ----------------------------------------------------------------

@@ -152,7 +152,7 @@ def append_snapshots_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- marts ------------------------------------------------------------------
 
 def mart_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.daily_sales(star.sales_fact(feeds(spark, source_dir)))
+    return M.daily_sales(star.cleaned_sales(feeds(spark, source_dir)).valid)
 
 
 def mart_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def mart_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mart_average_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return M.average_check(star.sales_fact(feeds(spark, source_dir)))
+    return M.average_check(star.cleaned_sales(feeds(spark, source_dir)).valid)
 
 
 def mart_top_products(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
@@ -182,7 +182,7 @@ def mart_inventory_balance(spark: SparkSession, source_dir: str,
                            as_of: dt.date = M.DEFAULT_AS_OF) -> DataFrame:
     f = feeds(spark, source_dir)
     products = pin(star.product_dim(f))
-    units = pin(M.recent_units(star.sales_fact(f, products), as_of))
+    units = pin(M.recent_units(star.cleaned_sales(f).valid, as_of))
     # Only the latest row of each store and product counts, so only these are pinned.
     snapshots = pin(M.latest_snapshots(star.snapshot_table(f)))
     stores = star.store_dim(f, sales=units, inventory=snapshots)

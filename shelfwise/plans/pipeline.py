@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,23 +34,20 @@ from shelfwise.operators.cleaning import (
     clean_sales,
 )
 from shelfwise.operators.loading import (
-    FACT_COLUMNS,
-    SNAPSHOT_COLUMNS,
     assign_keys,
     cost_sales,
     customer_dimension,
     merge_customers,
     merge_products,
-    merge_sales,
     new_stores,
     product_dimension,
-    rows_not_stored,
     snapshot_rows,
     upsert,
 )
+from shelfwise.plans.facts import FCT_SALES, FCT_SNAPSHOTS, STATE, merge_sales_into, merge_snapshots_into, store_mark
 from shelfwise.plans.warehouse import Warehouse
 from shelfwise.session import pin
-from shelfwise.sources.checkpoints import STATE_SCHEMA, checkpoint_values
+from shelfwise.sources.checkpoints import checkpoint_values
 from shelfwise.sources.crm import changed_since
 from shelfwise.sources.product_docs import scan_product_docs
 from shelfwise.sources.sales_files import sales_lines
@@ -69,11 +66,7 @@ STAGING = {SALES_FEED: "staging/stg_sales", PRODUCTS_FEED: "staging/stg_products
 DIM_PRODUCTS = "core/dim_products"
 DIM_CUSTOMERS = "core/dim_customers"
 DIM_STORES = "core/dim_stores"
-FCT_SALES = "core/fct_sales"
-FCT_SNAPSHOTS = "core/fct_inventory_snapshots"
-FCT_SALES_RANGES = "core/fct_sales_id_ranges"
 INVENTORY_BATCH = "staging/inventory_batch"
-STATE = "state/pipeline_state"
 RUNS = "state/pipeline_runs"
 MART_TABLES = ("dm_daily_sales", "dm_store_sales", "dm_product_sales", "dm_average_check",
                "dm_top_products", "dm_inventory_balance")
@@ -114,6 +107,8 @@ class FeedOutcome:
     rows_dropped: int
     rows_staged: int
     checkpoint_after: dt.datetime | None
+    rows_merged: int = 0
+    totals: dict = field(default_factory=dict)
 
 
 def utc_now() -> dt.datetime:
@@ -151,17 +146,26 @@ CLEANERS = {PRODUCTS_FEED: clean_products, CUSTOMERS_FEED: clean_customers,
             SALES_FEED: clean_sales, INVENTORY_FEED: clean_inventory}
 
 
-def _observed(result: CleanResult, name: str) -> tuple[DataFrame, Observation]:
-    """The valid rows, observed for the outcome counts and the newest valid time."""
-    obs = Observation(name)
+# What each feed reports about its valid rows.
+TOTALS = {
+    SALES_FEED: {"total_sales_volume": ("sum", "total_amount"), "total_items_sold": ("sum", "quantity")},
+    PRODUCTS_FEED: {"active_products_count": ("count_if", "is_active")},
+    CUSTOMERS_FEED: {"valid_emails_count": ("count", "email")},
+    INVENTORY_FEED: {"total_stock_units": ("sum", "quantity_on_hand")},
+}
+
+
+def _observed(result: CleanResult, feed: str) -> tuple[DataFrame, Observation]:
+    """The valid rows, observed for the outcome counts, the feed's totals and the newest valid time."""
+    obs = Observation(f"{feed}_{time.time_ns()}")
     r = F.col("reason")
+    totals = [F.expr(f"{how}(if(reason IS NULL, {column}, NULL))").alias(name) for name, (how, column) in TOTALS[feed].items()]
     observed = result.tagged.observe(
         obs,
         F.count(F.lit(1)).alias("input"),
         F.count_if(r.isNull()).alias("valid"),
         F.count_if(r == SUPERSEDED).alias("duplicate"),
-        F.max(F.when(r.isNull(), F.col("updated_at"))).alias("mark"),
-    )
+        F.max(F.when(r.isNull(), F.col("updated_at"))).alias("mark"), *totals)
     return observed.where("reason IS NULL").select(*result.columns), obs
 
 
@@ -192,8 +196,6 @@ class LoadRun:
         self._given_marks = marks
         self.outcomes: list[FeedOutcome] = []
         self.mart_rows: dict[str, int] = {}
-        self._state: dict | None = None
-        self._batch_rows: int | None = None
 
     # marks ------------------------------------------------------------------
 
@@ -204,14 +206,6 @@ class LoadRun:
             return checkpoint_values(self.wh.read(STATE))
         return {}
 
-    def _store_mark(self, feed: str, mark: dt.datetime | None) -> None:
-        """Store a feed's new mark (the state table is one row per feed)."""
-        if self._state is None:
-            self._state = {r["source_name"]: tuple(r) for r in self.wh.read(STATE).collect()} \
-                if self.wh.exists(STATE) else {}
-        self._state[feed] = (feed, mark, None, self.run_ts)
-        self.wh.replace(STATE, self.spark.createDataFrame(sorted(self._state.values()), STATE_SCHEMA))
-
     # feeds ------------------------------------------------------------------
 
     def _stage(self, feed: str, extracted: DataFrame) -> tuple[FeedOutcome, DataFrame | None]:
@@ -220,7 +214,7 @@ class LoadRun:
         The batch is written before its counts are known; an empty batch's
         folder is never committed, so staging keeps its previous content.
         """
-        valid, obs = _observed(CLEANERS[feed](extracted), f"{feed}_{time.time_ns()}")
+        valid, obs = _observed(CLEANERS[feed](extracted), feed)
         if feed == CUSTOMERS_FEED:
             valid = valid.drop("full_name")
         target = INVENTORY_BATCH if feed == INVENTORY_FEED else STAGING[feed]
@@ -230,85 +224,47 @@ class LoadRun:
         valid_n = int(m.get("valid", 0) or 0)
         dup_n = int(m.get("duplicate", 0) or 0)
         input_n = int(m.get("input", 0) or 0)
-        outcome = FeedOutcome(feed, input_n, valid_n, dup_n, input_n - valid_n - dup_n, valid_n, m.get("mark"))
-        self._batch_rows = valid_n
+        outcome = FeedOutcome(feed, input_n, valid_n, dup_n, input_n - valid_n - dup_n, valid_n, m.get("mark"),
+                              totals={name: m.get(name) or 0 for name in TOTALS[feed]})
         if valid_n == 0:
             return outcome, None
         self.wh.commit_replace(target, written)
         return outcome, self.wh.read(target).drop("loaded_at")
 
-
     def _finish_feed(self, outcome: FeedOutcome, marks: dict) -> None:
         if outcome.rows_valid > 0:
-            self._store_mark(outcome.feed, outcome.checkpoint_after)
+            store_mark(self.wh, outcome.feed, outcome.checkpoint_after, self.run_ts)
         else:
             outcome.checkpoint_after = marks.get(outcome.feed)
         self.outcomes.append(outcome)
 
-    def _load_products(self, batch: DataFrame) -> None:
-        incoming = product_dimension(batch)
-        dim = self.wh.read(DIM_PRODUCTS) if self.wh.exists(DIM_PRODUCTS) else None
-        if dim is None:
-            keyed = assign_keys(incoming.limit(0).withColumn("product_key", F.lit(None).cast("long")),
-                                incoming, ["product_id"], "product_key", bound=self._batch_rows)
-            self.wh.replace(DIM_PRODUCTS, keyed)
-            return
-        keyed = assign_keys(dim, incoming, ["product_id"], "product_key", bound=self._batch_rows)
-        self.wh.replace(DIM_PRODUCTS, upsert(dim, keyed.select(*dim.columns), ["product_id"],
-                                             keep=("product_key",)))
+    def _merge_dimension(self, table: str, incoming: DataFrame, natural: str, key: str, keep: tuple[str, ...] = ()) -> int:
+        """Merge ``incoming`` into a dimension; returns the rows inserted or overwritten."""
+        fresh = incoming.limit(0).withColumn(key, F.lit(None).cast("long"))
+        dim = self.wh.read(table) if self.wh.exists(table) else fresh
+        keyed = assign_keys(dim, incoming, [natural], key).select(*dim.columns)
+        merged = upsert(dim.withColumn("_new", F.lit(False)), keyed.withColumn("_new", F.lit(True)), [natural], keep=(key, *keep))
+        counted = Observation(f"merge_{time.time_ns()}")
+        self.wh.replace(table, merged.observe(counted, F.count_if("_new").alias("rows")).drop("_new"))
+        return int(counted.get.get("rows") or 0)
 
-    def _load_customers(self, batch: DataFrame) -> None:
+    def _load_products(self, batch: DataFrame) -> int:
+        return self._merge_dimension(DIM_PRODUCTS, product_dimension(batch), "product_id", "product_key")
+
+    def _load_customers(self, batch: DataFrame) -> int:
         incoming = customer_dimension(batch.withColumn("full_name", F.concat("first_name", F.lit(" "), "last_name")))
-        if not self.wh.exists(DIM_CUSTOMERS):
-            keyed = assign_keys(incoming.limit(0).withColumn("customer_key", F.lit(None).cast("long")),
-                                incoming, ["customer_id"], "customer_key", bound=self._batch_rows)
-            self.wh.replace(DIM_CUSTOMERS, keyed)
-            return
-        dim = self.wh.read(DIM_CUSTOMERS)
-        keyed = assign_keys(dim, incoming, ["customer_id"], "customer_key", bound=self._batch_rows)
-        self.wh.replace(DIM_CUSTOMERS, merge_customers(dim, keyed.select(*dim.columns)))
-
-    def _load_sales(self, batch: DataFrame) -> None:
-        staged = batch
-        costed = cost_sales(staged, self.wh.read(DIM_PRODUCTS)) if self.wh.exists(DIM_PRODUCTS) else \
-            cost_sales(staged, self.spark.createDataFrame([], "product_id string, cost_price decimal(12,2)"))
-        self.merge_sales_batch(costed.withColumn("sale_month", F.trunc("sale_date", "month")))
-
-    def merge_sales_batch(self, costed: DataFrame, newer_or_equal: bool = False) -> None:
-        """Merge costed sales into the fact, rewriting only the months involved:
-        the months of the incoming rows and the months their stored versions
-        were in (an update can move a sale to another month)."""
-        if not self.wh.exists(FCT_SALES):
-            self.wh.replace(FCT_SALES, costed.select(*FACT_COLUMNS, "sale_month"), partition_by="sale_month")
-            refresh_id_ranges(self.wh, FCT_SALES, None)
-            return
-        months = months_touched(self.wh, FCT_SALES, costed)
-        current = self.wh.read(FCT_SALES, parts=months)
-        merged = merge_sales(current.select(*FACT_COLUMNS, "sale_month"), costed.select(*FACT_COLUMNS, "sale_month"),
-                             newer_or_equal=newer_or_equal)
-        self.wh.replace_parts(FCT_SALES, merged, "sale_month", months)
-        refresh_id_ranges(self.wh, FCT_SALES, months)
-
-    def _load_inventory(self, batch: DataFrame) -> None:
+        return self._merge_dimension(DIM_CUSTOMERS, incoming, "customer_id", "customer_key", keep=("created_at",))
+
+    def _load_sales(self, batch: DataFrame) -> int:
+        products = self.wh.read(DIM_PRODUCTS) if self.wh.exists(DIM_PRODUCTS) else \
+            self.spark.createDataFrame([], "product_id string, cost_price decimal(12,2)")
+        return merge_sales_into(self.wh, cost_sales(batch, products)).rows
+
+    def _load_inventory(self, batch: DataFrame) -> int:
         last = batch.agg(F.max("fetch_date")).first()[0]
         self.wh.replace(STAGING[INVENTORY_FEED], batch.where(F.col("fetch_date") == F.lit(last))
                         .withColumn("loaded_at", ts_literal(self.run_ts)))
-        self.append_snapshot_batch(snapshot_rows(batch))
-
-    def append_snapshot_batch(self, rows: DataFrame) -> None:
-        """Append snapshot rows, skipping dates, stores and products already stored."""
-        rows = rows.select(*SNAPSHOT_COLUMNS)
-        dates = [str(r[0]) for r in rows.select("snapshot_date").distinct().collect()]
-        if self.wh.exists(FCT_SNAPSHOTS):
-            stored = self.wh.read(FCT_SNAPSHOTS)
-            present = self.wh.read(FCT_SNAPSHOTS, parts=dates)
-            fresh = rows_not_stored(present, rows)
-        else:
-            stored = rows.limit(0).withColumn("snapshot_key", F.lit(None).cast("long"))
-            fresh = rows
-        keyed = assign_keys(stored.select(*SNAPSHOT_COLUMNS, "snapshot_key"), fresh,
-                            ["snapshot_date", "store_id", "product_id"], "snapshot_key", bound=self._batch_rows)
-        self.wh.append(FCT_SNAPSHOTS, keyed.select(*SNAPSHOT_COLUMNS, "snapshot_key"), partition_by="snapshot_date")
+        return merge_snapshots_into(self.wh, snapshot_rows(batch)).rows
 
     def _register_stores(self, sales: DataFrame | None, inventory: DataFrame | None) -> None:
         sources = [s.select("store_id") for s in (sales, inventory) if s is not None]
@@ -319,8 +275,7 @@ class LoadRun:
             self.spark.createDataFrame([], "store_id string, store_name string, city string, region string, "
                                            "store_key long")
         fresh = new_stores(existing, ids)
-        # Store ids have five digits, so at most 100,000 new stores.
-        keyed = assign_keys(existing, fresh, ["store_id"], "store_key", bound=100_000)
+        keyed = assign_keys(existing, fresh, ["store_id"], "store_key")
         self.wh.replace(DIM_STORES, existing.unionByName(keyed.select(*existing.columns)))
 
     # marts --------------------------------------------------------------------
@@ -345,12 +300,12 @@ class LoadRun:
         feed_counts = {o.feed: o.rows_valid for o in self.outcomes} if success else None
         metrics = json.dumps({"sources": {o.feed: {"input": o.rows_extracted, "valid": o.rows_valid,
                                                    "duplicates": o.rows_duplicate, "dropped": o.rows_dropped,
-                                                   "staged": o.rows_staged, "merged": o.rows_valid}
+                                                   "staged": o.rows_staged, "merged": o.rows_merged, **o.totals}
                                           for o in self.outcomes},
                               "totals": {"extracted": sum(o.rows_extracted for o in self.outcomes),
                                          "staged": sum(o.rows_staged for o in self.outcomes),
-                                         "merged": sum(o.rows_valid for o in self.outcomes)},
-                              "marts": self.mart_rows}) if success else None
+                                         "merged": sum(o.rows_merged for o in self.outcomes)},
+                              "marts": self.mart_rows}, default=str) if success else None
         row = (run_id, self.run_type, status, self.run_ts, finished,
                None if duration is None else Decimal(str(duration)).quantize(Decimal("0.01")),
                sum(o.rows_extracted for o in self.outcomes) if success else None,
@@ -376,14 +331,14 @@ class LoadRun:
                     outcome, batch = self._stage(feed, extracted[feed])
                     if batch is not None:
                         if feed == PRODUCTS_FEED:
-                            self._load_products(batch)
+                            outcome.rows_merged = self._load_products(batch)
                         elif feed == CUSTOMERS_FEED:
-                            self._load_customers(batch)
+                            outcome.rows_merged = self._load_customers(batch)
                         elif feed == SALES_FEED:
-                            self._load_sales(batch)
+                            outcome.rows_merged = self._load_sales(batch)
                             staged_sales = batch
                         else:
-                            self._load_inventory(batch)
+                            outcome.rows_merged = self._load_inventory(batch)
                             staged_inventory = batch
                     self._finish_feed(outcome, marks)
             with self.wh.transaction():
@@ -415,49 +370,22 @@ class LoadRun:
         if listed:
             raise ConstraintViolation(f"load stopped before writing: {listed}")
 
+    def metrics(self) -> DataFrame:
+        """Every feed's counts, rows merged into core, and totals of its valid rows (null: not its own)."""
+        kinds = {"total_sales_volume": "decimal(18,2)"}
+        names = [name for totals in TOTALS.values() for name in totals]
+        rows = [(o.feed, o.rows_extracted, o.rows_extracted, o.rows_valid, o.rows_duplicate, o.rows_dropped, o.rows_staged,
+                 o.rows_merged, *[None if name not in o.totals else str(o.totals[name]) for name in names]) for o in self.outcomes]
+        counts = "feed string, extracted long, input long, valid long, duplicates long, dropped long, staged long, merged long"
+        texts = self.spark.createDataFrame(rows, counts + "".join(f", {name} string" for name in names))
+        return texts.withColumns({name: F.col(name).cast(kinds.get(name, "long")) for name in names})
+
     def result(self) -> DataFrame:
         rows = [(o.feed, o.rows_extracted, o.rows_valid, o.rows_duplicate, o.rows_dropped, o.rows_staged,
                  o.checkpoint_after) for o in self.outcomes]
         return self.spark.createDataFrame(rows, FEED_RESULT_SCHEMA)
 
 
-# --- sale id ranges per month ------------------------------------------------
-
-def months_touched(wh: Warehouse, fact_table: str, incoming: DataFrame) -> list[str]:
-    """The months a merge of ``incoming`` rewrites: its own months and the
-    months where its sale ids are stored now.
-
-    Stored months are looked up only in the months whose sale id range (a
-    table with one row per month) can hold an incoming id, so a merge reads
-    the ``sale_id`` column of those months instead of the whole fact.
-    """
-    own = incoming.select("sale_month")
-    ids = incoming.select("sale_id").distinct()
-    ranges_table = f"{fact_table}_id_ranges"
-    if wh.exists(ranges_table):
-        ranges = wh.read(ranges_table)
-        # One row per month: small by construction, so it is broadcast.
-        cand = ids.join(F.broadcast(ranges), (F.col("sale_id") >= F.col("lo")) & (F.col("sale_id") <= F.col("hi"))) \
-            .select(F.col("sale_month").cast("string")).distinct().collect()
-        stored = wh.read(fact_table, parts=[r[0] for r in cand]) if cand else None
-    else:
-        stored = wh.read(fact_table)
-    if stored is not None:
-        own = own.union(stored.join(ids, "sale_id", "left_semi").select("sale_month"))
-    return [str(r[0]) for r in own.distinct().collect()]
-
-
-def refresh_id_ranges(wh: Warehouse, fact_table: str, months: list[str] | None) -> None:
-    """Recompute the smallest and largest sale id of the rewritten months."""
-    ranges_table = f"{fact_table}_id_ranges"
-    fact = wh.read(fact_table) if months is None else wh.read(fact_table, parts=months)
-    fresh = fact.groupBy("sale_month").agg(F.min("sale_id").alias("lo"), F.max("sale_id").alias("hi"))
-    if months is not None and wh.exists(ranges_table):
-        kept = wh.read(ranges_table).where(~F.col("sale_month").cast("string").isin(months))
-        fresh = kept.unionByName(fresh)
-    wh.replace(ranges_table, fresh)
-
-
 # --- marts over a warehouse -------------------------------------------------
 
 def core_tables(wh: Warehouse) -> dict[str, DataFrame]:

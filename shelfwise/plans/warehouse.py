@@ -200,12 +200,12 @@ class Warehouse:
             df.write.parquet(folder)
             return {WHOLE: folder}
         # The partition value stays in the files as a data column, so any part
-        # can be read on its own; the folder names carry it too.  Each task
-        # writes its own rows into the part folders, so a large month is
-        # written by many tasks, not gathered into one.  The written values
+        # can be read on its own; the folder names carry it too.  Rows are
+        # gathered by part, so a task writes few folders; adaptive execution splits a large
+        # month over many tasks again.  The written values
         # (one per month or date) are observed during the write.
         obs = Observation(f"parts_{time.time_ns()}")
-        keyed = df.withColumn("_part", F.col(partition_by).cast("string"))
+        keyed = df.withColumn("_part", F.col(partition_by).cast("string")).hint("rebalance", "_part")
         keyed.observe(obs, F.collect_set("_part").alias("parts")).write.partitionBy("_part").parquet(folder)
         values = obs.get.get("parts") or []
         return {str(v): f"{folder}/_part={v}" for v in values if v is not None}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import sys
 from dataclasses import dataclass
 
@@ -55,6 +56,11 @@ def _nested(value: object) -> str:
     return json.dumps(value, ensure_ascii=False) if plain else _spelled(value)
 
 
+def _storable(text: str | None) -> str | None:
+    """``text`` with halves of surrogate pairs, which JSON can spell but UTF-8 cannot, as U+FFFD."""
+    return text and re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
 def product_records(body: str | None) -> list[dict] | None:
     """The product records of one document as text fields; null if the document is not JSON."""
     try:
@@ -62,7 +68,7 @@ def product_records(body: str | None) -> list[dict] | None:
     except (ValueError, RecursionError):
         return None
     records = found.get("products") if isinstance(found, dict) else found
-    return [{c: _spelled(r.get(c)) for c in PRODUCT_FIELDS} if isinstance(r, dict) else dict.fromkeys(PRODUCT_FIELDS)
+    return [{c: _storable(_spelled(r.get(c))) for c in PRODUCT_FIELDS} if isinstance(r, dict) else dict.fromkeys(PRODUCT_FIELDS)
             for r in records] if isinstance(records, list) else []
 
 
@@ -77,7 +83,8 @@ def scan_product_docs(docs: DataFrame) -> ProductScan:
     one row per element with its 0-based ``position``; any other valid shape
     yields nothing.  Values become text the way the document spells them, so
     ``12.90`` and ``1e3`` stay as they are and long numbers lose no digit.  Of a
-    repeated key the last value counts; extra keys are ignored.  Bodies that do
+    repeated key the last value counts; extra keys are ignored.  Half a surrogate pair, as cut-off
+    text may end in, becomes the replacement character.  Bodies that do
     not parse as JSON go to ``quarantine`` with their ``doc_id`` and
     ``file_name``.  Spark's own JSON functions normalise numbers and reject repeated keys, so
     the documents are parsed in Python, batch by batch, in the task that reads them.

@@ -57,12 +57,27 @@ def scan_sales_files(raw: DataFrame) -> DataFrame:
 
 
 def _header_width(spark: SparkSession, path: str) -> int:
-    """The most fields that a first line of the files under ``path`` has."""
+    """The most fields that a header of the files under ``path`` has.
+
+    A header ends with the first line by which all quotes are closed.
+    """
+    quotes = "length(value) - length(replace(value, '\"', ''))"
     lines = spark.read.text(path).selectExpr(
-        "value", "_metadata.file_path AS file", "named_struct('b', _metadata.file_block_start, "
+        "value", f"{quotes} AS quotes", "_metadata.file_path AS file", "named_struct('b', _metadata.file_block_start, "
         "'r', monotonically_increasing_id()) AS place")
-    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    return headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    firsts = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.min_by("quotes", "place").alias("quotes"))
+    headers = firsts.where("quotes % 2 = 0").select("header")
+    broken = firsts.where("quotes % 2 = 1").select("file")
+    if not broken.isEmpty():
+        so_far = "sum(quotes) OVER (PARTITION BY file ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+        # Lines of the header: before them, no line has closed all quotes.
+        open_lines = lines.join(broken, "file").selectExpr("*", f"{so_far.format('CURRENT ROW')} AS upto") \
+            .selectExpr("*", "coalesce(max(upto % 2 = 0) OVER (PARTITION BY file ORDER BY place "
+                             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS ended").where("NOT ended")
+        headers = headers.union(open_lines.groupBy("file").agg(
+            F.expr("array_join(transform(array_sort(collect_list(struct(place, value))), l -> l.value), ' ')")).drop("file"))
+    names = F.regexp_replace("header", '"[^"]*"', "")
+    return headers.agg(F.max(F.size(F.split(names, ",")))).first()[0] or 1
 
 
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:

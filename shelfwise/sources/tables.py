@@ -56,6 +56,11 @@ class RawFeeds:
         merged.update(tables)
         return RawFeeds(self._spark, self._root, **merged)
 
+    def only(self, **tables: DataFrame) -> "RawFeeds":
+        """The given tables, with every other feed empty."""
+        names = ("pos_sales", "product_docs", "crm_customers", "stock_pages")
+        return self.replace(**{name: self.table(name).limit(0) for name in names if name not in tables}, **tables)
+
     pos_sales = property(lambda self: self.table("pos_sales"))
     product_docs = property(lambda self: self.table("product_docs"))
     crm_customers = property(lambda self: self.table("crm_customers"))

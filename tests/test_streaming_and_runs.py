@@ -168,7 +168,7 @@ def test_daily_runs_stream_matches_closed_form(spark, tmp_path):
 def test_moved_sale_leaves_its_old_month(spark, tmp_path):
     from decimal import Decimal
 
-    from shelfwise.plans.pipeline import FCT_SALES
+    from shelfwise.plans.facts import FCT_SALES, merge_sales_into
     schema = ("sale_id string, sale_date date, store_id string, product_id string, customer_id string, "
               "quantity int, unit_price decimal(12,2), discount decimal(5,2), total_amount decimal(12,2), "
               "cost_amount decimal(12,2), profit_amount decimal(12,2), payment_method string, "
@@ -177,13 +177,12 @@ def test_moved_sale_leaves_its_old_month(spark, tmp_path):
     def rows(*items):
         data = [(sid, d, "S", "P", None, 1, Decimal("1"), Decimal("0"), Decimal("1"), Decimal("0"), Decimal("1"),
                  "CARD", dt.datetime(2026, 3, 1)) for sid, d in items]
-        return spark.createDataFrame(data, schema).withColumn("sale_month", F.trunc("sale_date", "month"))
+        return spark.createDataFrame(data, schema)
 
     wh = Warehouse.create(spark, str(tmp_path / "wh"))
-    run = LoadRun(RawFeeds(spark), wh)
-    run.merge_sales_batch(rows(("S1", dt.date(2026, 1, 5)), ("S2", dt.date(2026, 1, 6)),
-                               ("S9", dt.date(2026, 2, 1))))
-    run.merge_sales_batch(rows(("S1", dt.date(2026, 2, 3))))
+    merge_sales_into(wh, rows(("S1", dt.date(2026, 1, 5)), ("S2", dt.date(2026, 1, 6)),
+                              ("S9", dt.date(2026, 2, 1))))
+    merge_sales_into(wh, rows(("S1", dt.date(2026, 2, 3))))
     stored = {r["sale_id"]: r["sale_date"] for r in wh.read(FCT_SALES).collect()}
     assert stored == {"S1": dt.date(2026, 2, 3), "S2": dt.date(2026, 1, 6), "S9": dt.date(2026, 2, 1)}
     ranges = {str(r["sale_month"]): (r["lo"], r["hi"]) for r in wh.read(FCT_SALES + "_id_ranges").collect()}
