@@ -46,11 +46,12 @@ from shelfwise.operators.loading import (
 )
 from shelfwise.plans.facts import FCT_SALES, FCT_SNAPSHOTS, STATE, merge_sales_into, merge_snapshots_into, store_mark
 from shelfwise.plans.warehouse import Warehouse
-from shelfwise.session import pin
+from shelfwise.session import pin, scratch_path
 from shelfwise.sources.checkpoints import checkpoint_values
 from shelfwise.sources.crm import changed_since
-from shelfwise.sources.product_docs import scan_product_docs
-from shelfwise.sources.sales_files import sales_lines
+from shelfwise.sources.product_docs import read_product_json_files, scan_product_docs
+from shelfwise.sources.sales_files import read_sales_csv, sales_lines
+from shelfwise.sources.stock_api import fetched_pages
 from shelfwise.sources.stock_pages import scan_stock_pages
 from shelfwise.sources.tables import (
     CUSTOMERS_FEED,
@@ -386,6 +387,22 @@ class LoadRun:
         return self.spark.createDataFrame(rows, FEED_RESULT_SCHEMA)
 
 
+def load_delivered(warehouse: Warehouse, sales_csv: str, catalog_json: str, customers: DataFrame, fetch_page,
+                   run_type: str = "FULL", stock_url: str = "") -> LoadRun:
+    """Runs a load from the sources as they are delivered; returns the finished run.
+
+    ``sales_csv`` and ``catalog_json`` are folders or globs of files, and an absent one is an empty batch.
+    ``fetch_page`` answers requests for pages of stock, like ``stock_api.fetch_page`` does over HTTP.
+    """
+    spark = warehouse.spark
+    feeds = RawFeeds(spark, pos_sales=read_sales_csv(spark, sales_csv), product_docs=read_product_json_files(spark, catalog_json),
+                     crm_customers=customers,
+                     stock_pages=fetched_pages(spark, stock_url, scratch_path(spark, "stock-pages"), fetch=fetch_page))
+    run = LoadRun(feeds, warehouse, run_type)
+    run.run()
+    return run
+
+
 # --- marts over a warehouse -------------------------------------------------
 
 def core_tables(wh: Warehouse) -> dict[str, DataFrame]:

@@ -159,17 +159,11 @@ def read_stock_api(spark, url: str, source_name: str = "inventory_api", limit: i
     return reader.load()
 
 
-def land_pages(pages, warehouse, table: str = "landing/stock_pages"):
-    """Append fetched pages to the landing table, each with a new page id.
+def fetched_pages(spark, url: str, folder: str, **options):
+    """Every page of the endpoint, fetched once and written to ``folder``, which must not exist yet.
 
-    Page ids continue after the largest landed id, numbered by offset; one
-    fetch has total / limit pages, so the numbering window stays small.
+    Takes the options of ``read_stock_api``.  Later steps read the landed pages, so a retried task fetches nothing again.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    base = warehouse.read(table).agg(F.max("page_id")).first()[0] if warehouse.exists(table) else 0
-    numbered = pages.withColumn("page_id", (F.lit(base or 0) + F.row_number().over(
-        Window.orderBy("page_offset"))).cast("long"))
-    warehouse.append(table, numbered.select("page_id", "source_name", "fetched_at", "page_offset",
-                                            "page_limit", "items"))
-    return warehouse.read(table)
+    pages = read_stock_api(spark, url, **options)
+    pages.write.parquet(folder)
+    return spark.read.schema(pages.schema).parquet(folder)

@@ -25,6 +25,22 @@ def test_csv_landing_files_are_read_by_column_name(spark, tmp_path):
     assert rows["S3"]["landed_at"] is not None
 
 
+def test_line_breaks_in_quoted_headers_and_fields(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('"till\nnote, free",sale_id,"a ""b"", c",store_id,quantity\n'
+                                    '"said ""hi"",\nthen left",S1,x,ST1,2\n,S2,,ST2,3\n')
+    (tmp_path / "b.csv").write_text("store_id,sale_id\nST3,S3\n")
+    rows = {r.sale_id: (r.store_id, r.quantity) for r in read_sales_csv(spark, str(tmp_path)).collect()}
+    assert rows == {"S1": ("ST1", "2"), "S2": ("ST2", "3"), "S3": ("ST3", None)}
+
+
+def test_half_a_surrogate_pair_in_a_catalog_text(spark):
+    # A text that was cut inside an emoji, made up for the test.
+    body = '[{"product_id": "P1", "product_name": "cup \\ud83d"}, {"product_id": "P2", "product_name": "\\ud83d\\ude00"}]'
+    docs = spark.createDataFrame([(1, "a.json", None, body)], "doc_id long, file_name string, received_at timestamp_ntz, body string")
+    names = {r.product_id: r.product_name for r in scan_product_docs(docs).records.collect()}
+    assert names == {"P1": "cup \ufffd", "P2": "\U0001f600"}
+
+
 def test_missing_landing_folder_is_an_empty_batch(spark, tmp_path):
     assert read_sales_csv(spark, str(tmp_path / "nothing-here")).count() == 0
 

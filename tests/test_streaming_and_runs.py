@@ -76,6 +76,62 @@ def test_dedup_keeps_first_file(spark, tmp_path):
     assert len(out) == 1 and out[0]["first_file_name"] == "y.csv"
 
 
+def test_dedup_writes_only_new_lines_and_survives_a_restart(spark, tmp_path):
+    one, two, three = (_line(f"S{i}", "1", "2026-01-01T10:00:00", customer_id=None) for i in range(3))
+    days = [("a.csv", dt.datetime(2026, 1, 2), [one, two, one]), ("b.csv", dt.datetime(2026, 1, 3), [two]),
+            ("c.csv", dt.datetime(2026, 1, 4), [one, three])]
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    for known in (2, 3):
+        # The second run finds one more file and goes on from the checkpoint.
+        landing = _landing(spark, str(tmp_path / f"landing-{known}"), days[:known]) if known == 2 else landing
+        if known == 3:
+            sales_rows(spark, days[2][2], file_name="c.csv", landed_at=days[2][1]).coalesce(1) \
+                .write.parquet(str(tmp_path / "landing-2" / "_day=002"))
+        found = S.stream_sales_dedup(spark, landing, wh, str(tmp_path / "ck"), max_files=1)
+    assert sorted((r.sale_id, r.first_file_name) for r in found.collect()) == [("S0", "a.csv"), ("S1", "a.csv"), ("S2", "c.csv")]
+    written = {r["batch"]: r["count"] for r in wh.read("core/sales_lines_distinct").groupBy("batch").count().collect()}
+    assert sorted(written.values()) == [1, 2]
+
+
+def test_hourly_windows_count_a_replayed_batch_once(spark, tmp_path):
+    from shelfwise.streaming.sales import WINDOWS_TABLE, StoreRevenueWindows
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+    handler = StoreRevenueWindows(wh)
+    first = sales_rows(spark, [_line("A", "1", "2026-01-05T10:10:00"), _line("B", "2", "2026-01-05T10:50:00")],
+                       landed_at=dt.datetime(2026, 1, 6))
+    # B2 is three days older than the newest line of the batch before, so it is too late.
+    second = sales_rows(spark, [_line("C", "3", "2026-01-05T10:20:00"), _line("B2", "9", "2026-01-02T10:00:00")],
+                        landed_at=dt.datetime(2026, 1, 7))
+    for batch, number in ((first, 0), (first, 0), (second, 1), (second, 1)):
+        handler(batch, number)
+    rows = wh.read(WINDOWS_TABLE).collect()
+    assert [(r.store_id, r.window_start, r.lines, r.revenue) for r in rows] == [("S", dt.datetime(2026, 1, 5, 10), 3, 60)]
+
+
+def test_snapshot_stream_keeps_keys_and_takes_newer_counts(spark, tmp_path):
+    from shelfwise.plans.facts import FCT_SNAPSHOTS
+    from shelfwise.streaming.jobs import STOCK_PAGE_SCHEMA
+    from shelfwise.streaming.sales import SnapshotStream
+    wh = Warehouse.create(spark, str(tmp_path / "wh"))
+
+    def page(day, *items):
+        rows = [(s, p, n, "1", None, at) for s, p, n, at in items]
+        return spark.createDataFrame([(1, "api", dt.datetime(2026, 1, day, 5), 0, 1000, rows)], STOCK_PAGE_SCHEMA)
+
+    old, new = "2026-01-05T01:00:00", "2026-01-05T02:00:00"
+    batches = [page(5, ("S1", "P1", "4", old), ("S1", "P2", "5", new)), page(12, ("S1", "P1", "6", new)),
+               page(5, ("S1", "P1", "7", new), ("S1", "P2", "9", old))]
+    stored = []
+    for number, batch in enumerate(batches):
+        for _ in range(2):
+            SnapshotStream(wh)(batch, number)
+            stored.append({(r.snapshot_date.day, r.product_id): (r.quantity_on_hand, r.snapshot_key)
+                           for r in wh.read(FCT_SNAPSHOTS).collect()})
+    assert stored[0] == stored[1] and stored[2] == stored[3] and stored[4] == stored[5]
+    assert {k: v[0] for k, v in stored[-1].items()} == {(5, "P1"): 7, (5, "P2"): 5, (12, "P1"): 6}
+    assert stored[-1][5, "P1"][1] == stored[0][5, "P1"][1] and len({v[1] for v in stored[-1].values()}) == 3
+
+
 def test_replay_matches_day_by_day_runs(spark):
     from shelfwise.functions.parse import iso_timestamp_sql
     rows = [
