@@ -81,9 +81,10 @@ def url_verdicts(pages: DataFrame, listed_urls: DataFrame, rules: list[Rule]) ->
         passed = passed & (F.col(f"w{i}").bitwiseAND(_bit(F.col("key"), i)) != 0)
     tested = judged.join(F.broadcast(bloom_filter(listed)), _block(F.col("key")) == F.col("block"), "left") \
         .withColumn("possible", F.when(passed, F.col("key")))
-    sure = tested.select("possible").where("possible is not null").distinct() \
-        .join(listed, F.col("possible") == F.col("key")).select(F.col("key").alias("hit"))
-    return tested.join(sure, F.col("possible") == F.col("hit"), "left").select(
+    # Only possible hits are joined, so the pages that the filter rules out share no key.
+    joined = tested.where("possible is not null").join(listed.withColumnRenamed("key", "hit"), F.col("possible") == F.col("hit"), "left") \
+        .unionByName(tested.where("possible is null").withColumn("hit", F.lit(None).cast("string")))
+    return joined.select(
         "page_id", "host", "path", "by_rule.rule",
         F.coalesce("by_rule.verdict", F.when(F.col("hit").isNotNull(), "block").otherwise("allow")).alias("verdict"),
         F.col("hit").isNotNull().alias("listed"))

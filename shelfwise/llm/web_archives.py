@@ -44,7 +44,7 @@ def _parts(block: bytes) -> tuple[bytes, bytes]:
 
 
 def parse_arc(data: bytes) -> Iterator[dict]:
-    """The records of an ARC file; its ``filedesc`` records only set the version."""
+    """The records of an ARC file; a ``filedesc`` record at its start only sets the version."""
     fields, at = ARC_FIELDS[b"1"], 0
     while at < len(data):
         if data[at] in b"\r\n":
@@ -55,7 +55,7 @@ def parse_arc(data: bytes) -> Iterator[dict]:
             raise ValueError(f"ARC header line at {at} has no end")
         values = data[at:end].rstrip(b"\r")
         block_at = end + 1
-        if values.startswith(b"filedesc://"):
+        if at == 0 and values.startswith(b"filedesc://"):
             length = int(values.rsplit(b" ", 1)[-1])
             fields = ARC_FIELDS[data[block_at:block_at + length].split(b" ", 1)[0]]
         else:
@@ -157,6 +157,8 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column) -
 
     Of payloads that are equal and not tiny, the record with the smallest
     ``order`` (an expression over the record's columns; nulls last) is the response.
+    Empty payloads are kept as such, repeated records each give a record, and a folder of archives
+    without records gives no records.
     """
     records = read_arc(spark, arc_path).withColumn("order", order).withColumn("digest", F.sha2("payload", 256)) \
         .withColumn("bytes", F.octet_length("payload")).withColumn("record_id", _identified(F.col("order")))

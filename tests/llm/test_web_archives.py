@@ -50,3 +50,8 @@ def test_archives_come_back_with_revisits(spark, scratch):
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
         assert (got[i].record_type, got[i].refers_to) == ("revisit" if first else "response", first)
     assert records.select(F.count_distinct("record_id")).first()[0] == len(PAYLOADS)
+
+
+def test_a_page_may_have_a_filedesc_address():
+    data = archive(1, [3]) + b"filedesc://page 192.0.2.7 20200102030405 text/html 2\nhi\n"
+    assert [(r["url"], r["payload"]) for r in parse_arc(data)][1:] == [("filedesc://page", b"hi")]
