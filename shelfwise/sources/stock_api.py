@@ -8,7 +8,7 @@ fetched by the executors side by side.  Where an endpoint gives no ``total``,
 each of a few partitions fetches every so many pages until one is short.  Every fetch is tried up to ``attempts``
 times, waiting ``delay × 2^(n−1)`` seconds after the n-th failure.
 
-A response may also name its own ``page_id`` and ``fetched_at``, as saved pages do.
+A response may also name its own ``page_id``, ``source_name`` and ``fetched_at``, as saved pages do.
 
 Besides ``http(s)://`` endpoints, a ``file://`` URL names a folder of saved
 responses (``<folder>/page_offset=<k>/*.json``, one response per folder), which
@@ -115,8 +115,8 @@ class StockApiReader(DataSourceReader):
             fetched = page.get("fetched_at") or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             items = [tuple(None if it.get(f) is None else str(it.get(f)) for f in ITEM_FIELDS) for it in rows]
             if items or offset == 0:
-                yield (page.get("page_id", offset // self.limit), self.source_name, fetched, page.get("offset", offset),
-                       page.get("limit", self.limit), items)
+                yield (page.get("page_id", offset // self.limit), page.get("source_name", self.source_name), fetched,
+                       page.get("offset", offset), page.get("limit", self.limit), items)
             if not partition.stride or len(items) < self.limit:
                 return
             offset += partition.stride
