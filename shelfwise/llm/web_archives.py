@@ -127,7 +127,7 @@ def write_archives(records: DataFrame, path: str, start: bytes = b"") -> None:
             yield pd.DataFrame({"value": [b"".join(parts)]})
 
     records.select("record").mapInPandas(run, "value binary").select(F.col("value").cast("string")) \
-        .write.option("maxRecordsPerFile", 1).option("compression", "gzip").text(path)
+        .write.option("maxRecordsPerFile", 1).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _identified(order: Column) -> Column:
