@@ -70,11 +70,11 @@ def daily_sales(fact: DataFrame) -> DataFrame:
     ).orderBy("sale_date")
 
 
-def store_totals(fact: DataFrame) -> DataFrame:
-    """Revenue, profit, orders and items per store."""
-    return fact.groupBy("store_id", "sale_id").agg(
+def store_totals(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue, profit, orders and items per store (and ``by``)."""
+    return fact.groupBy(*by, "store_id", "sale_id").agg(
         F.sum("total_amount").alias("a"), F.sum("profit_amount").alias("p"), F.sum("quantity").alias("q")
-    ).groupBy("store_id").agg(F.sum("a").alias("total_revenue"), F.sum("p").alias("total_profit"),
+    ).groupBy(*by, "store_id").agg(F.sum("a").alias("total_revenue"), F.sum("p").alias("total_profit"),
                               F.count(F.lit(1)).alias("orders_count"), F.sum("q").alias("items_sold"))
 
 
@@ -99,17 +99,18 @@ def store_sales(fact: DataFrame | None, stores: DataFrame, totals: DataFrame | N
     ).orderBy(F.col("total_revenue").desc(), "store_id")
 
 
-def product_totals(fact: DataFrame) -> DataFrame:
-    """Units, revenue, cost and profit per product."""
-    return fact.groupBy("product_id").agg(
+def product_totals(fact: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Units, revenue, cost and profit per product (and ``by``)."""
+    return fact.groupBy(*by, "product_id").agg(
         F.sum("quantity").alias("units_sold"), F.sum("total_amount").alias("total_revenue"),
         F.sum("cost_amount").alias("total_cost"), F.sum("profit_amount").alias("total_profit"))
 
 
-def product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
+def product_sales(fact: DataFrame | None, products: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Units, revenue, cost, profit and margin per product, with a dense rank
-    and revenue share inside its category."""
-    p = product_totals(fact).join(
+    and revenue share inside its category.  Callers that have the
+    ``product_totals`` of the fact give these instead."""
+    p = (product_totals(fact) if totals is None else totals).join(
         products.select("product_id", "product_name", "category", "brand"), "product_id", "left")
     p = p.selectExpr(
         "product_id", "coalesce(product_name, 'Unknown Product') AS product_name",
@@ -132,12 +133,18 @@ def product_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
     ).orderBy("category", F.col("total_revenue").desc(), "product_id")
 
 
-def average_check(fact: DataFrame) -> DataFrame:
-    """Baskets per store and day: count, mean, smallest and largest amount,
-    against the store's mean of its rounded daily means."""
-    days = baskets(fact, ["store_id", "sale_date"]).groupBy("store_id", "sale_date").agg(
+def check_days(fact: DataFrame) -> DataFrame:
+    """Baskets per store and day: count, sum, smallest and largest amount."""
+    return baskets(fact, ["store_id", "sale_date"]).groupBy("store_id", "sale_date").agg(
         F.count(F.lit(1)).alias("orders_count"), F.sum("basket_amount").alias("_sum"),
         F.min("basket_amount").alias("min_check_amount"), F.max("basket_amount").alias("max_check_amount"))
+
+
+def average_check(fact: DataFrame | None, days: DataFrame | None = None) -> DataFrame:
+    """Baskets per store and day: count, mean, smallest and largest amount,
+    against the store's mean of its rounded daily means.  Callers that have the
+    ``check_days`` of the fact give these instead."""
+    days = check_days(fact) if days is None else days
     days = days.selectExpr("*", f"{div_round_sql('_sum', 'orders_count', 2, 10)} AS avg_check_amount")
     store = days.groupBy("store_id").agg(F.sum("avg_check_amount").alias("_s"),
                                          F.count(F.lit(1)).alias("_n"))
@@ -150,11 +157,10 @@ def average_check(fact: DataFrame) -> DataFrame:
     ).orderBy("store_id", "sale_date")
 
 
-def top_products(fact: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def top_products(fact: DataFrame | None, products: DataFrame, k: int = 5, totals: DataFrame | None = None) -> DataFrame:
     """The ``k`` products with most revenue in each category (ties by product
     id), with each product's dense revenue rank over all sold products."""
-    p = fact.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"),
-                                       F.sum("total_amount").alias("total_revenue"))
+    p = (product_totals(fact) if totals is None else totals).select("product_id", "units_sold", "total_revenue")
     p = p.join(products.select("product_id", "product_name", "category"), "product_id", "left").selectExpr(
         "product_id", "coalesce(product_name, concat('Product ', product_id)) AS product_name",
         "coalesce(category, 'General') AS category", "CAST(units_sold AS BIGINT) AS units_sold",
@@ -179,10 +185,10 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
         .where("_rn = 1").drop("_rn")
 
 
-def recent_units(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def recent_units(fact: DataFrame, as_of: dt.date = DEFAULT_AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
     """Per store and product ever sold, the units sold on or after ``as_of − 30`` days (null if none)."""
     recent = F.expr(f"CASE WHEN sale_date >= date_sub(DATE'{as_of.isoformat()}', {VELOCITY_DAYS}) THEN quantity END")
-    return fact.groupBy("store_id", "product_id").agg(F.sum(recent).alias("_units"))
+    return fact.groupBy(*by, "store_id", "product_id").agg(F.sum(recent).alias("_units"))
 
 
 def inventory_balance(snapshots: DataFrame, fact: DataFrame | None, stores: DataFrame, products: DataFrame,

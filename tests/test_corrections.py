@@ -79,3 +79,41 @@ def test_fact_stores_every_declared_column(spark, tmp_path):
     assert merge_sales_into(warehouse, fact(spark, [])).rows == 0
     assert merge_sales_into(warehouse, fact(spark, [("a", DAY, "A", "P", None, 1, "5")])).rows == 1
     assert set(FACT_COLUMNS) < set(warehouse.read(FCT_SALES).columns)
+
+
+def test_marts_follow_a_load_and_name_what_changed(spark, tmp_path):
+    from shelfwise.operators.marts import MART_ORDER
+    from shelfwise.plans.facts import merge_snapshots_into
+    from shelfwise.plans.mart_upkeep import update_marts
+    from shelfwise.plans.pipeline import DIM_PRODUCTS, DIM_STORES, build_mart, core_tables
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    warehouse.replace(DIM_PRODUCTS, spark.createDataFrame(
+        [("P1", "Cup", "Home", "B"), ("P2", "Pan", "Home", "B")], "product_id string, product_name string, category string, brand string"))
+    warehouse.replace(DIM_STORES, spark.createDataFrame([("A", "Store A", "X", "N")], "store_id string, store_name string, city string, region string"))
+    merge_snapshots_into(warehouse, spark.createDataFrame(
+        [(DAY, "A", "P1", 5, 1, None, dt.datetime(2026, 3, 10)), (DAY, "B", "P2", 0, 1, None, dt.datetime(2026, 3, 10))],
+        "snapshot_date date, store_id string, product_id string, quantity_on_hand int, reorder_level int, "
+        "last_restock_date date, updated_at timestamp_ntz"))
+    april, june = dt.date(2026, 4, 2), dt.date(2026, 6, 20)
+    # The second load moves S1 to another month, corrects S2 and adds S5; March keeps S4.
+    loads = [[("S1", april, "A", "P1", "C1", 1, "5"), ("S2", june, "A", "P2", None, 2, "8"), ("S3", june, "B", "P1", "C1", 1, "4"),
+              ("S4", DAY, "B", "P3", None, 1, "9")],
+             [("S1", june, "A", "P1", "C1", 1, "5"), ("S2", june, "A", "P2", None, 4, "16"), ("S5", june, "C", "P2", None, 1, "1")]]
+
+    def stored():
+        return {(mart, "|".join(str(r[k]) for k in keys)): tuple(r) for mart, (_, keys) in MART_ORDER.items()
+                for r in warehouse.read(f"marts/{mart}").drop("refreshed_at").collect()}
+
+    before = {}
+    for number, rows in enumerate(loads):
+        months = merge_sales_into(warehouse, fact(spark, rows)).parts
+        assert number == 0 or "2026-03-01" not in months
+        changes = {(r.mart_name, r.row_key): r.change for r in update_marts(warehouse, months).collect()}
+        after = stored()
+        assert changes == {k: "inserted" if k not in before else "deleted" if k not in after else "updated"
+                           for k in before.keys() | after.keys() if before.get(k) != after.get(k)}
+        for mart in MART_ORDER if number else ():
+            rebuilt = build_mart(mart, core_tables(warehouse))
+            assert tuple(table_difference(warehouse.read(f"marts/{mart}").drop("refreshed_at"), rebuilt).first())[2:] == (0, 0), mart
+        before = after
+    assert update_marts(warehouse, months).collect() == [] and update_marts(warehouse, []) is None
