@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import stored
 
-SAMPLE = 20_000         # vectors that the codebooks are trained on, at most
+SAMPLE = 20_000         # vectors that the codebooks are trained on, at most (or four per code, if that is more)
 CELL_ROWS = 512         # vectors in a cell, on average
 CHUNK = 2_000           # vectors of one cell that a task holds at once
 FIRST_CELLS, MORE = 8, 8    # cells that a first round reads for an anchor; growth per round
