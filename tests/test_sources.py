@@ -78,7 +78,7 @@ def test_paged_api_reads_every_page(spark, tmp_path):
     _save_endpoint(tmp_path / "endpoint", items)
     pages = read_stock_api(spark, f"file://{tmp_path / 'endpoint'}", delay=0.01)
     assert pages.count() == 3
-    flat = scan_stock_pages(pages.selectExpr("CAST(page_offset AS BIGINT) AS page_id", "*"))
+    flat = scan_stock_pages(pages)
     assert flat.count() == 2500
     assert flat.where("reorder_level IS NULL").count() == 2500
 
@@ -112,7 +112,7 @@ def test_pages_without_a_total_are_read_to_the_end(spark):
 
     for size in (0, 999, 2500, 9000):
         pages = read_stock_api(spark, "made-up", limit=1000, fetch=fetch)
-        items = scan_stock_pages(pages.selectExpr("CAST(page_offset AS BIGINT) AS page_id", "*"))
+        items = scan_stock_pages(pages)
         assert items.select("product_id").distinct().count() == items.count() == size
 
 
