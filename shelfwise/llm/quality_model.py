@@ -1,174 +1,251 @@
-"""A quality classifier from an interpolated modified Kneser-Ney language model.
-
-The model is trained on half of the trusted texts, and the other half, new to it, sets the limits.  Characters are folded to 32 signs
-(letters without accents, any capital, digits, blanks, punctuation, other signs),
-so junk such as word lists, symbol noise, shouting and stuck repetitions looks
-unlikely in every language, and the model has a proven size: at most 32^4 grams,
-however large the corpus.
-
-Each task counts the grams of its texts, the counts are merged by gram, and joins
-of the counts with those of their contexts and of the next shorter grams give the
-smoothed probabilities.  Documents are then scored where they lie, without
-moving text.  A document is rejected if its perplexity is above nearly all
-trusted texts of its language.
+"""A quality classifier from an interpolated modified Kneser-Ney model of word pairs.
+
+The model is trained on half of the trusted texts, and the other half, new to it, sets
+the limits.  Words keep their case and accents, every digit and sign is a word of its
+own, and so is every character of scripts written without spaces.  A document is
+rejected if its perplexity, or the share of its words that stand one or two places
+before as well, is above nearly all trusted texts of its language: a stuck repetition
+of a likely word is not unlikely by itself.
+
+A text's surprise is a sum of one cost for each word and one for each pair that the
+model knows, so documents and model meet in a single join by word or pair.  The most
+frequent of them are broadcast, at most ``FREQUENT``, and looked up where the
+documents lie, so that none of them becomes a hot key.  A Bloom filter of fixed size
+keeps most others that the model lacks out of the join.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.llm.common import stored
 
-SIGNS, ORDER = 32, 4
-CAPITAL, DIGIT, BLANK, STOP, SYMBOL, OTHER = range(26, 32)
-PUNCTUATION = ".,;:!?'\"()-"
-#: The share of trusted texts of a language that the limit lets pass.
-QUANTILE = 0.998
-#: Short texts say little: so many characters of average text are added to each.
-PRIOR_CHARS = 100
-
-
-def _folding() -> np.ndarray:
-    """The sign of each 16-bit character."""
-    fold = np.full(0x10000, SYMBOL, dtype=np.uint8)
-    for code in range(0x10000):
-        char = chr(code)
-        kind, base = unicodedata.category(char)[0], unicodedata.normalize("NFKD", char)[0]
-        if kind == "L":
-            fold[code] = CAPITAL if char.isupper() else ord(base) - 97 if "a" <= base <= "z" else OTHER
-        elif kind == "N":
-            fold[code] = DIGIT
-        elif kind == "Z" or char.isspace():
-            fold[code] = BLANK
-        elif char in PUNCTUATION:
-            fold[code] = STOP
-    return fold
-
-
-def _grams(texts: pd.Series) -> Iterator[np.ndarray]:
-    """For each text the code of the gram that ends at each character."""
-    fold = _folding()
-    for text in texts:
-        units = np.frombuffer((text or "").encode("utf-16-le", "surrogatepass"), dtype="<u2")
-        signs = np.concatenate([np.full(ORDER - 1, BLANK), fold[units]]).astype(np.int32)
-        codes = np.zeros(len(units), dtype=np.int32)
-        for i in range(ORDER):
-            codes = codes * SIGNS + signs[i:i + len(units)]
-        yield codes
-
-
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each gram occurs in the column ``text``."""
+#: Scripts that leave no spaces between words: Thai and Lao, kana, Han.
+UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+|\d|[^\w\s]|_")
+#: The share of trusted texts of a language that each of the two limits lets pass.
+QUANTILE = 0.999
+#: Short texts say little: so many words of average text are added to each.
+PRIOR_WORDS = 50
+#: How many words and pairs are broadcast with their costs at most.
+FREQUENT = 1 << 19
+#: 64-bit words of the Bloom filter, and the bits that each entry sets in one of them.
+FILTER_WORDS, FILTER_BITS = 1 << 20, 3
+#: Texts are taken apart in slices of about so many characters.
+SLICE_CHARS = 1 << 20
+#: Keeps a share for unseen words where a small corpus would leave none.
+LEAST_DISCOUNT = 0.1
+
+
+def _slices(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        ends = frame["text"].str.len().fillna(0).cumsum() // SLICE_CHARS
+        for _, part in frame.groupby(ends.to_numpy()):
+            yield part
+
+
+def _words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed words of all texts, each text closed by the empty word, and the place of each word's text."""
+    found = [WORD.findall(text or "") for text in texts]
+    flat = [word for words in found if words for word in (*words, "")]
+    owner = np.repeat(np.arange(len(found)), [len(words) + 1 if words else 0 for words in found])
+    return pd.util.hash_array(np.array(flat, dtype=object)), owner
+
+
+def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each word, and the key of both.  Before a text's first word stands the empty word."""
+    before = np.roll(words, 1)
+    return before, (before << np.uint64(1) | before >> np.uint64(63)) ^ words
+
+
+def _pair_key(before: Column, word: Column) -> Column:
+    """The key that ``_pairs`` gives."""
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(word)
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``n``: how often each pair of words occurs in the column ``text``."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(SIGNS ** ORDER, dtype=np.int64)
-        for frame in frames:
-            for codes in _grams(frame["text"]):
-                seen, times = np.unique(codes, return_counts=True)
-                counts[seen] += times
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"gram": seen, "n": counts[seen]})
+        for frame in _slices(frames):
+            words, _ = _words(frame["text"])
+            before, keys = _pairs(words)
+            _, first, times = np.unique(keys, return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": before[first].view(np.int64), "word": words[first].view(np.int64), "n": times})
 
-    return texts.select("text").mapInPandas(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInPandas(run, "before long, word long, n long") \
+        .groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> Column:
-    """The modified Kneser-Ney discount of a count ``n``, from how many grams occur 1 to 4 times."""
-    few = {r["n"]: r["grams"] for r in counts.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("grams")).collect()}
+    """The modified Kneser-Ney discount of a count ``n``, from how many rows have the counts 1 to 4."""
+    few = {r["n"]: r["rows"] for r in counts.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("rows")).collect()}
     times = [max(1, few.get(i, 0)) for i in range(1, 5)]
     base = times[0] / (times[0] + 2 * times[1])
-    one, two, more = (min(i, max(0.0, i - (i + 1) * base * times[i] / times[i - 1])) for i in (1, 2, 3))
-    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-
-
-def probabilities(counts: DataFrame) -> DataFrame:
-    """``gram`` and ``p``: the probability of the last sign of every possible gram after the others."""
-    spark = counts.sparkSession
-    by_order = {ORDER: stored(counts, "gram-counts")}
-    for order in range(ORDER - 1, 0, -1):  # shorter grams count the signs that they follow
-        by_order[order] = stored(by_order[order + 1].groupBy((F.col("gram") % SIGNS ** order).alias("gram"))
-                                 .agg(F.count(F.lit(1)).alias("n")), "gram-counts")
-    lower = spark.range(1).select(F.col("id").alias("tail"), F.lit(1 / SIGNS).alias("shorter"))
-    for order in range(1, ORDER + 1):
-        grams = spark.range(SIGNS ** order).select(
-            F.col("id").alias("gram"), F.expr(f"id div {SIGNS}").alias("context"),
-            (F.col("id") % (SIGNS ** (order - 1) if order > 1 else 1)).alias("tail"))
-        known = grams.join(by_order[order], "gram", "left").withColumn("n", F.coalesce("n", F.lit(0))) \
-            .withColumn("discount", _discount(by_order[order]))
-        contexts = known.groupBy("context").agg(F.sum("n").alias("total"), F.sum("discount").alias("freed"))
-        joined = known.join(contexts, "context").join(lower, "tail")
-        share = (F.col("n") - F.col("discount") + F.col("freed") * F.col("shorter")) / F.col("total")
-        solved = stored(joined.select("gram", F.when(F.col("total") > 0, share).otherwise(F.col("shorter")).alias("p")),
-                        "gram-probabilities")
-        lower = solved.select(F.col("gram").alias("tail"), F.col("p").alias("shorter"))
-    return solved
-
-
-def surprise(model: DataFrame):
-    """A column function: the text's summed negative log probability under ``model``."""
-    table = model.toArrow()  # 32^4 rows
-    cost = np.zeros(SIGNS ** ORDER, dtype=np.float32)
-    cost[table["gram"].to_numpy()] = -np.log(np.maximum(table["p"].to_numpy(), 1e-12))
-    shared = model.sparkSession.sparkContext.broadcast(cost)
-
-    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in texts:
-            yield pd.Series([float(shared.value[codes].sum(dtype=np.float64)) for codes in _grams(part)], dtype="float64")
-
-    run.__annotations__ = {"texts": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, T.DoubleType())
-
-
-def _with_limits(docs: DataFrame, labels: DataFrame, quantile: float) -> tuple[DataFrame, DataFrame]:
-    """Documents with ``_cost`` and ``_chars``, and for each language ``usual`` and ``most``."""
+    one, two, more = (min(i, max(LEAST_DISCOUNT, i - (i + 1) * base * times[i] / times[i - 1])) for i in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def word_costs(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The model as ``key``, ``n`` and ``cost`` of every known word and pair, and the cost of any word at all.
+
+    A text's negative log probability is the latter for each of its words and for its end,
+    plus the costs of its known words, of its end, and of its known pairs.
+    """
+    pairs = stored(counts, "pair-counts")
+    # A word's own probability comes from how many different words it follows.
+    follows = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("times")), "word-counts")
+    own = _discount(follows)
+    whole = follows.agg(F.sum("n").alias("n"), F.sum(own).alias("freed"), F.count(F.lit(1)).alias("words")).first()
+    unknown = whole["freed"] / whole["n"] / (whole["words"] + 1) if whole["n"] else 1.0
+    left = _discount(pairs)
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(left) / F.sum("n")).alias("rest"))
+    # Every word stands before another one or before the end.
+    words = stored(follows.join(contexts, F.col("word") == F.col("before")).select(
+        "word", "times", "total", "rest", ((F.col("n") - own) / F.lit(whole["n"]) + unknown).alias("p")), "word-shares")
+    shorter = F.col("rest") * F.col("p")
+    known = pairs.join(words.select("word", "p"), "word") \
+        .join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
+    costs = words.select(F.col("word").alias("key"), F.col("times").alias("n"),
+                         (-F.log(F.col("p") / unknown) - F.log("rest")).alias("cost")).unionByName(
+        known.select(_pair_key(F.col("before"), F.col("word")).alias("key"), "n",
+                     (-F.log((F.col("n") - left) / F.col("total") / shorter + 1)).alias("cost")))
+    return stored(costs, "word-costs"), float(-np.log(unknown))
+
+
+def _least_frequent(costs: DataFrame, most: int) -> int:
+    """The level of counts from which on at most ``most`` rows are left."""
+    levels = costs.groupBy(_level().alias("level")).agg(F.count(F.lit(1)).alias("rows")).collect()  # some hundred
+    least, rows = 1 << 10, 0
+    for level in sorted(levels, reverse=True):
+        rows += level["rows"]
+        if rows > most:
+            break
+        least = level["level"]
+    return least
+
+
+def _level() -> Column:
+    return F.floor(F.log2("n") * 8)
+
+
+def _bits(keys: np.ndarray) -> np.ndarray:
+    """The bits that each key sets in its word of the filter."""
+    return reduce(np.bitwise_or, (np.uint64(1) << (keys >> np.uint64(58 - 6 * i) & np.uint64(63)) for i in range(FILTER_BITS)))
+
+
+def _filter_of(costs: DataFrame) -> np.ndarray:
+    """The Bloom filter of the column ``key``."""
+    bits = reduce(Column.bitwiseOR, (F.call_function(
+        "shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("key", 58 - 6 * i).bitwiseAND(63).cast("int"))
+        for i in range(FILTER_BITS)))
+    rows = costs.groupBy(F.col("key").bitwiseAND(FILTER_WORDS - 1).cast("int").alias("at")) \
+        .agg(F.bit_or(bits).alias("bits")).toArrow()  # at most FILTER_WORDS rows
+    words = np.zeros(FILTER_WORDS, dtype=np.uint64)
+    words[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return words
+
+
+def surprise(docs: DataFrame, costs: DataFrame, each: float, frequent: int = FREQUENT) -> DataFrame:
+    """``docs`` with ``words``, ``repeats`` and ``cost`` in place of ``text``.
+
+    ``costs`` and ``each`` are what ``word_costs`` gives.  Null and empty texts have no words and cost nothing.
+    """
+    least = _least_frequent(costs, frequent)
+    table = costs.where(_level() >= least).select("key", "cost").toArrow()  # at most ``frequent`` rows
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    rare = costs.where(_level() < least)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (np.append(keys[order], np.uint64(2 ** 64 - 1)), np.append(table["cost"].to_numpy()[order], 0.0), _filter_of(rare)))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known, prices, sieve = shared.value
+        for frame in _slices(frames):
+            words, owner = _words(frame["text"])
+            size = len(frame)
+            again = np.zeros(len(words), dtype=bool)
+            for back in (1, 2):
+                again[back:] |= (words[back:] == words[:-back]) & (owner[back:] == owner[:-back])
+            looked, whose = np.concatenate([words, _pairs(words)[1]]), np.tile(owner, 2)
+            at = np.minimum(np.searchsorted(known, looked), len(known) - 1)
+            found = known[at] == looked
+            bits = _bits(looked)
+            open_ = ~found & (sieve[looked & np.uint64(FILTER_WORDS - 1)] & bits == bits)
+            by_text = np.argsort(whose[open_], kind="stable")
+            ends = np.cumsum(np.bincount(whose[open_], minlength=size))
+            count = np.bincount(owner, minlength=size)
+            yield frame.drop(columns="text").assign(
+                words=count, repeats=np.bincount(owner, weights=again, minlength=size).astype(np.int64),
+                cost=count * each + np.bincount(whose[found], weights=prices[at[found]], minlength=size),
+                rare=np.split(looked[open_][by_text].view(np.int64), ends[:-1]))
+
+    kept = [f for f in docs.schema.fields if f.name != "text"]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+                       + ["row long", "words long", "repeats long", "cost double", "rare array<long>"])
+    # Written once, so that a task that runs again cannot number the rows anew.
+    base = stored(docs.select(*[f.name for f in kept], F.monotonically_increasing_id().alias("row"), "text")
+                  .mapInPandas(run, schema), "text-words")
+    more = base.select("row", F.explode("rare").alias("key")).join(rare.select("key", F.col("cost").alias("more")), "key") \
+        .groupBy("row").agg(F.sum("more").alias("more"))
+    return base.join(more, "row", "left").select(
+        *[f.name for f in kept], "words", "repeats",
+        F.round(F.col("cost") + F.coalesce("more", F.lit(0.0)), 6).alias("cost"))
+
+
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``lang``, ``text_key``, both measures with their limits, and ``kept``."""
     trusted_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     # A model finds the texts it was trained on too likely, so limits come from others.
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    training, trusted_ids = trusted_ids.where(half == 0), trusted_ids.where(half == 1)
     # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
-    trusted_texts = docs.select("doc_id", "text").join(training.hint("merge"), "doc_id", "left_semi")
-    cost = surprise(probabilities(gram_counts(trusted_texts)))
-    scored = docs.withColumn("_cost", cost(F.col("text"))) \
-        .withColumn("_chars", F.coalesce(F.char_length("text"), F.lit(0)))
-    trusted = stored(scored.select("doc_id", "lang", "_cost", "_chars").join(trusted_ids, "doc_id", "left_semi"),
-                     "trusted-scores")
-    usual = stored(trusted.groupBy("lang").agg((F.sum("_cost") / F.greatest(F.sum("_chars"), F.lit(1))).alias("usual")),
-                   "usual-costs")
-    rate = (F.col("_cost") + PRIOR_CHARS * F.col("usual")) / (F.col("_chars") + PRIOR_CHARS)
-    most = trusted.join(usual.withColumnRenamed("lang", "l"), F.expr("lang <=> l")) \
-        .groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx(rate, quantile, 100_000).alias("most"))
-    return scored, stored(most, "language-limits")
-
-
-def judged(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``docs`` with the columns ``_perplexity``, ``_most`` (its language's limit) and ``_good``.
-
-    ``labels`` (``doc_id``, ``quality`` 0 or 1) names the trusted texts; a document
-    with contradicting labels is not trusted.  Null and empty texts have the usual
-    perplexity of their language and are good.  A language without trusted texts has no
-    limit: its documents are good and their perplexities null.
-    """
-    scored, limits = _with_limits(docs, labels, quantile)
-    names = [F.col(f"d.`{c}`") for c in docs.columns]
-    rate = (F.col("_cost") + PRIOR_CHARS * F.col("usual")) / (F.col("_chars") + PRIOR_CHARS)
-    return scored.alias("d").join(limits.alias("l"), F.expr("d.lang <=> l.lang"), "left").select(
-        *names, F.exp(rate).alias("_perplexity"), F.exp("most").alias("_most")) \
-        .withColumn("_good", F.coalesce(F.col("_perplexity") <= F.col("_most"), F.lit(True)))
+    training = docs.select("doc_id", "text").join(trusted_ids.where(half == 0).hint("merge"), "doc_id", "left_semi")
+    costs, each = word_costs(pair_counts(training))
+    texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
+    scored = stored(surprise(texts, costs, each), "text-costs")
+    trusted = scored.join(trusted_ids.where(half == 1), "doc_id", "left_semi")
+    words = F.greatest(F.sum("words"), F.lit(1))
+    usual = stored(trusted.groupBy("lang").agg((F.sum("cost") / words).alias("usual_cost"),
+                                               (F.sum("repeats") / words).alias("usual_repeats")), "usual-texts")
+
+    def rate(measure: str) -> Column:
+        return (F.col(measure) + PRIOR_WORDS * F.col(f"usual_{'cost' if measure == 'cost' else 'repeats'}")) \
+            / (F.col("words") + PRIOR_WORDS)
+
+    def with_usual(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(table.withColumnRenamed("lang", "_lang"), F.expr("lang <=> _lang"), "left").drop("_lang")
+
+    limits = stored(with_usual(trusted, usual).groupBy("lang").agg(
+        F.first("usual_cost").alias("usual_cost"), F.first("usual_repeats").alias("usual_repeats"),
+        F.percentile_approx(rate("cost"), quantile, 100_000).alias("most_cost"),
+        F.percentile_approx(rate("repeats"), quantile, 100_000).alias("most_repeats")), "language-limits")
+    return with_usual(scored, limits).select(
+        "doc_id", "lang", "text_key", F.exp(rate("cost")).alias("perplexity"), F.exp("most_cost").alias("most_perplexity"),
+        rate("repeats").alias("repeats"), "most_repeats",
+        F.coalesce((rate("cost") <= F.col("most_cost")) & (rate("repeats") <= F.col("most_repeats")), F.lit(True)).alias("kept"))
 
 
 def drop_poor_texts(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """The good rows of ``docs``, with its columns."""
-    return judged(docs, labels, quantile).where("_good").select(*docs.columns)
+    """The good rows of ``docs``, with its columns; see ``quality_verdicts``."""
+    poor = _judged(docs, labels, quantile).where("not kept").select(
+        F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"), F.col("text_key").alias("_text")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("lang").eqNullSafe(F.col("_lang")) \
+        & (F.xxhash64("text") == F.col("_text"))
+    return docs.join(poor, same, "left_anti")
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``doc_id``, ``lang``, ``perplexity``, ``most_perplexity`` (the language's limit) and ``kept`` per document."""
-    return judged(docs.select("doc_id", "lang", "text"), labels, quantile).select(
-        "doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_most").alias("most_perplexity"),
-        F.col("_good").alias("kept"))
+    """One row per row of ``docs``: its ``perplexity``, its share of ``repeats``, the limits of its language, and ``kept``.
+
+    ``labels`` (``doc_id``, ``quality`` 0 or 1) names the trusted texts; a document with
+    contradicting labels is not trusted.  Null and empty texts have the usual measures of their
+    language and are good.  A language without trusted texts has no limits: its
+    documents are good and their measures null.  Repeated rows are judged alike.
+    """
+    return _judged(docs, labels, quantile).drop("text_key")

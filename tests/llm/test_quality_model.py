@@ -1,53 +1,54 @@
 """The language model against a plain computation and on held-out labels."""
 
+import math
 import os
-from collections import Counter, defaultdict
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import table
-from shelfwise.llm.quality_model import BLANK, ORDER, SIGNS, drop_poor_texts, gram_counts, probabilities, quality_verdicts
-
-
-def plain_model(texts):
-    """Interpolated modified Kneser-Ney over letters and blanks, gram by gram."""
-    counts = [Counter() for _ in range(ORDER + 1)]
-    for text in texts:
-        signs = [BLANK] * (ORDER - 1) + [BLANK if c == " " else ord(c) - 97 for c in text]
-        counts[ORDER].update(tuple(signs[i:i + ORDER]) for i in range(len(text)))
-    for order in range(ORDER - 1, 0, -1):
-        counts[order] = Counter(gram[1:] for gram in counts[order + 1])
-    follow = [defaultdict(list) for _ in range(ORDER + 1)]
-    for order in range(1, ORDER + 1):
-        for gram, n in counts[order].items():
-            follow[order][gram[:-1]].append(n)
-
-    def discount(order, n):
-        t = [max(1, sum(v == i for v in counts[order].values())) for i in range(1, 5)]
+from shelfwise.llm.quality_model import LEAST_DISCOUNT, drop_poor_texts, pair_counts, quality_verdicts, surprise, word_costs
+
+
+def plain_cost(texts):
+    """Interpolated modified Kneser-Ney over pairs of words that blanks part; returns a text's cost."""
+    pairs = Counter()
+    for words in filter(None, (text.split() for text in texts)):
+        pairs.update(zip(["", *words], [*words, ""]))
+    follows = Counter(word for _, word in pairs)
+
+    def discount(counts, n):
+        t = [max(1, sum(v == i for v in counts.values())) for i in range(1, 5)]
         i = min(n, 3)
-        return min(i, max(0.0, i - (i + 1) * t[0] / (t[0] + 2 * t[1]) * t[i] / t[i - 1])) if n else 0.0
+        return min(i, max(LEAST_DISCOUNT, i - (i + 1) * t[0] / (t[0] + 2 * t[1]) * t[i] / t[i - 1])) if n else 0.0
 
-    def p(gram):
-        if not gram:
-            return 1 / SIGNS
-        seen = follow[len(gram)][gram[:-1]]
+    def p(before, word):
+        n = follows[word]
+        freed = sum(discount(follows, v) for v in follows.values())
+        shorter = (n - discount(follows, n) + freed / (len(follows) + 1)) / len(pairs)
+        seen = [v for (first, _), v in pairs.items() if first == before]
         if not seen:
-            return p(gram[1:])
-        n = counts[len(gram)][gram]
-        return (n - discount(len(gram), n) + sum(discount(len(gram), v) for v in seen) * p(gram[1:])) / sum(seen)
-    return p
+            return shorter
+        n = pairs[before, word]
+        return (n - discount(pairs, n) + sum(discount(pairs, v) for v in seen) * shorter) / sum(seen)
 
+    return lambda text: -sum(math.log(p(*pair)) for pair in zip(["", *text.split()], [*text.split(), ""])) if text else 0.0
 
-def test_probabilities_equal_a_plain_model(spark):
-    texts = ["the cat sat on the mat", "the hat that the cat had", "a cat", ""]
-    model = probabilities(gram_counts(spark.createDataFrame([(t,) for t in texts], "text string")))
-    got = {r.gram: r.p for r in model.collect()}
-    assert len(got) == SIGNS ** ORDER
-    plain = plain_model(texts)
-    for code in [0, 5, 999_999, *range(0, SIGNS ** ORDER, 9973)] + [((19 * 32 + 7) * 32 + 4) * 32 + 28]:
-        gram = tuple(code // SIGNS ** i % SIGNS for i in reversed(range(ORDER)))
-        assert got[code] == pytest.approx(plain(gram), rel=1e-9)
+
+@pytest.mark.parametrize("frequent", [0, 5, 1000])
+def test_costs_equal_a_plain_model(spark, frequent):
+    texts = ["the cat sat on the mat", "the hat that the cat had", "the cat sat", "a cat", ""]
+    costs, each = word_costs(pair_counts(spark.createDataFrame([(t,) for t in [*texts, None]], "text string")))
+    asked = [*texts, "a new cat", "mat mat mat", "nothing known", "the the cat the"]
+    got = surprise(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), costs, each, frequent).collect()
+    plain = plain_cost(texts)
+    assert len(got) == len(asked)
+    for row in got:
+        assert row.cost == pytest.approx(plain(asked[row.id]), abs=1e-5), asked[row.id]
+        assert row.words == (len(asked[row.id].split()) + 1 if asked[row.id] else 0)
+    assert {row.id: row.repeats for row in got if row.repeats} == {6: 2, 8: 2}
 
 
 def test_held_out_texts_are_told_apart(spark, data_root):
@@ -56,7 +57,22 @@ def test_held_out_texts_are_told_apart(spark, data_root):
     got = quality_verdicts(table(spark, folder, "documents"), labels.where("doc_id % 2 = 0"))
     kept = {r.quality: r.share for r in got.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality")
             .agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
-    assert kept[1] > 0.99 and kept[0] < 0.15
+    assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_scrambled_and_stuck_texts_go_in_any_script(spark):
+    """Made-up sentences in Russian and Chinese, and the same with their letters or signs in another order."""
+    rng = random.Random(7)
+    parts = {"ru": ("кошка собака птица рыба".split(), "видит любит ищет ждёт".split(), "дом лес реку поле".split(), " "),
+             "zh": ("小猫 老人 孩子 朋友".split(), "看见 喜欢 寻找 等待".split(), "房子 森林 河流 田野".split(), "")}
+    rows = [(i, lang, " ".join(gap.join(rng.choice(p) for p in choice) + "." for _ in range(30)))
+            for lang, (*choice, gap) in parts.items() for i in range(100 * (lang == "zh"), 100 + 100 * (lang == "zh"))]
+    mixed = [(i + 1000, lang, "".join(rng.sample(text, len(text)))) for i, lang, text in rows[::20]]
+    stuck = [(2000, "ru", "кошка " * 200), (2001, "zh", "小猫" * 200)]
+    labels = spark.createDataFrame([(i, 1) for i, _, _ in rows], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows + mixed + stuck, "doc_id long, lang string, text string")
+    kept = {r.doc_id for r in drop_poor_texts(docs, labels).collect()}
+    assert kept == {i for i, _, _ in rows}
 
 
 def test_odd_rows_stay_and_columns_do_not_clash(spark):
@@ -70,3 +86,4 @@ def test_odd_rows_stay_and_columns_do_not_clash(spark):
     assert kept.count() == 34 and kept.where("doc_id = 50").isEmpty()
     assert drop_poor_texts(docs, labels.limit(0)).count() == 35
     assert drop_poor_texts(docs.limit(0), labels).count() == 0
+    assert quality_verdicts(docs, labels).count() == 35
