@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import stored
+from shelfwise.llm.url_filter import WORDS as FILTER_COLUMNS
+from shelfwise.llm.url_filter import _bit, _block, bloom_filter
 
 #: Scripts that leave no spaces between words: Thai and Lao, kana, Han.
 UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
@@ -34,6 +36,9 @@ WORD = re.compile(rf"[{UNSPACED}]|[^\W\d_{UNSPACED}]+|\d|[^\w\s]|_")
 QUANTILE = 0.999
 #: Short texts say little: so many words of average text are added to each.
 PRIOR_WORDS = 50
+#: Pairs that the trusted texts hold less often than this count for the discounts and the words' own
+#: probabilities, but have no entry of their own: their share goes to the words that follow by themselves.
+LEAST_TIMES = 2
 #: How many words and pairs are broadcast with their costs at most.
 FREQUENT = 1 << 19
 #: 64-bit words of the Bloom filter, and the bits that each entry sets in one of them.
@@ -92,25 +97,27 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
 
-def word_costs(counts: DataFrame) -> tuple[DataFrame, float]:
+def word_costs(counts: DataFrame, least_times: int = LEAST_TIMES) -> tuple[DataFrame, float]:
     """The model as ``key``, ``n`` and ``cost`` of every known word and pair, and the cost of any word at all.
 
     A text's negative log probability is the latter for each of its words and for its end,
     plus the costs of its known words, of its end, and of its known pairs.
     """
-    pairs = stored(counts, "pair-counts")
+    # In this order the first column takes next to no room.
+    pairs = stored(counts.sortWithinPartitions("before"), "pair-counts")
     # A word's own probability comes from how many different words it follows.
     follows = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("times")), "word-counts")
     own = _discount(follows)
     whole = follows.agg(F.sum("n").alias("n"), F.sum(own).alias("freed"), F.count(F.lit(1)).alias("words")).first()
     unknown = whole["freed"] / whole["n"] / (whole["words"] + 1) if whole["n"] else 1.0
     left = _discount(pairs)
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (F.sum(left) / F.sum("n")).alias("rest"))
+    taken = F.when(F.col("n") >= least_times, F.col("n") - left).otherwise(0.0)
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (1 - F.sum(taken) / F.sum("n")).alias("rest"))
     # Every word stands before another one or before the end.
     words = stored(follows.join(contexts, F.col("word") == F.col("before")).select(
         "word", "times", "total", "rest", ((F.col("n") - own) / F.lit(whole["n"]) + unknown).alias("p")), "word-shares")
     shorter = F.col("rest") * F.col("p")
-    known = pairs.join(words.select("word", "p"), "word") \
+    known = pairs.where(F.col("n") >= least_times).join(words.select("word", "p"), "word") \
         .join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
     costs = words.select(F.col("word").alias("key"), F.col("times").alias("n"),
                          (-F.log(F.col("p") / unknown) - F.log("rest")).alias("cost")).unionByName(
@@ -199,14 +206,24 @@ def surprise(docs: DataFrame, costs: DataFrame, each: float, frequent: int = FRE
         F.round(F.col("cost") + F.coalesce("more", F.lit(0.0)), 6).alias("cost"))
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that ``ids`` names.
+
+    A Bloom filter of the ids keeps most other texts out of the shuffle.
+    """
+    listed = reduce(Column.__and__, (F.col(f"w{i}").bitwiseAND(_bit(F.col("doc_id"), i)) != 0 for i in range(FILTER_COLUMNS)))
+    possible = docs.select("doc_id", "text").join(
+        F.broadcast(bloom_filter(ids.select(F.col("doc_id").alias("key")))), _block(F.col("doc_id")) == F.col("block")).where(listed)
+    # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
+    return possible.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+
+
 def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``text_key``, both measures with their limits, and ``kept``."""
     trusted_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     # A model finds the texts it was trained on too likely, so limits come from others.
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
-    training = docs.select("doc_id", "text").join(trusted_ids.where(half == 0).hint("merge"), "doc_id", "left_semi")
-    costs, each = word_costs(pair_counts(training))
+    costs, each = word_costs(pair_counts(_texts_of(docs, trusted_ids.where(half == 0))))
     texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
     scored = stored(surprise(texts, costs, each), "text-costs")
     trusted = scored.join(trusted_ids.where(half == 1), "doc_id", "left_semi")

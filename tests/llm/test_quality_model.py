@@ -12,7 +12,7 @@ from shelfwise.llm.common import table
 from shelfwise.llm.quality_model import LEAST_DISCOUNT, drop_poor_texts, pair_counts, quality_verdicts, surprise, word_costs
 
 
-def plain_cost(texts):
+def plain_cost(texts, least):
     """Interpolated modified Kneser-Ney over pairs of words that blanks part; returns a text's cost."""
     pairs = Counter()
     for words in filter(None, (text.split() for text in texts)):
@@ -32,18 +32,19 @@ def plain_cost(texts):
         if not seen:
             return shorter
         n = pairs[before, word]
-        return (n - discount(pairs, n) + sum(discount(pairs, v) for v in seen) * shorter) / sum(seen)
+        taken = sum(v - discount(pairs, v) for v in seen if v >= least)
+        return ((n - discount(pairs, n) if n >= least else 0) + (sum(seen) - taken) * shorter) / sum(seen)
 
     return lambda text: -sum(math.log(p(*pair)) for pair in zip(["", *text.split()], [*text.split(), ""])) if text else 0.0
 
 
-@pytest.mark.parametrize("frequent", [0, 5, 1000])
-def test_costs_equal_a_plain_model(spark, frequent):
+@pytest.mark.parametrize("frequent, least", [(0, 1), (5, 1), (5, 2), (1000, 2)])
+def test_costs_equal_a_plain_model(spark, frequent, least):
     texts = ["the cat sat on the mat", "the hat that the cat had", "the cat sat", "a cat", ""]
-    costs, each = word_costs(pair_counts(spark.createDataFrame([(t,) for t in [*texts, None]], "text string")))
+    costs, each = word_costs(pair_counts(spark.createDataFrame([(t,) for t in [*texts, None]], "text string")), least)
     asked = [*texts, "a new cat", "mat mat mat", "nothing known", "the the cat the"]
     got = surprise(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), costs, each, frequent).collect()
-    plain = plain_cost(texts)
+    plain = plain_cost(texts, least)
     assert len(got) == len(asked)
     for row in got:
         assert row.cost == pytest.approx(plain(asked[row.id]), abs=1e-5), asked[row.id]
