@@ -105,6 +105,17 @@ def merge_sales_into(wh: Warehouse, costed: DataFrame, newest_wins: bool = False
     return Merge(count, months)
 
 
+def delete_sales_from(wh: Warehouse, sales: DataFrame) -> list[str]:
+    """Deletes stored ``sales`` (``sale_id`` and ``sale_date`` as stored) from the fact; returns the months rewritten."""
+    months = [str(r[0]) for r in sales.select(F.trunc("sale_date", "month")).distinct().collect()]
+    if months:
+        with wh.transaction():
+            kept = wh.read(FCT_SALES, parts=months).join(sales.select("sale_id"), "sale_id", "left_anti")
+            wh.replace_parts(FCT_SALES, kept, "sale_month", months)
+            refresh_id_ranges(wh, FCT_SALES, months)
+    return months
+
+
 def merge_snapshots_into(wh: Warehouse, rows: DataFrame, newest_wins: bool = False) -> Merge:
     """Adds stock snapshots, reading only the dates that they are of.
 
