@@ -98,22 +98,38 @@ def scan_product_docs(docs: DataFrame) -> ProductScan:
     return ProductScan(rows, quarantine)
 
 
-def read_product_json_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_catalog_files(spark: SparkSession, path: str, quarantine: str, named_below: str | None = None) -> DataFrame:
+    """Every product record of the catalog files under ``path``, as text with ``file_name`` and ``position``.
+
+    The names of files that are not JSON are written to the new folder ``quarantine``; see
+    ``read_product_json_files`` for the other arguments.
+    """
+    scan = scan_product_docs(read_product_json_files(spark, path, named_below))
+    scan.quarantine.write.parquet(quarantine)
+    return scan.records.select("file_name", "position", *PRODUCT_FIELDS)
+
+
+def read_product_json_files(spark: SparkSession, path: str, named_below: str | None = None) -> DataFrame:
     """Catalog files under ``path`` as documents: one row per whole file.
 
     ``doc_id`` is a stable 64-bit hash of the file path and ``received_at`` the
     file's modification time.  A multi-line JSON file cannot be split, so the
     read scales with the number of files.  A missing file or folder is an empty batch.
+    A document's ``file_name`` is its path.  If the files lie in folders ``file_name=<name>`` somewhere
+    below the folder ``named_below``, it is that name instead, and several files may share one.
     """
+    reader = spark.read
+    if named_below:
+        reader = reader.schema("value string, file_name string").option("basePath", named_below)
     try:
-        raw = spark.read.text(path, wholetext=True)
+        raw = reader.text(path, wholetext=True)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], "doc_id long, file_name string, received_at timestamp_ntz, body string")
     return raw.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.col("file_name" if named_below else "_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("body"),
     )

@@ -130,3 +130,21 @@ def test_documents_keep_their_spelling(spark, tmp_path):
     assert got[2, 0].brand == '{"a":[1.50,null,"x"]}' and got[0, 1].product_id is None
     assert {r.doc_id for r in scan.quarantine.collect()} == {4, 5, 6, 7}
     assert read_product_json_files(spark, str(tmp_path / "none.json")).count() == 0
+
+
+def test_catalog_files_keep_their_names_and_set_broken_ones_apart(spark, tmp_path):
+    from shelfwise.sources.product_docs import scan_catalog_files
+    files = {"1/file_name=a b.json": '[{"product_id": "P1", "cost_price": 12.90}, {"product_id": " P2"}]',
+             "2/file_name=a b.json": '{"products": [{"product_id": "P3", "is_active": true}]}',
+             "3/file_name=007": '{"items": []}', "4/file_name=cut.json": '{"products": ['}
+    for name, body in files.items():
+        folder = tmp_path / "landing" / f"doc_id={name}"
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(body)
+    landing, broken = str(tmp_path / "landing"), str(tmp_path / "broken")
+    rows = scan_catalog_files(spark, f"{landing}/*/*", broken, landing).collect()
+    assert {(r.file_name, r.position, r.product_id, r.cost_price, r.is_active) for r in rows} == {
+        ("a b.json", 0, "P1", "12.90", None), ("a b.json", 1, " P2", None, None), ("a b.json", 0, "P3", None, "true")}
+    assert [r.file_name for r in spark.read.parquet(broken).collect()] == ["cut.json"]
+    absent = str(tmp_path / "absent")
+    assert scan_catalog_files(spark, f"{absent}/*", f"{broken}-2", absent).collect() == []
