@@ -1,9 +1,10 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
-from shelfwise.sources.product_docs import read_product_json_files, scan_product_docs
+from shelfwise.sources.product_docs import _all_records, read_product_json_files, scan_product_docs
 from shelfwise.sources.sales_files import read_sales_csv
 from shelfwise.sources.stock_api import read_stock_api, with_retries
 from shelfwise.sources.stock_pages import scan_stock_pages
@@ -63,6 +64,15 @@ def test_catalog_files_and_shapes(spark, tmp_path):
     assert len(bad) == 1 and bad[0]["file_name"].endswith("d.json")
 
 
+def test_records_of_large_catalogs_are_handed_on_piece_by_piece():
+    body = json.dumps([{"product_id": f"P{i}"} for i in range(8000)])
+    pieces = list(_all_records(iter([pa.array([body] * 4 + [None, "[]"]), pa.array([body])])))
+    assert [len(p) for p in pieces] == [1, 1, 1, 3, 1]
+    found = [d for p in pieces for d in p.to_pylist()]
+    assert [None if d is None else len(d) for d in found] == [8000] * 4 + [None, 0, 8000]
+    assert found[3][7999]["product_id"] == "P7999" and found[3][7999]["brand"] is None
+
+
 def _save_endpoint(folder, items, limit=1000):
     for offset in range(0, len(items), limit):
         page = folder / f"page_offset={offset}"
