@@ -1,10 +1,10 @@
 import json
 import os
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.sources.product_docs import _all_records, read_product_json_files, scan_product_docs
+from shelfwise.sources.product_docs import read_product_json_files, scan_product_docs
 from shelfwise.sources.sales_files import read_sales_csv
 from shelfwise.sources.stock_api import read_stock_api, with_retries
 from shelfwise.sources.stock_pages import scan_stock_pages
@@ -64,13 +64,19 @@ def test_catalog_files_and_shapes(spark, tmp_path):
     assert len(bad) == 1 and bad[0]["file_name"].endswith("d.json")
 
 
-def test_records_of_large_catalogs_are_handed_on_piece_by_piece():
-    body = json.dumps([{"product_id": f"P{i}"} for i in range(8000)])
-    pieces = list(_all_records(iter([pa.array([body] * 4 + [None, "[]"]), pa.array([body])])))
-    assert [len(p) for p in pieces] == [1, 1, 1, 3, 1]
-    found = [d for p in pieces for d in p.to_pylist()]
-    assert [None if d is None else len(d) for d in found] == [8000] * 4 + [None, 0, 8000]
-    assert found[3][7999]["product_id"] == "P7999" and found[3][7999]["brand"] is None
+def test_records_of_large_catalogs_are_handed_on_piece_by_piece(spark):
+    body = json.dumps([{"product_id": f"P{i}", "cost_price": i} for i in range(8000)])
+    docs = spark.createDataFrame([(i, "f", None, b) for i, b in enumerate([body] * 4 + [None, "[]"])],
+                                 "doc_id long, file_name string, received_at timestamp_ntz, body string")
+    scan = scan_product_docs(docs)
+    counts = {r.doc_id: (r["count"], r["max(position)"]) for r in scan.records.groupBy("doc_id").agg(
+        F.count("*").alias("count"), F.max("position")).collect()}
+    assert counts == dict.fromkeys(range(4), (8000, 7999))
+    last = scan.records.where("doc_id = 3 AND position = 7999").first()
+    assert (last.product_id, last.cost_price, last.brand) == ("P7999", "7999", None)
+    assert [r.doc_id for r in scan.quarantine.collect()] == [4]
+    # Documents go to Python as rows; an Arrow batch would hold the records of up to 10,000 documents.
+    assert "BatchEvalPython [_all_records" in scan.records._jdf.queryExecution().executedPlan().toString()
 
 
 def _save_endpoint(folder, items, limit=1000):
