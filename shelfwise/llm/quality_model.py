@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import stored
+from shelfwise.llm.common import stored, stored_for_now
+from shelfwise.llm.url_filter import block_of, bloom_filter, may_be_listed
 
 #: Scripts that leave no spaces between words: Thai and Lao, kana, Han.
 UNSPACED = r"\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
@@ -101,27 +102,28 @@ def word_costs(counts: DataFrame, least_times: int = LEAST_TIMES) -> tuple[DataF
     A text's negative log probability is the latter for each of its words and for its end,
     plus the costs of its known words, of its end, and of its known pairs.
     """
-    # In this order the first column takes next to no room.
-    pairs = stored(counts.sortWithinPartitions("before"), "pair-counts")
-    # A word's own probability comes from how many different words it follows.
-    follows = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("times")), "word-counts")
-    own = _discount(follows)
-    whole = follows.agg(F.sum("n").alias("n"), F.sum(own).alias("freed"), F.count(F.lit(1)).alias("words")).first()
-    unknown = whole["freed"] / whole["n"] / (whole["words"] + 1) if whole["n"] else 1.0
-    left = _discount(pairs)
-    taken = F.when(F.col("n") >= least_times, F.col("n") - left).otherwise(0.0)
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (1 - F.sum(taken) / F.sum("n")).alias("rest"))
-    # Every word stands before another one or before the end.
-    words = stored(follows.join(contexts, F.col("word") == F.col("before")).select(
-        "word", "times", "total", "rest", ((F.col("n") - own) / F.lit(whole["n"]) + unknown).alias("p")), "word-shares")
-    shorter = F.col("rest") * F.col("p")
-    known = pairs.where(F.col("n") >= least_times).join(words.select("word", "p"), "word") \
-        .join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
-    costs = words.select(F.col("word").alias("key"), F.col("times").alias("n"),
-                         (-F.log(F.col("p") / unknown) - F.log("rest")).alias("cost")).unionByName(
-        known.select(_pair_key(F.col("before"), F.col("word")).alias("key"), "n",
-                     (-F.log((F.col("n") - left) / F.col("total") / shorter + 1)).alias("cost")))
-    return stored(costs, "word-costs"), float(-np.log(unknown))
+    with stored_for_now(counts.sparkSession) as keep:
+        # In this order the first column takes next to no room.
+        pairs = keep(counts.sortWithinPartitions("before"), "pair-counts")
+        # A word's own probability comes from how many different words it follows.
+        follows = keep(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("n").alias("times")), "word-counts")
+        own = _discount(follows)
+        whole = follows.agg(F.sum("n").alias("n"), F.sum(own).alias("freed"), F.count(F.lit(1)).alias("words")).first()
+        unknown = whole["freed"] / whole["n"] / (whole["words"] + 1) if whole["n"] else 1.0
+        left = _discount(pairs)
+        taken = F.when(F.col("n") >= least_times, F.col("n") - left).otherwise(0.0)
+        contexts = pairs.groupBy("before").agg(F.sum("n").alias("total"), (1 - F.sum(taken) / F.sum("n")).alias("rest"))
+        # Every word stands before another one or before the end.
+        words = keep(follows.join(contexts, F.col("word") == F.col("before")).select(
+            "word", "times", "total", "rest", ((F.col("n") - own) / F.lit(whole["n"]) + unknown).alias("p")), "word-shares")
+        shorter = F.col("rest") * F.col("p")
+        known = pairs.where(F.col("n") >= least_times).join(words.select("word", "p"), "word") \
+            .join(words.select(F.col("word").alias("before"), "total", "rest"), "before")
+        costs = words.select(F.col("word").alias("key"), F.col("times").alias("n"),
+                             (-F.log(F.col("p") / unknown) - F.log("rest")).alias("cost")).unionByName(
+            known.select(_pair_key(F.col("before"), F.col("word")).alias("key"), "n",
+                         (-F.log((F.col("n") - left) / F.col("total") / shorter + 1)).alias("cost")))
+        return stored(costs, "word-costs"), float(-np.log(unknown))
 
 
 def _least_frequent(costs: DataFrame, most: int) -> int:
@@ -197,21 +199,34 @@ def surprise(docs: DataFrame, costs: DataFrame, each: float, frequent: int = FRE
     # Written once, so that a task that runs again cannot number the rows anew.
     base = stored(docs.select(*[f.name for f in kept], F.monotonically_increasing_id().alias("row"), "text")
                   .mapInPandas(run, schema), "text-words")
-    more = base.select("row", F.explode("rare").alias("key")).join(rare.select("key", F.col("cost").alias("more")), "key") \
+    shared.destroy()
+    # With the key first, shuffled rows compress better.
+    more = base.select(F.explode("rare").alias("key"), "row").join(rare.select("key", F.col("cost").alias("more")), "key") \
         .groupBy("row").agg(F.sum("more").alias("more"))
     return base.join(more, "row", "left").select(
         *[f.name for f in kept], "words", "repeats",
         F.round(F.col("cost") + F.coalesce("more", F.lit(0.0)), 6).alias("cost"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents that ``ids`` names, each id once.
+
+    A Bloom filter of the ids keeps nearly all other texts out of the shuffle.  The last join is an inner
+    one, since Spark moves a semi join below the filter and then shuffles every text.
+    """
+    keys = ids.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("key"))  # hashes differ by type
+    possible = docs.select("doc_id", "text").join(F.broadcast(bloom_filter(keys)), block_of(F.col("doc_id")) == F.col("block")) \
+        .where(may_be_listed(F.col("doc_id")))
+    # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
+    return possible.select("doc_id", "text").join(ids.hint("merge"), "doc_id")
+
+
 def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``text_key``, both measures with their limits, and ``kept``."""
     trusted_ids = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     # A model finds the texts it was trained on too likely, so limits come from others.
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
-    # The merge hint keeps one plan at every size; labels grow with the corpus and outgrow a broadcast.
-    training = docs.select("doc_id", "text").join(trusted_ids.where(half == 0).hint("merge"), "doc_id", "left_semi")
-    costs, each = word_costs(pair_counts(training))
+    costs, each = word_costs(pair_counts(texts_of(docs, trusted_ids.where(half == 0))))
     texts = docs.select("doc_id", "lang", F.xxhash64("text").alias("text_key"), "text")
     scored = stored(surprise(texts, costs, each), "text-costs")
     trusted = scored.join(trusted_ids.where(half == 1), "doc_id", "left_semi")

@@ -1,5 +1,6 @@
 """The language model against a plain computation and on held-out labels."""
 
+import glob
 import math
 import os
 import random
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import table
-from shelfwise.llm.quality_model import LEAST_DISCOUNT, drop_poor_texts, pair_counts, quality_verdicts, surprise, word_costs
+from shelfwise.llm.quality_model import LEAST_DISCOUNT, drop_poor_texts, pair_counts, quality_verdicts, surprise, texts_of, word_costs
+from shelfwise.session import checkpoint_dir
 
 
 def plain_cost(texts, least):
@@ -52,6 +54,23 @@ def test_costs_equal_a_plain_model(spark, frequent, least):
     assert {row.id: row.repeats for row in got if row.repeats} == {6: 2, 8: 2}
 
 
+def test_only_texts_that_may_be_wanted_are_shuffled(spark):
+    docs = spark.createDataFrame([(i % 500 if i else None, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    got = texts_of(docs, spark.createDataFrame([(3,), (5,), (9999,)], "doc_id int"))
+    assert {tuple(r) for r in got.collect()} == {(i % 500, f"text {i}") for i in (3, 5, 503, 505)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # Deeper steps come later: the filter is below the join that shuffles.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(") < plan.index("BroadcastHashJoin")
+
+
+def test_only_the_finished_model_stays_on_disk(spark):
+    made = lambda: set(glob.glob(f"{checkpoint_dir(spark).removeprefix('file:')}/shelfwise/*"))
+    before = made()
+    costs, _ = word_costs(pair_counts(spark.createDataFrame([("the cat sat on the mat",)], "text string")))
+    assert [os.path.basename(path).rsplit("-", 1)[0] for path in made() - before] == ["word-costs"]
+    assert costs.count() > 5
+
+
 def test_held_out_texts_are_told_apart(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = table(spark, folder, "labels")
