@@ -3,8 +3,8 @@
 The endpoint answers ``GET <url>?limit=<n>&offset=<k>[&updated_after=<ts>]``
 with ``{"total": …, "limit": …, "offset": …, "items": [...]}`` (a bare array of
 items is accepted too).  The reader fetches the first page on the driver to
-learn ``total``, then plans one input partition per page, so the pages are
-fetched by the executors side by side.  Where an endpoint gives no ``total``,
+learn ``total``, then deals the pages to a bounded number of input partitions, so they are
+fetched by the executors side by side and a long list of pages does not need as many tasks.  Where an endpoint gives no ``total``,
 each of a few partitions fetches every so many pages until one is short.  Every fetch is tried up to ``attempts``
 times, waiting ``delay × 2^(n−1)`` seconds after the n-th failure.
 
@@ -73,16 +73,19 @@ def fetch_page(url: str, offset: int, limit: int, updated_after: str | None = No
 
 
 class PageOffset(InputPartition):
-    """The page at ``offset``, and with ``stride`` every page that many rows on until the end."""
+    """The page at ``offset`` and every page ``stride`` rows on, below ``end`` or, without one, until a page is short."""
 
-    def __init__(self, offset: int, stride: int = 0):
+    def __init__(self, offset: int, stride: int, end: int | None = None):
         self.offset = offset
         self.stride = stride
+        self.end = end
 
 
 class StockApiReader(DataSourceReader):
     #: How many partitions share the pages of an endpoint that gives no total.
     READERS = 8
+    #: How many partitions share the pages of an endpoint that gives one, at most.
+    MOST_PARTITIONS = 256
 
     def __init__(self, options: dict, fetch=fetch_page):
         self.fetch = fetch
@@ -102,14 +105,16 @@ class StockApiReader(DataSourceReader):
     def partitions(self):
         first = self._fetch(0)
         if first.get("total") is not None:
-            return [PageOffset(k) for k in range(0, max(int(first["total"]), 1), self.limit)]
+            pages = max(1, -(-int(first["total"]) // self.limit))
+            rows, end = -(-pages // self.MOST_PARTITIONS) * self.limit, pages * self.limit
+            return [PageOffset(k, self.limit, min(k + rows, end)) for k in range(0, end, rows)]
         if len(first.get("items", [])) < self.limit:
-            return [PageOffset(0)]
+            return [PageOffset(0, self.limit, self.limit)]
         return [PageOffset(k * self.limit, self.READERS * self.limit) for k in range(self.READERS)]
 
     def read(self, partition: PageOffset):
         offset = partition.offset
-        while True:
+        while partition.end is None or offset < partition.end:
             page = self._fetch(offset)
             rows = page.get("items", [])
             fetched = page.get("fetched_at") or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -117,7 +122,7 @@ class StockApiReader(DataSourceReader):
             if items or offset == 0:
                 yield (page.get("page_id", offset // self.limit), page.get("source_name", self.source_name), fetched,
                        page.get("offset", offset), page.get("limit", self.limit), items)
-            if not partition.stride or len(items) < self.limit:
+            if partition.end is None and len(items) < self.limit:
                 return
             offset += partition.stride
 

@@ -99,6 +99,16 @@ def test_paged_api_reads_every_page(spark, tmp_path):
     assert flat.where("reorder_level IS NULL").count() == 2500
 
 
+def test_many_pages_share_few_tasks(spark):
+    def fetch(url, offset, limit, updated_after, timeout):
+        # Pages may hold fewer rows than asked for, also before the last one.
+        return {"total": 999, "items": [{"product_id": f"P{offset}"}] if offset % 3 else []}
+
+    pages = read_stock_api(spark, "made-up", limit=1, fetch=fetch)
+    assert pages.rdd.getNumPartitions() <= 256
+    assert sorted(r.page_offset for r in pages.collect()) == [k for k in range(999) if k % 3 or k == 0]
+
+
 def test_retries_wait_longer_each_time():
     calls, waits = [], []
 
@@ -122,6 +132,21 @@ def test_wide_files_and_quoted_line_breaks_lose_nothing(spark, tmp_path):
     assert rows == {"S1": 'ca\nrd, "blue"', "S2": "cash"}
 
 
+def test_csv_lines_are_not_gathered_by_file(spark, tmp_path):
+    for i in range(3):
+        (tmp_path / f"{i}.csv").write_text(f"sale_id,payment_method\nS{i},card\n")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as if the files were large
+    try:
+        rows = read_sales_csv(spark, str(tmp_path))
+        assert sorted(r.sale_id for r in rows.collect()) == ["S0", "S1", "S2"]
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, usual)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_pages_without_a_total_are_read_to_the_end(spark):
     def fetch(url, offset, limit, updated_after, timeout):
         return [{"store_id": "S1", "product_id": f"P{i}"} for i in range(offset, min(offset + limit, size))]
