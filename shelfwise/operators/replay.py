@@ -19,6 +19,7 @@ window per sale id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.loading import FACT_COLUMNS, cost_sales
@@ -32,7 +33,8 @@ def replay_daily_runs(lines: DataFrame, products: DataFrame) -> DataFrame:
     newest = valid.groupBy("landing_day").agg({"updated_at": "max"}).withColumnRenamed("max(updated_at)", "_m")
     marks = newest.selectExpr(
         "landing_day", "max(_m) OVER (ORDER BY landing_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _cp")
-    loaded = valid.join(marks, "landing_day").where("_cp IS NULL OR updated_at > _cp")
-    last = loaded.selectExpr("*", "row_number() OVER (PARTITION BY sale_id ORDER BY landing_day DESC) AS _rn") \
+    # One row per landing day.  The sales stay where cleaning put them, with all versions of a sale together.
+    loaded = valid.join(F.broadcast(marks), "landing_day").where("_cp IS NULL OR updated_at > _cp")
+    last = loaded.selectExpr("*", "row_number() OVER (PARTITION BY _k ORDER BY landing_day DESC) AS _rn") \
         .where("_rn = 1")
     return cost_sales(last, products).select(*FACT_COLUMNS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import sales_rows
 from shelfwise.operators.cleaning import clean_sales
-from shelfwise.operators.loading import FACT_COLUMNS, cost_sales, merge_sales
+from shelfwise.operators.loading import FACT_COLUMNS, cost_sales, merge_sales, upsert
 from shelfwise.operators.replay import replay_daily_runs
 from shelfwise.plans.pipeline import RUNS, LoadRun, current_runs
 from shelfwise.plans.warehouse import Warehouse
@@ -54,6 +54,29 @@ def test_stream_result_does_not_depend_on_grouping(spark, tmp_path):
     assert results[0] == [("S1", 5), ("S2", 4), ("S3", 3)]
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_versions_of_a_sale_are_gathered_once_for_all_files(spark):
+    lines = sales_rows(spark, [_line("S1", "1", "2026-01-01T10:00:00")], file_name="a.csv", landed_at=dt.datetime(2026, 1, 2))
+    per_file = clean_sales(sales_lines(lines), per=("file_name",)).tagged
+    newest = per_file.selectExpr("sale_id", "row_number() OVER (PARTITION BY _k ORDER BY updated_at DESC) AS place")
+    assert _shuffles(newest) == 1
+    assert newest.collect() == [("S1", 1)]
+
+
+def test_merge_with_few_known_rows_moves_no_stored_rows(spark):
+    kind = "sale_id string, updated_at int, sale_key long"
+    stored = spark.createDataFrame([("a", 1, 1), ("b", 5, 2), ("c", 1, 3)], kind)
+    batch = spark.createDataFrame([("a", 2, 4), ("b", 4, 5), ("d", 1, 6)], kind)
+    rules = {"keep": ("sale_key",), "guard": ("updated_at",)}
+    merged = upsert(stored, batch, ["sale_id"], known=stored.where("sale_id < 'c'"), few=True, **rules)
+    assert _shuffles(merged) == 0
+    assert sorted(merged.collect()) == sorted(upsert(stored, batch, ["sale_id"], **rules).collect()) == [
+        ("a", 2, 1), ("b", 5, 2), ("c", 1, 3), ("d", 1, 6)]
+
+
 def test_stream_restart_and_replay_change_nothing(spark, tmp_path):
     landing = _landing(spark, str(tmp_path / "landing"), FILES)
     products = spark.createDataFrame([], PRODUCTS)
