@@ -73,8 +73,9 @@ def test_merge_with_few_known_rows_moves_no_stored_rows(spark):
     rules = {"keep": ("sale_key",), "guard": ("updated_at",)}
     merged = upsert(stored, batch, ["sale_id"], known=stored.where("sale_id < 'c'"), few=True, **rules)
     assert _shuffles(merged) == 0
-    assert sorted(merged.collect()) == sorted(upsert(stored, batch, ["sale_id"], **rules).collect()) == [
-        ("a", 2, 1), ("b", 5, 2), ("c", 1, 3), ("d", 1, 6)]
+    shuffled = upsert(stored, batch, ["sale_id"], known=stored.where("sale_id < 'c'"), **rules)
+    for found in (merged, shuffled, upsert(stored, batch, ["sale_id"], **rules)):
+        assert sorted(found.collect()) == [("a", 2, 1), ("b", 5, 2), ("c", 1, 3), ("d", 1, 6)]
 
 
 def test_stream_restart_and_replay_change_nothing(spark, tmp_path):
