@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.loading import FACT_COLUMNS, cost_sales
+from shelfwise.sources.sales_files import SALES_FIELDS
 
 
 def replay_daily_runs(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The sales fact a daily incremental schedule leaves behind (see module notes)."""
-    days = lines.selectExpr("*", "to_date(landed_at) AS landing_day")
+    # Only the day matters of where a line landed.  Both readings of the cleaned lines below ask for a day, so they share one shuffle.
+    days = lines.select(*SALES_FIELDS, F.to_date("landed_at").alias("landing_day")).where("landing_day IS NOT NULL")
     valid = clean_sales(days, per=("landing_day",)).tagged.where("reason IS NULL")
     valid = valid.select(*[c for c in valid.columns if not c.startswith("raw_")])
     newest = valid.groupBy("landing_day").agg({"updated_at": "max"}).withColumnRenamed("max(updated_at)", "_m")

@@ -187,6 +187,13 @@ def test_replay_matches_day_by_day_runs(spark):
     assert got == fact
 
 
+def test_a_replay_shuffles_the_sales_lines_once(spark, tmp_path):
+    landing = _landing(spark, str(tmp_path / "land"), FILES)
+    fact = replay_daily_runs(spark.read.parquet(landing), spark.createDataFrame([("P", 4)], "product_id string, cost_price int"))
+    assert {r["sale_id"] for r in fact.collect()} == {"S1", "S3"}
+    assert "ReusedExchange" in fact._jdf.queryExecution().executedPlan().toString()
+
+
 def test_full_load_twice_and_empty_incremental(spark, small_dir, tmp_path):
     feeds = RawFeeds.from_folder(spark, small_dir)
     wh = Warehouse.create(spark, str(tmp_path / "wh"))
