@@ -7,9 +7,9 @@ from helpers import sales_rows
 from shelfwise.operators.cleaning import clean_sales
 from shelfwise.operators.loading import FACT_COLUMNS, cost_sales, merge_sales, upsert
 from shelfwise.operators.replay import replay_daily_runs
-from shelfwise.plans.pipeline import RUNS, LoadRun, current_runs
+from shelfwise.plans.pipeline import RUNS, LoadRun, current_runs, extract_feeds
 from shelfwise.plans.warehouse import Warehouse
-from shelfwise.sources.sales_files import sales_lines
+from shelfwise.sources.sales_files import SALES_FIELDS, sales_lines
 from shelfwise.sources.tables import RawFeeds
 from shelfwise.streaming import jobs as S
 
@@ -194,6 +194,19 @@ def test_a_replay_shuffles_the_sales_lines_once(spark, tmp_path):
     assert "ReusedExchange" in fact._jdf.queryExecution().executedPlan().toString()
 
 
+def test_warehouse_tables_are_compressed_with_zstd(spark, tmp_path):
+    warehouse = Warehouse.create(spark, str(tmp_path / "warehouse"))
+    warehouse.replace("core/whole", spark.range(3))
+    warehouse.replace("core/parts", spark.range(3), partition_by="id")
+    files = [path.name for path in tmp_path.glob("warehouse/core/**/part-*.parquet")]
+    assert len(files) >= 4 and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_a_load_takes_sales_lines_without_their_landing_file(spark, small_dir):
+    lines = extract_feeds(RawFeeds.from_folder(spark, small_dir), {})["sales_csv"]
+    assert lines.columns == list(SALES_FIELDS)
+
+
 def test_full_load_twice_and_empty_incremental(spark, small_dir, tmp_path):
     feeds = RawFeeds.from_folder(spark, small_dir)
     wh = Warehouse.create(spark, str(tmp_path / "wh"))
